@@ -39,7 +39,16 @@ def sort_struct(*order: SortKey) -> Column:
     """One value that compares as the order does: the least struct belongs to the first row."""
     fields = []
     for index, key in enumerate(order):
-        column = F.col(key_name(key))
-        fields.append(column.isNull().alias(f"missing_{index}"))
-        fields.append((-column if isinstance(key, Descending) else column).alias(f"value_{index}"))
-    return F.struct(*fields)
+        column = "`{}`".format(key_name(key).replace("`", "``"))
+        sign = "-" if isinstance(key, Descending) else ""
+        fields.append(f"{column} IS NULL AS missing_{index}, {sign}{column} AS value_{index}")
+    return F.expr(f"struct({', '.join(fields)})")
+
+
+def unpack_sort_struct(name: str, *order: SortKey) -> list[Column]:
+    """The original columns, taken back out of the ``sort_struct`` in the column ``name``."""
+    columns = []
+    for index, key in enumerate(order):
+        value = F.col(f"{name}.value_{index}")
+        columns.append((-value if isinstance(key, Descending) else value).alias(key_name(key)))
+    return columns

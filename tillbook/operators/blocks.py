@@ -53,8 +53,8 @@ class Blocks:
             .select(F.to_json("cuts"), F.size("cuts"))
             .first()
         )
-        cuts = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType))
-        return cls(key, cuts, cut_count)
+        key_type = keys.schema["key"].dataType.toNullable()
+        return cls(key.cast(key_type), F.from_json(F.lit(as_json), ArrayType(key_type)), cut_count)
 
     @property
     def count(self) -> int:
@@ -62,24 +62,20 @@ class Blocks:
         return 3 * (self.cut_count + 1)
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add the ``BLOCK`` column, found by binary search among the cuts."""
-        key = F.col("_key")
-        strides = [2**power for power in reversed(range(max(self.cut_count, 1).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.cuts, passed + stride - 1) <= key
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        def block_number(passed: Column) -> Column:
-            side = (
-                F.when(F.get(self.cuts, passed - 1)["lead"] == key["lead"], _AT_LOWER_CUT)
-                .when(F.get(self.cuts, passed)["lead"] == key["lead"], _AT_UPPER_CUT)
-                .otherwise(_BETWEEN_CUTS)
-            )
-            return passed * 3 + side
-
-        block = F.aggregate(F.lit(strides), F.lit(0), advance, block_number)
-        return df.withColumn("_key", self.key).withColumn(BLOCK, block).drop("_key")
+        """Add the ``BLOCK`` column, found by binary search among the cuts.
+
+        Each step of the search is a projection of its own, which keeps it in generated code.
+        """
+        df = df.withColumns({"_key": self.key, "_cuts": self.cuts, "_passed": F.lit(0)})
+        for power in reversed(range(self.cut_count.bit_length())):
+            further = f"_passed + {2**power}"
+            step = F.expr(f"if(get(_cuts, {further} - 1) <= _key, {further}, _passed)")
+            df = df.withColumn("_passed", step)
+        block = F.expr(f"""3 * _passed + CASE _key.lead
+            WHEN get(_cuts, _passed - 1).lead THEN {_AT_LOWER_CUT}
+            WHEN get(_cuts, _passed).lead THEN {_AT_UPPER_CUT}
+            ELSE {_BETWEEN_CUTS} END""")
+        return df.withColumn(BLOCK, block).drop("_key", "_cuts", "_passed")
 
     def split_run(self) -> Column:
         """From ``BLOCK`` alone, the run that a block is a piece of; null if it holds whole runs."""

@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import floored_mean, rounded_mean
-from tillbook.functions.ordering import Order, SortKey, sort_columns, sort_struct
+from tillbook.functions.ordering import (
+    Order,
+    SortKey,
+    sort_columns,
+    sort_struct,
+    unpack_sort_struct,
+)
 
 
-def first_per_group(
-    df: DataFrame, by: Sequence[str], order: Order, keep: Sequence[str]
-) -> DataFrame:
-    """One row per ``by`` group, with the ``keep`` columns of its first row in ``order``.
+def first_per_group(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """One row per ``by`` group, holding the ``order`` columns of the group's first row.
 
     This is an aggregate and not a window: each task passes on one candidate per group.
     """
-    first = F.min_by(F.struct(*keep), sort_struct(*order))
-    return df.groupBy(*by).agg(first.alias("_first")).select(*by, "_first.*")
+    firsts = df.groupBy(*by).agg(F.min(sort_struct(*order)).alias("_first"))
+    return firsts.select(*by, *unpack_sort_struct("_first", *order))
 
 
 def top_n(df: DataFrame, value: SortKey, tie_breakers: Order, n: int, rank: str) -> DataFrame:

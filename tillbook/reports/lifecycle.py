@@ -198,7 +198,6 @@ def customer_address_history(raw: DataFrame) -> DataFrame:
         raw.dropna(subset=["customer_id", "order_date"]),
         by=["customer_id", "order_date"],
         order=ADDRESS_COLUMNS,
-        keep=ADDRESS_COLUMNS,
     )
     by_date = Window.partitionBy("customer_id").orderBy("order_date")
     by_version = Window.partitionBy("customer_id").orderBy("version")

@@ -37,7 +37,6 @@ def keyed_customers(raw: DataFrame) -> DataFrame:
         raw.where(F.col("customer_id").isNotNull()),
         by=["customer_id"],
         order=["order_date", "order_id", *CUSTOMER_ATTRIBUTES],
-        keep=CUSTOMER_ATTRIBUTES,
     )
 
 
@@ -47,13 +46,14 @@ def keyed_products(raw: DataFrame) -> DataFrame:
         build_products(raw).where(F.col("product_id").isNotNull()),
         by=["product_id"],
         order=PRODUCT_ATTRIBUTES,
-        keep=PRODUCT_ATTRIBUTES,
     )
 
 
-# The tables of the star by name, each with the function that derives it.
-STAR_TABLES = {
+DERIVATIONS = {
     "customers": build_customers,
     "products": build_products,
     "order_lines": build_order_lines,
+    "keyed_customers": keyed_customers,
+    "keyed_products": keyed_products,
 }
+STAR_TABLES = ("customers", "products", "order_lines")

@@ -1,6 +1,7 @@
 """The sales model: the tables that reports read, and the ways of joining them."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from enum import StrEnum
 from functools import cached_property
 
@@ -46,40 +47,50 @@ def times_copies(amount: str) -> Column:
     return (F.col(amount) * F.col("copies")).cast(TOTAL)
 
 
-@dataclass(frozen=True)
+@dataclass
 class SalesModel:
     """Order lines with the customer and product tables that suit one way of counting.
 
     Reports are written once against this class. Where they only aggregate, repeated dimension
     rows are folded into a ``copies`` factor, so lines are never multiplied before a shuffle.
+
+    Tables are derived lazily from ``raw`` and so cannot go stale, unless ``stored`` supplies them
+    under their names.
     """
 
     raw: DataFrame
-    lines: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    customer_sales: DataFrame
-    counting: Counting
-
-    @classmethod
-    def from_raw(cls, raw: DataFrame, counting: Counting = Counting.KEYED) -> "SalesModel":
-        """Derive the model lazily from flat sales rows, so that it cannot go stale."""
-        counting = Counting(counting)
-        lines = derive.build_order_lines(require_columns(raw))
-        if counting is Counting.KEYED:
-            customers, products = derive.keyed_customers(raw), derive.keyed_products(raw)
-        else:
-            customers, products = derive.build_customers(raw), derive.build_products(raw)
-        return cls(raw, lines, customers, products, sales_per_customer(lines), counting)
-
-    def shared(self) -> "SalesModel":
-        """Compute the dimensions and per-customer sales once, for many reports to read."""
-        return replace(
-            self,
-            customers=materialize(self.customers),
-            products=materialize(self.products),
-            customer_sales=materialize(self.customer_sales),
-        )
+    counting: Counting = Counting.KEYED
+    stored: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        require_columns(self.raw)
+        self.counting = Counting(self.counting)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The fact table."""
+        return self._table("order_lines")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        """The customer rows that lines are joined to."""
+        return self._table("keyed_customers" if self.counting is Counting.KEYED else "customers")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """The product rows that lines are joined to."""
+        return self._table("keyed_products" if self.counting is Counting.KEYED else "products")
+
+    @cached_property
+    def customer_sales(self) -> DataFrame:
+        """``sales_per_customer`` over the lines, each counted once."""
+        return sales_per_customer(self.lines)
+
+    def share(self) -> None:
+        """Compute the dimensions and per-customer sales now, once, for many reports to read."""
+        self.customers = materialize(self.customers)
+        self.products = materialize(self.products)
+        self.customer_sales = materialize(self.customer_sales)
 
     @cached_property
     def hot_customers(self) -> HotKeys:
@@ -147,6 +158,9 @@ class SalesModel:
         """``totals_per_id`` without the attributes, which under keyed counting needs no join."""
         return self.customer_sales if self.counting is Counting.KEYED else self.totals_per_group()
 
+    def _table(self, name: str) -> DataFrame:
+        return self.stored[name] if name in self.stored else derive.DERIVATIONS[name](self.raw)
+
     def _groups(self, dimension: DataFrame, key: str, attributes: tuple[str, ...]) -> DataFrame:
         if self.counting is Counting.KEYED:
             return dimension.select(key, *attributes, F.lit(1).alias("copies"))
@@ -166,4 +180,4 @@ def read_model(
     spark: SparkSession, data_dir: str, counting: Counting = Counting.KEYED
 ) -> SalesModel:
     """The model of a data folder's ``sales_raw`` table."""
-    return SalesModel.from_raw(read_input(spark, data_dir), counting)
+    return SalesModel(read_input(spark, data_dir), counting)
