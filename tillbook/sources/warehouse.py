@@ -8,7 +8,7 @@ a table.
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -16,12 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.selection import unseen_rows
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import scratch_folder
 
 MANIFEST = "_manifest.json"
 NULL_PARTITION = "none"
 
+# The buckets of a new keyed table. They do not limit parallelism: a bucket may have many files.
+BUCKETS_SETTING = "spark.tillbook.buckets"
+DEFAULT_BUCKETS = 16
+
 
 class Partitioning(NamedTuple):
     """One sub-folder ``name=value`` for each value of a SQL expression: a date or a number."""
@@ -37,8 +42,9 @@ class Partitioning(NamedTuple):
 BY_ORDER_MONTH = Partitioning("order_month", "trunc(order_date, 'month')")
 
 
-def by_hash(column: str, buckets: int) -> Partitioning:
+def by_hash(spark: SparkSession, column: str) -> Partitioning:
     """Partition by a key's hash. More buckets mean less to rewrite when few keys change."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
     return Partitioning("bucket", f"pmod(xxhash64({column}), {buckets})")
 
 
@@ -79,10 +85,12 @@ class Table:
         """The number of the last finished write."""
         return self._current().version
 
-    def is_at(self, label: str) -> bool:
-        """Whether the last finished write carried ``label``."""
+    def holds(self, label: str) -> bool:
+        """Whether a write with ``label`` was the last one, or added rows that are still there."""
         manifest = self._newest()
-        return manifest is not None and manifest.label == label
+        if manifest is None:
+            return False
+        return label == manifest.label or any(label == part.label for part in manifest.parts)
 
     def read(self, partitions: Collection[str] | None = None, label: str | None = None) -> DataFrame:
         """The table as it is now: all of it, some partitions, or what one label's writes added."""
@@ -94,9 +102,13 @@ class Table:
         ]
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
+    def partitioning(self) -> Partitioning | None:
+        """How the table is divided into sub-folders, if at all."""
+        return self._current().partitioning
+
     def partition_value(self) -> Column:
         """The partition that a row belongs in. An unpartitioned table has just one."""
-        partitioning = self._current().partitioning
+        partitioning = self.partitioning()
         return partitioning.value() if partitioning else F.lit(NULL_PARTITION)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -118,9 +130,42 @@ class Table:
             self.replace(rows, label, partitioning)
         return absent
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self.replace_partitions(rows, (), label)
+    def append(
+        self, rows: DataFrame, label: str, partitioning: Partitioning | None = None
+    ) -> None:
+        """Add ``rows`` unless the table holds ``label``. ``partitioning`` is for a new table."""
+        if not self.create_if_absent(rows, label, partitioning) and not self.holds(label):
+            self.replace_partitions(rows, (), label)
+
+    def append_unseen(
+        self, rows: DataFrame, label: str, partitioning: Partitioning | None = None
+    ) -> DataFrame:
+        """Append those of the distinct ``rows`` that the table lacks, and return them as stored.
+
+        Only the partitions that ``rows`` fall in are searched. A repeat under the same label adds
+        nothing and returns the same rows, so later steps of a stopped job can be caught up.
+        """
+        if self.exists() and not self.holds(label):
+            rows = unseen_rows(rows, self.read(self.partitions_of(rows)))
+        self.append(rows, label, partitioning)
+        return self.read(label=label)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        label: str | None = None,
+        partitioning: Partitioning | None = None,
+    ) -> None:
+        """Fold ``rows`` into the partitions they fall in, unless the table holds ``label``.
+
+        ``combine`` gets those partitions' stored rows together with the new ones, and reduces them
+        to one row per key. ``rows`` must already be reduced in that way.
+        """
+        if self.create_if_absent(rows, label, partitioning) or (label and self.holds(label)):
+            return
+        partitions = self.partitions_of(rows)
+        self.replace_partitions(combine(self.read(partitions).unionByName(rows)), partitions, label)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], label: str | None = None

@@ -37,7 +37,7 @@ def keyed_customers(raw: DataFrame) -> DataFrame:
         raw.where(F.col("customer_id").isNotNull()),
         by=["customer_id"],
         order=["order_date", "order_id", *CUSTOMER_ATTRIBUTES],
-    )
+    ).drop("order_date", "order_id")
 
 
 def keyed_products(raw: DataFrame) -> DataFrame:
