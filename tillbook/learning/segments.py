@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.reports.value import recency_frequency_value
-from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 from tillbook.star.model import SalesModel
 
 
 def in_stable_order(customers: DataFrame) -> DataFrame:
     """Store one row per customer in a fixed layout, so that seeded training is repeatable."""
-    spread = customers.repartition(shuffle_partitions(customers.sparkSession), "customer_id")
-    return materialize(spread.sortWithinPartitions("customer_id"))
+    return materialize(customers.repartition("customer_id").sortWithinPartitions("customer_id"))
 
 
 def customer_segments(model: SalesModel, segments: int = 4, seed: int = 0) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillbook.functions.ordering import Order, sort_struct
+from tillbook.functions.ordering import Order, key_name, sort_struct
 from tillbook.session import shuffle_partitions
 
 BLOCK = "_block"
@@ -15,7 +15,8 @@ CUTS_PER_TASK = 4
 MAX_CUTS = 16_384
 SAMPLES_PER_CUT = 16
 
-# Between two cuts lie up to three blocks, in this order.
+# Between two cuts lie up to three blocks, in this order. A block's number holds this in its two
+# lowest bits, and above them the number of cuts before it.
 _AT_LOWER_CUT, _BETWEEN_CUTS, _AT_UPPER_CUT = range(3)
 
 
@@ -40,18 +41,16 @@ class Blocks:
     def sample(cls, df: DataFrame, lead: Order, rest: Order) -> "Blocks":
         """Choose cuts that divide ``df`` evenly, a few for each shuffle partition."""
         key = F.struct(sort_struct(*lead).alias("lead"), sort_struct(*rest).alias("rest"))
-        keys = df.select(key.alias("key"))
         wanted = min(CUTS_PER_TASK * shuffle_partitions(df.sparkSession), MAX_CUTS)
         fraction = min(1.0, wanted * SAMPLES_PER_CUT / max(df.count(), 1))
+        columns = dict.fromkeys(map(key_name, [*lead, *rest]))
+        keys = df.select(*columns).sample(fraction, seed=0).select(key.alias("key"))
         evenly_spaced = F.filter(
             F.sort_array(F.collect_list("key")),
             lambda _, index: (index + 1) % SAMPLES_PER_CUT == 0,
         )
         as_json, cut_count = (
-            keys.sample(fraction, seed=0)
-            .agg(evenly_spaced.alias("cuts"))
-            .select(F.to_json("cuts"), F.size("cuts"))
-            .first()
+            keys.agg(evenly_spaced.alias("cuts")).select(F.to_json("cuts"), F.size("cuts")).first()
         )
         key_type = keys.schema["key"].dataType.toNullable()
         return cls(key.cast(key_type), F.from_json(F.lit(as_json), ArrayType(key_type)), cut_count)
@@ -59,7 +58,7 @@ class Blocks:
     @property
     def count(self) -> int:
         """Block numbers run from zero to just below this; some blocks may be empty."""
-        return 3 * (self.cut_count + 1)
+        return 4 * (self.cut_count + 1)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the ``BLOCK`` column, found by binary search among the cuts.
@@ -68,17 +67,17 @@ class Blocks:
         """
         df = df.withColumns({"_key": self.key, "_cuts": self.cuts, "_passed": F.lit(0)})
         for power in reversed(range(self.cut_count.bit_length())):
-            further = f"_passed + {2**power}"
-            step = F.expr(f"if(get(_cuts, {further} - 1) <= _key, {further}, _passed)")
+            further = f"_passed | {2**power}"
+            step = F.expr(f"if(try_element_at(_cuts, {further}) <= _key, {further}, _passed)")
             df = df.withColumn("_passed", step)
-        block = F.expr(f"""3 * _passed + CASE _key.lead
-            WHEN get(_cuts, _passed - 1).lead THEN {_AT_LOWER_CUT}
+        block = F.expr(f"""shiftleft(_passed, 2) | CASE _key.lead
+            WHEN element_at(_cuts, nullif(_passed, 0)).lead THEN {_AT_LOWER_CUT}
             WHEN get(_cuts, _passed).lead THEN {_AT_UPPER_CUT}
             ELSE {_BETWEEN_CUTS} END""")
         return df.withColumn(BLOCK, block).drop("_key", "_cuts", "_passed")
 
     def split_run(self) -> Column:
         """From ``BLOCK`` alone, the run that a block is a piece of; null if it holds whole runs."""
-        passed, side = F.floor(F.col(BLOCK) / 3).cast("int"), F.col(BLOCK) % 3
+        passed, side = F.shiftright(BLOCK, 2), F.col(BLOCK) % 4
         cut = F.when(side == _AT_LOWER_CUT, passed - 1).when(side == _AT_UPPER_CUT, passed)
         return F.get(self.cuts, cut)["lead"]

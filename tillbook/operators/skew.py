@@ -1,10 +1,9 @@
 """Joins that spread a hot key over many tasks."""
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.session import shuffle_partitions
@@ -56,10 +55,10 @@ def salted_join(
 ) -> DataFrame:
     """``facts.join(dimension, key, how)`` for an inner, left, semi or anti join with skewed facts.
 
-    The fact rows of a hot key are split by a hash of their own content, so a retried task sends
-    every row to the same place again, and only that key's dimension rows are replicated. Exact
-    copies share a hash; both sides are freshly shuffled, which lets adaptive execution split
-    those. Whether the dimension is small enough to broadcast is left to Spark's own size check.
+    The fact rows of a hot key are split by a hash of their content and of the input partition they
+    lie in. That also separates exact copies and, unlike a random salt, sends every row to the same
+    place again when a lost task is repeated. Only a hot key's dimension rows are replicated.
+    Whether the dimension is small enough to broadcast is left to Spark's own size check.
 
     Finding hot keys reads ``facts`` twice. When that is costly, pass ``hot_keys`` found on a
     stored table with the same distribution.
@@ -70,13 +69,19 @@ def salted_join(
     if not hot_keys:
         return facts.join(dimension, keys, how)
 
-    key_hash = F.xxhash64(*keys)
-    is_hot = key_hash.isin(list(hot_keys))
-    ways = F.from_json(F.lit(json.dumps(hot_keys)), "map<string,int>")[key_hash.cast("string")]
-    own_salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), ways)).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    return (
-        facts.withColumn("_salt", own_salt)
-        .join(dimension.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
-        .drop("_salt")
+    # The IN list becomes a hash set, which spares all other rows the search of the map.
+    ways = F.expr(
+        f"if(_hash IN ({', '.join(f'{key_hash}L' for key_hash in hot_keys)}), "
+        f"map({', '.join(f'{key_hash}L, {n}' for key_hash, n in hot_keys.items())})[_hash], 1)"
     )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.withColumn("_hash", F.xxhash64(*keys)).withColumn("_ways", ways)
+        return side.withColumn("_salt", salt).drop("_hash", "_ways")
+
+    row_hash = F.hash(F.spark_partition_id(), *facts.columns)
+    own_salt = F.when(F.col("_ways") > 1, F.pmod(row_hash, F.col("_ways"))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+    return (
+        salted(facts, own_salt).join(salted(dimension, every_salt), [*keys, "_salt"], how)
+    ).drop("_salt")

@@ -12,11 +12,12 @@ from tillbook.quality.profiles import table_row_counts
 from tillbook.reports import customers, markets, orders, trends
 from tillbook.sources.export_files import read_export_records
 from tillbook.sources.warehouse import Warehouse
-from tillbook.star.derive import STAR_TABLES
-from tillbook.star.model import Counting, SalesModel
+from tillbook.star.derive import DERIVATIONS, STAR_TABLES
+from tillbook.star.model import Counting
 
 log = logging.getLogger(__name__)
 
+# The slowest come first, so that they do not run alone at the end.
 REPORTS = {
     "customer_running_sales": orders.customer_running_sales,
     "customer_scorecard": customers.customer_scorecard,
@@ -57,9 +58,8 @@ def _write_reports(warehouse: Warehouse, counting: Counting, label: str) -> None
     pending = [name for name, output in outputs.items() if not output.holds(label)]
     if not pending:
         return
-    stored = {name: warehouse.table(name).read() for name in TABLES}
-    model = SalesModel(stored[RAW_TABLE], counting, stored)
-    model.share()
+    model = star_schema.stored_model(warehouse, counting)
+    model.share_customer_sales()
 
     def write(name: str) -> None:
         outputs[name].replace(REPORTS[name](model), label)
@@ -83,7 +83,7 @@ def run_sales_analysis(
     """
     warehouse = Warehouse(spark, output_path)
     _load_if_changed(warehouse, input_path)
-    star_schema.create_star(warehouse)
+    star_schema.create_star(warehouse, names=list(DERIVATIONS))
     if rebuild_stale:
         star_schema.rebuild_stale_tables(warehouse)
     elif stale := star_schema.stale_tables(warehouse):

@@ -90,33 +90,28 @@ def customer_scorecard(model: SalesModel, tiles: int = 4) -> DataFrame:
 
 def top_customers(model: SalesModel, n: int = 5) -> DataFrame:
     """The ``n`` customers with the highest lifetime sales; the least ids win a tie at the cut."""
-    totals = model.totals_per_id().select(
-        "customer_id",
-        "customer_name",
-        "segment",
-        "region",
-        F.col("total_orders").alias("orders"),
-        "total_sales",
-        "total_profit",
+    highest = top_n(model.sales_per_id(), BY_SALES, ["customer_id"], n, "rank").selectExpr(
+        "customer_id", "total_orders AS orders", "total_sales", "total_profit", "rank"
     )
-    return _best_first(top_n(totals, BY_SALES, ["customer_id"], n, "rank"))
+    return _best_first(
+        model.describe_customers(highest).select(
+            "customer_id", "customer_name", "segment", "region", *highest.columns[1:]
+        )
+    ).limit(n)
 
 
 def bottom_customers(model: SalesModel, n: int = 5) -> DataFrame:
     """The ``n`` customers with the lowest lifetime sales, among those who have any."""
-    totals = (
-        model.totals_per_id()
-        .where(F.col("total_sales").isNotNull())
-        .select(
-            "customer_id",
-            "customer_name",
-            "segment",
-            F.col("total_orders").alias("orders"),
-            "total_sales",
-        )
+    totals = model.sales_per_id().where(F.col("total_sales").isNotNull())
+    lowest = top_n(totals, "total_sales", ["customer_id"], n, "rank_from_bottom").selectExpr(
+        "customer_id", "total_orders AS orders", "total_sales", "rank_from_bottom"
+    )
+    return (
+        model.describe_customers(lowest)
+        .select("customer_id", "customer_name", "segment", *lowest.columns[1:])
+        .orderBy("total_sales", "customer_id")
+        .limit(n)
     )
-    lowest = top_n(totals, "total_sales", ["customer_id"], n, "rank_from_bottom")
-    return lowest.orderBy("total_sales", "customer_id")
 
 
 def single_order_customers(model: SalesModel) -> DataFrame:

@@ -26,17 +26,22 @@ def line_sales_summary(model: SalesModel) -> DataFrame:
 
 
 def largest_line_gap(model: SalesModel) -> DataFrame:
-    """The largest line of all, and how many times as large as the runner-up it is."""
+    """The largest line of all, and how many times as large as the runner-up it is.
+
+    Both have one of the two largest amounts, so only rows with those are de-duplicated.
+    """
+    two_largest = model.rounded_rows().select("sales").distinct().orderBy(F.desc("sales")).limit(2)
+    (threshold,) = two_largest.agg(F.min("sales")).first()
     order = sort_columns(Descending("sales"), "order_id", "customer_id")
     largest = (
-        model.lines.where(F.col("sales").isNotNull())
+        model.lines.where(F.col("sales") >= F.lit(threshold))
         .orderBy(*order)
         .limit(2)
         .withColumn("next_sales", F.lead("sales").over(Window.orderBy(*order)))
         .orderBy(*order)
         .limit(1)
     )
-    return largest.join(model.customer_ids(), "customer_id", "left").select(
+    return model.describe_customers(largest).select(
         "customer_name",
         "order_id",
         "sales",

@@ -8,6 +8,7 @@ a table.
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -95,12 +96,12 @@ class Table:
     def read(self, partitions: Collection[str] | None = None, label: str | None = None) -> DataFrame:
         """The table as it is now: all of it, some partitions, or what one label's writes added."""
         manifest = self._current()
-        paths = [
-            f"{self.folder.path}/{part.folder}"
+        parts = [
+            part
             for part in manifest.parts
             if (partitions is None or part.partition in partitions) and label in (None, part.label)
         ]
-        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+        return self._read(manifest, parts)
 
     def partitioning(self) -> Partitioning | None:
         """How the table is divided into sub-folders, if at all."""
@@ -176,6 +177,16 @@ class Table:
         conformed = rows.to(StructType.fromJson(manifest.schema))
         self._write(conformed, label, manifest.partitioning, kept)
 
+    def compact(self) -> None:
+        """Rewrite as one the folders that appends have added to a partition, but for the last's."""
+        manifest = self._current()
+        last_write = _folder_name(manifest.version)
+        earlier = [part for part in manifest.parts if not part.folder.startswith(last_write)]
+        folders = Counter(part.partition for part in earlier)
+        if scattered := {part for part in earlier if folders[part.partition] > 1}:
+            kept = [part for part in manifest.parts if part not in scattered]
+            self._write(self._read(manifest, scattered), None, manifest.partitioning, kept)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier or stopped writes that a retention policy is free to remove."""
         manifest = self._current()
@@ -183,6 +194,10 @@ class Table:
         earlier = [_folder_name(number) for number in self._started() if number < manifest.version]
         return [f"{self.folder.path}/{name}" for name in earlier if name not in used]
 
+    def _read(self, manifest: _Manifest, parts: Collection[_Part]) -> DataFrame:
+        paths = [f"{self.folder.path}/{part.folder}" for part in parts]
+        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+
     def _write(
         self,
         rows: DataFrame,

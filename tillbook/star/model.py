@@ -86,10 +86,8 @@ class SalesModel:
         """``sales_per_customer`` over the lines, each counted once."""
         return sales_per_customer(self.lines)
 
-    def share(self) -> None:
-        """Compute the dimensions and per-customer sales now, once, for many reports to read."""
-        self.customers = materialize(self.customers)
-        self.products = materialize(self.products)
+    def share_customer_sales(self) -> None:
+        """Compute ``customer_sales`` now, once, for many reports to read."""
         self.customer_sales = materialize(self.customer_sales)
 
     @cached_property
@@ -126,6 +124,15 @@ class SalesModel:
             .select("customer_id", "least.*", "copies")
         )
 
+    def describe_customers(self, few: DataFrame) -> DataFrame:
+        """Add the attributes of ``customer_ids`` to the rows of a top-n list.
+
+        Spark pushes the broadcast ids below the aggregate, so only their rows are looked at.
+        """
+        few = materialize(few)
+        theirs = self.customer_ids().join(F.broadcast(few), "customer_id", "semi")
+        return few.join(theirs, "customer_id", "left")
+
     def with_customers(self, facts: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
         """Join customer attributes to ``facts``: one row per matching customer row."""
         dimension = self.customers.select("customer_id", *attributes)

@@ -60,7 +60,7 @@ class DailyRegionSalesStream(StreamJob):
     def __init__(self, warehouse: Warehouse, allowed_delay: timedelta = timedelta(hours=48)):
         super().__init__(warehouse)
         self.allowed_delay = allowed_delay
-        self.set_aside = warehouse.table("late_deliveries")
+        self.set_aside = self.table("late_deliveries")
 
     def process(self, batch: DataFrame, label: str) -> None:
         delay = F.col("received_at") - F.col("placed_at")
