@@ -23,7 +23,7 @@ def customer_segments(model: SalesModel, segments: int = 4, seed: int = 0) -> Da
     themselves, and all three measures are standardised to weigh the same.
     """
     customers = in_stable_order(recency_frequency_value(model).where(F.col("total_sales") > 0))
-    if customers.isEmpty():
+    if len(customers.drop("customer_id").distinct().take(2)) < 2:
         return customers.withColumn("cluster", F.lit(0))
     measures = F.array(F.col("recency_days").cast("double"), F.log1p("orders"), F.ln("total_sales"))
     points = customers.withColumn("measures", array_to_vector(measures))

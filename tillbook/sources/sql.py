@@ -17,7 +17,7 @@ def typed(name: str, text: str) -> str:
     if name in DATE_COLUMNS:
         iso = cast_if(r"\d{4}-\d\d-\d\d", f"try_strptime({bare}, '%Y-%m-%d')")
         american = cast_if(r"\d\d?/\d\d?/\d{4}", f"try_strptime({bare}, '%m/%d/%Y')")
-        return f"coalesce({iso}, {american})::DATE"
+        return f"if({bare} LIKE '%0000%', NULL, coalesce({iso}, {american})::DATE)"
     return f"nullif({text}, '')"
 
 
