@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from tillbook.functions.barrier import computed_once
 from tillbook.functions.ordering import Order, key_name, sort_struct
 from tillbook.session import shuffle_partitions
 
@@ -28,14 +29,14 @@ class Blocks:
     totals. Cuts are made on the whole order, so a long run is split like anything else. The part
     of a run that touches a cut is a block of its own; all other blocks hold only whole runs.
 
-    The cuts come from a sample of bounded size and are then fixed as a literal. A row's block
-    thus depends on the row alone and is the same when a lost task is run again. Poor cuts cost
-    balance, never correctness.
+    The cuts come from a sample of bounded size and are then fixed as literals. A row's block thus
+    depends on the row alone and is the same when a lost task is run again. Poor cuts cost balance,
+    never correctness.
     """
 
     key: Column
-    cuts: Column
-    cut_count: int
+    key_type: StructType
+    json_cuts: list[str]
 
     @classmethod
     def sample(cls, df: DataFrame, lead: Order, rest: Order) -> "Blocks":
@@ -45,39 +46,40 @@ class Blocks:
         fraction = min(1.0, wanted * SAMPLES_PER_CUT / max(df.count(), 1))
         columns = dict.fromkeys(map(key_name, [*lead, *rest]))
         keys = df.select(*columns).sample(fraction, seed=0).select(key.alias("key"))
-        evenly_spaced = F.filter(
-            F.sort_array(F.collect_list("key")),
-            lambda _, index: (index + 1) % SAMPLES_PER_CUT == 0,
-        )
-        as_json, cut_count = (
-            keys.agg(evenly_spaced.alias("cuts")).select(F.to_json("cuts"), F.size("cuts")).first()
-        )
-        key_type = keys.schema["key"].dataType.toNullable()
-        return cls(key.cast(key_type), F.from_json(F.lit(as_json), ArrayType(key_type)), cut_count)
-
-    @property
-    def count(self) -> int:
-        """Block numbers run from zero to just below this; some blocks may be empty."""
-        return 4 * (self.cut_count + 1)
+        evenly_spaced = f"""filter(
+            sort_array(collect_list(key)), (key, index) -> (index + 1) % {SAMPLES_PER_CUT} = 0)"""
+        (json_cuts,) = keys.selectExpr(f"transform({evenly_spaced}, cut -> to_json(cut))").first()
+        return cls(key, keys.schema["key"].dataType.toNullable(), json_cuts)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the ``BLOCK`` column, found by binary search among the cuts.
 
-        Each step of the search is a projection of its own, which keeps it in generated code.
+        Each step is a projection of its own, which keeps it in generated code. It settles one bit
+        of the number of cuts passed, and holds only the cuts that can decide that bit.
         """
-        df = df.withColumns({"_key": self.key, "_cuts": self.cuts, "_passed": F.lit(0)})
-        for power in reversed(range(self.cut_count.bit_length())):
-            further = f"_passed | {2**power}"
-            step = F.expr(f"if(try_element_at(_cuts, {further}) <= _key, {further}, _passed)")
-            df = df.withColumn("_passed", step)
-        block = F.expr(f"""shiftleft(_passed, 2) | CASE _key.lead
-            WHEN element_at(_cuts, nullif(_passed, 0)).lead THEN {_AT_LOWER_CUT}
-            WHEN get(_cuts, _passed).lead THEN {_AT_UPPER_CUT}
-            ELSE {_BETWEEN_CUTS} END""")
-        return df.withColumn(BLOCK, block).drop("_key", "_cuts", "_passed")
+        key, passed = F.col("_key"), F.col("_passed")
+        df = df.withColumns({"_key": self.key.cast(self.key_type), "_passed": F.lit(0)})
+        for bit in reversed(range(len(self.json_cuts).bit_length())):
+            deciding = self._literal(self.json_cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            beyond = F.when(F.get(deciding, passed) <= key, 1).otherwise(0)
+            df = df.withColumn("_passed", F.shiftleft(passed, 1).bitwiseOR(beyond))
+        leads = self._leads()
+        side = (
+            F.when(F.get(leads, passed - 1) == key["lead"], _AT_LOWER_CUT)
+            .when(F.get(leads, passed) == key["lead"], _AT_UPPER_CUT)
+            .otherwise(_BETWEEN_CUTS)
+        )
+        block = computed_once(F.shiftleft(passed, 2).bitwiseOR(side))
+        return df.withColumn(BLOCK, block).drop("_key", "_passed")
 
     def split_run(self) -> Column:
         """From ``BLOCK`` alone, the run that a block is a piece of; null if it holds whole runs."""
         passed, side = F.shiftright(BLOCK, 2), F.col(BLOCK) % 4
         cut = F.when(side == _AT_LOWER_CUT, passed - 1).when(side == _AT_UPPER_CUT, passed)
-        return F.get(self.cuts, cut)["lead"]
+        return F.get(self._leads(), cut)
+
+    def _literal(self, json_cuts: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(json_cuts)}]"), ArrayType(self.key_type))
+
+    def _leads(self) -> Column:
+        return self._literal(self.json_cuts)["lead"]
