@@ -56,7 +56,7 @@ def test_global_rank_equals_plain_windows(spark, value_runs, tiles):
 
 
 @pytest.mark.parametrize("by", [["group"], []])
-@pytest.mark.parametrize("partitions", ["1", "8", "50"])
+@pytest.mark.parametrize("partitions", ["1", "8", "200"])
 def test_running_totals_equal_plain_windows(spark, by, partitions):
     rng = random.Random(1)
     df = values_frame(spark, [None] * 400 + [rng.choice([None, *range(-5, 9)]) for _ in range(900)])
@@ -87,6 +87,13 @@ def test_a_hot_group_is_cut_into_small_blocks(spark):
     assert sizes.agg(F.max("count")).first()[0] < 90_000 / 12
 
 
+def test_the_greatest_number_of_cuts_can_still_be_planned(spark):
+    df = spark.range(300_000).selectExpr("id", "id % 3 AS group")
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        numbered = running_totals(df, ["group"], ["id"])
+    assert numbered.where("position = id DIV 3 + 1").count() == 300_000
+
+
 def test_order_statistics_are_exact(spark):
     values = [None] * 50 + [7] * 400 + list(range(-300, 300))
     ordered = sorted(Decimal(value) / 4 for value in values if value is not None)

@@ -6,7 +6,16 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, bag, frame, row, rows_of, stopped_while_writing
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    frame,
+    row,
+    rows_of,
+    settings,
+    stopped_while_writing,
+)
 from tillbook.functions.money import plain_numbers
 from tillbook.sources.csv_files import stream_sales_csv, write_sales_csv
 from tillbook.sources.inputs import read_input
@@ -93,6 +102,21 @@ def test_a_refund_brings_another_customer_back_on_the_board(spark, warehouse):
     assert rows_of(job.output.read()) == [(date(2016, 3, 1), "C2", 30, 1)]
 
 
+def test_a_month_that_holds_all_rows_is_written_by_several_tasks(spark, warehouse, tmp_path):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    for file in range(8):
+        deliveries = [row(order_id=f"O{file}-{number}") for number in range(2000)]
+        pq.write_table(arrow_table(deliveries, "sales_feed"), folder / f"{file}.parquet")
+    tiny_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, tiny_tasks):
+        lines = StarSchemaStream(warehouse).catch_up(read_feed(spark, str(folder)))
+    assert lines.count() == 16_000 and len(lines.inputFiles()) >= 4
+
+
 def test_the_drop_folder_loads_each_file_once(spark, warehouse, tmp_path):
     folder = tmp_path / "drop"
     folder.mkdir()
