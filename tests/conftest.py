@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import settings, write_data_dir
-from tillbook.operators.skew import MIN_ROWS_SETTING
+from tests.support import LARGE_TABLE_SETTINGS, settings, write_data_dir
 from tillbook.session import build_session
 from tillbook.sources.warehouse import BUCKETS_SETTING, Warehouse
 
@@ -30,8 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for big tables: hot keys are salted, and no dimension is broadcast."""
-    with settings(spark, {MIN_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, LARGE_TABLE_SETTINGS):
         yield
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tillbook.operators.skew import MIN_ROWS_SETTING
 from tillbook.schema import AMOUNT_COLUMNS, DATE_COLUMNS, INTEGER_COLUMNS, SALES_COLUMNS
 from tillbook.sources.csv_files import EXPORT_HEADERS
 from tillbook.sources.files import Folder
@@ -21,6 +22,9 @@ TIME_COLUMNS = ("received_at", "placed_at", "changed_at")
 NUMBERING_COLUMNS = ("file_id", "record_no", "import_no", "delivery_id", "change_id")
 HEADER = ",".join(EXPORT_HEADERS)
 
+# Take the paths meant for big tables: hot keys are salted, and no dimension is broadcast.
+LARGE_TABLE_SETTINGS = {MIN_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # Like every name and address in these tests, this row is made up.
 ORDINARY_ROW = {
     "row_id": 1,

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import HEADER, csv_record, export_file, frame, row, rows_of, settings
+from tests.support import HEADER, bag, csv_record, export_file, frame, row, rows_of, settings
 from tillbook.plans import load
 from tillbook.schema import SchemaError
 from tillbook.sources.csv_files import read_sales_csv, write_sales_csv
@@ -67,6 +67,22 @@ def test_a_text_import_must_have_every_column(spark):
         conform_schema(frame(spark, [], "sales_text").drop("row_id", "profit"))
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_extreme_values_survive_repeated_round_trips(spark, tmp_path, ansi):
+    texts = ["\r", "a\rb", "\n", "\0", "a\0b", '""', '\\"', "\\", ",", "\t", "\x85", "x" * 10**6]
+    lines = [
+        *[row(row_id=number, product_name=text) for number, text in enumerate(texts)],
+        row(row_id=2**63 - 1, quantity=-(2**63), sales="99999999999999.9999", profit="-0.0001"),
+        row(order_date="0001-01-01", ship_date="9999-12-31"),
+    ]
+    sales = original = frame(spark, lines)
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        for trip in ("first", "second"):
+            write_sales_csv(sales, str(tmp_path / trip))
+            sales = read_sales_csv(spark, str(tmp_path / trip))
+            assert bag(sales) == bag(original)
+
+
 def test_exported_bytes(spark, tmp_path):
     line = row(customer_name="Renée Ω", segment=None, product_name='14" frame, oak')
     write_sales_csv(frame(spark, [line]).coalesce(1), str(tmp_path / "out"))

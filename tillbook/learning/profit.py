@@ -53,7 +53,8 @@ def line_profit_model(model: SalesModel) -> Evaluated:
     overall_share = overall.cost / overall.list_value if overall.lines else 1 - overall_margin
 
     products = materialize(
-        model.products.groupBy("product_id")
+        model.products("sub_category")
+        .groupBy("product_id")
         .agg(F.min("sub_category").alias("sub_category"))
         .join(earlier.groupBy("product_id").agg(*evidence), "product_id", "left")
         .fillna(0, ["lines"])

@@ -10,7 +10,8 @@ from tillbook.functions.ordering import Order, sort_columns
 from tillbook.operators.blocks import BLOCK, Blocks
 
 
-def _add_skipping_nulls(left: Column, right: Column) -> Column:
+def _add_skipping_nulls(first: str, second: str) -> Column:
+    left, right = F.col(first).cast(TOTAL), F.col(second).cast(TOTAL)
     return F.coalesce(left + right, left, right)
 
 
@@ -67,15 +68,19 @@ def running_totals(
     in_block = Window.partitionBy(BLOCK, *by).orderBy(*sort_columns(*order))
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    results = {position: F.zeroifnull(f"_carried_{position}") + F.row_number().over(in_block)}
-    for name, source in sums.items():
-        results[name] = _add_skipping_nulls(
-            F.col(f"_carried_{name}").cast(TOTAL), F.sum(source).over(so_far).cast(TOTAL)
-        )
-    for name, source in greatest_before.items():
-        results[name] = F.greatest(f"_carried_{name}", F.max(source).over(before))
+    within_block = {
+        position: F.row_number().over(in_block),
+        **{name: F.sum(source).over(so_far) for name, source in sums.items()},
+        **{name: F.max(source).over(before) for name, source in greatest_before.items()},
+    }
+    overall = {
+        position: F.zeroifnull(f"_carried_{position}") + F.col(position),
+        **{name: _add_skipping_nulls(f"_carried_{name}", name) for name in sums},
+        **{name: F.greatest(f"_carried_{name}", name) for name in greatest_before},
+    }
     return (
-        blocked.join(F.broadcast(carried), BLOCK, "left")
-        .withColumns(results)
+        blocked.withColumns(within_block)
+        .join(F.broadcast(carried), BLOCK, "left")
+        .withColumns(overall)
         .drop(*carried.columns)
     )

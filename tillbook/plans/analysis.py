@@ -68,21 +68,10 @@ def _write_reports(warehouse: Warehouse, counting: Counting, label: str) -> None
     for_each_concurrently(warehouse.spark, write, pending)
 
 
-def run_sales_analysis(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    counting: Counting = Counting.KEYED,
-    rebuild_stale: bool = False,
+def report_on_warehouse(
+    warehouse: Warehouse, counting: Counting = Counting.KEYED, rebuild_stale: bool = False
 ) -> DataFrame:
-    """Load the exports, build the star and write all reports; return each output's row count.
-
-    ``input_path`` holds CSV files, or their records as a Parquet table. Run it again after a stop
-    and it does only what is unfinished. New exports replace the raw table, but derived tables
-    that exist are kept, with a warning, unless ``rebuild_stale`` is set.
-    """
-    warehouse = Warehouse(spark, output_path)
-    _load_if_changed(warehouse, input_path)
+    """The part of ``run_sales_analysis`` that starts from the stored raw table."""
     star_schema.create_star(warehouse, names=list(DERIVATIONS))
     if rebuild_stale:
         star_schema.rebuild_stale_tables(warehouse)
@@ -98,4 +87,23 @@ def run_sales_analysis(
     outputs = {name: warehouse.table(name).read() for name in TABLES}
     outputs |= {name: warehouse.table(f"reports/{name}").read() for name in REPORTS}
     kind = F.when(F.col("tbl").isin(*TABLES), "table").otherwise("report")
-    return table_row_counts(outputs).select(F.col("tbl").alias("output"), kind.alias("kind"), "rows")
+    counts = table_row_counts(outputs)
+    return counts.select(F.col("tbl").alias("output"), kind.alias("kind"), "rows")
+
+
+def run_sales_analysis(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    counting: Counting = Counting.KEYED,
+    rebuild_stale: bool = False,
+) -> DataFrame:
+    """Load the exports, build the star and write all reports; return each output's row count.
+
+    ``input_path`` holds CSV files, or their records as a Parquet table. Run it again after a stop
+    and it does only what is unfinished. New exports replace the raw table, but derived tables
+    that exist are kept, with a warning, unless ``rebuild_stale`` is set.
+    """
+    warehouse = Warehouse(spark, output_path)
+    _load_if_changed(warehouse, input_path)
+    return report_on_warehouse(warehouse, counting, rebuild_stale)

@@ -93,11 +93,8 @@ def top_customers(model: SalesModel, n: int = 5) -> DataFrame:
     highest = top_n(model.sales_per_id(), BY_SALES, ["customer_id"], n, "rank").selectExpr(
         "customer_id", "total_orders AS orders", "total_sales", "total_profit", "rank"
     )
-    return _best_first(
-        model.describe_customers(highest).select(
-            "customer_id", "customer_name", "segment", "region", *highest.columns[1:]
-        )
-    ).limit(n)
+    described = model.describe_customers(highest, "customer_name", "segment", "region")
+    return _best_first(described).limit(n)
 
 
 def bottom_customers(model: SalesModel, n: int = 5) -> DataFrame:
@@ -106,18 +103,14 @@ def bottom_customers(model: SalesModel, n: int = 5) -> DataFrame:
     lowest = top_n(totals, "total_sales", ["customer_id"], n, "rank_from_bottom").selectExpr(
         "customer_id", "total_orders AS orders", "total_sales", "rank_from_bottom"
     )
-    return (
-        model.describe_customers(lowest)
-        .select("customer_id", "customer_name", "segment", *lowest.columns[1:])
-        .orderBy("total_sales", "customer_id")
-        .limit(n)
-    )
+    described = model.describe_customers(lowest, "customer_name", "segment")
+    return described.orderBy("total_sales", "customer_id").limit(n)
 
 
 def single_order_customers(model: SalesModel) -> DataFrame:
     """Customers who placed exactly one order, however many lines it has."""
     return _best_first(
-        model.totals_per_id()
+        model.totals_per_id("customer_name", "segment", "region")
         .where(F.col("total_orders") == 1)
         .select(
             "customer_id",
@@ -136,7 +129,9 @@ def customer_excess_over_average(model: SalesModel) -> DataFrame:
     Unlike ``customers_above_average`` this compares with the mean rounded to the cent, so that
     the excess shown is never zero.
     """
-    totals = model.totals_per_id().select("customer_id", "customer_name", "segment", "total_sales")
+    totals = model.totals_per_id("customer_name", "segment").select(
+        "customer_id", "customer_name", "segment", "total_sales"
+    )
     # Everyone with a greater total is above average too, so ranks are the same before filtering.
     ranked = global_rank(materialize(totals), BY_SALES, ["customer_id"], rank="rank")
     return _best_first(

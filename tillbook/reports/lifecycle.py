@@ -15,8 +15,9 @@ from tillbook.operators.ranking import tile_of
 from tillbook.operators.running import running_totals
 from tillbook.operators.selection import first_per_group
 from tillbook.operators.skew import salted_join
-from tillbook.schema import ADDRESS_COLUMNS
+from tillbook.schema import ADDRESS_COLUMNS, LINE_COLUMNS
 from tillbook.sources.scratch import materialize
+from tillbook.star.derive import build_order_lines
 from tillbook.star.model import SalesModel
 
 
@@ -62,10 +63,10 @@ def winback_candidates(model: SalesModel, later_rows: DataFrame) -> DataFrame:
         .where(not_back)
         .select("customer_id")
     )
-    ordered = model.lines.dropna(subset=order_key)
+    ordered = model.raw.select(*LINE_COLUMNS).dropna(subset=order_key)
     largest_line = sort_struct(Descending("sales"), "product_id")
     orders = (
-        salted_join(ordered, lapsed, "customer_id", "semi", model.hot_customers)
+        build_order_lines(salted_join(ordered, lapsed, "customer_id", "semi", model.hot_customers))
         .groupBy(*order_key)
         .agg(
             F.min("order_date").alias("order_date"),
@@ -73,16 +74,11 @@ def winback_candidates(model: SalesModel, later_rows: DataFrame) -> DataFrame:
             F.min_by("product_id", largest_line).alias("top_product_id"),
         )
     )
-    return orders.join(model.customer_ids(), "customer_id").select(
-        "customer_id",
-        "customer_name",
-        "segment",
-        "region",
-        "order_id",
-        "order_date",
-        "order_total",
-        "top_product_id",
-        F.datediff(model.latest_order_date(), "order_date").alias("days_inactive"),
+    return (
+        model.customer_ids("customer_name", "segment", "region")
+        .drop("copies")
+        .join(orders, "customer_id")
+        .withColumn("days_inactive", F.datediff(model.latest_order_date(), "order_date"))
     )
 
 
@@ -119,6 +115,7 @@ def quartile_migration(model: SalesModel, tiles: int = 4) -> DataFrame:
         .groupBy("customer_id", F.year("order_date").alias("year"))
         .agg(F.sum("sales").alias("sales"))
     )
+    # One row per calendar year, so it is safe to broadcast.
     year_sizes = yearly.groupBy("year").count()
     quartiles = (
         running_totals(yearly, ["year"], [Descending("sales"), "customer_id"])
@@ -180,12 +177,9 @@ def rolling_active_customers(raw: DataFrame, spans: Sequence[int] = (1, 30, 365)
         .agg(F.sequence(F.min("order_date"), F.max("order_date")).alias("days"))
         .select(F.explode("days").alias("day"))
     )
-    to_date = Window.orderBy("day")
-    return (
-        calendar.join(daily_changes, "day", "left")
-        .fillna(0)
-        .select("day", "new_customers", *[F.sum(name).over(to_date).alias(name) for name in actives])
-    )
+    to_date = [F.sum(name).over(Window.orderBy("day")).alias(name) for name in actives]
+    days = calendar.join(daily_changes, "day", "left").fillna(0)
+    return days.select("day", "new_customers", *to_date)
 
 
 def customer_address_history(raw: DataFrame) -> DataFrame:

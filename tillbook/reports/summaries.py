@@ -41,7 +41,7 @@ def largest_line_gap(model: SalesModel) -> DataFrame:
         .orderBy(*order)
         .limit(1)
     )
-    return model.describe_customers(largest).select(
+    return model.describe_customers(largest, "customer_name").select(
         "customer_name",
         "order_id",
         "sales",

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions.csv import LATIN_1, display_name
-from tillbook.schema import DATE_COLUMNS, SALES_COLUMNS
+from tillbook.functions.parsing import PARSERS, parse_bigint
+from tillbook.schema import DATE_COLUMNS, INTEGER_COLUMNS, SALES_COLUMNS
 from tillbook.sources.text_import import normalize_headers, normalized_names, type_sales_columns
 
 EXPORT_HEADERS = tuple(display_name(name) for name in SALES_COLUMNS)
@@ -20,6 +21,8 @@ EXPORT_DATE_FORMAT = "M/d/yyyy"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A file whose header differs from the expected one fails the job instead of shifting columns.
 _CHECKED_HEADER = {"header": True, "enforceSchema": False}
+# Every number that an export can hold must read back.
+_PARSERS = PARSERS | dict.fromkeys(INTEGER_COLUMNS, parse_bigint)
 
 
 def _text_schema(headers: Sequence[str]) -> StructType:
@@ -39,12 +42,10 @@ def write_sales_csv(
     Nulls and empty strings both become empty fields, and a character that ``encoding`` lacks
     becomes ``?``. A file that may hold quoted newlines is read by one task, hence the size limit.
     """
-    as_text = [
-        F.date_format(name, EXPORT_DATE_FORMAT) if name in DATE_COLUMNS else F.col(name).cast("string")
-        for name in SALES_COLUMNS
-    ]
+    dates = {name: F.date_format(name, EXPORT_DATE_FORMAT) for name in DATE_COLUMNS}
     (
-        sales.select(*as_text)
+        sales.withColumns(dates)
+        .select(*[F.col(name).try_cast("string") for name in SALES_COLUMNS])
         .toDF(*EXPORT_HEADERS)
         .write.mode("append" if append else "errorifexists")
         .options(**_DIALECT, header=True, encoding=encoding, maxRecordsPerFile=rows_per_file)
@@ -75,7 +76,7 @@ def read_sales_csv(
     Raises a ``SchemaError`` that names the column if one is missing or two names collide.
     """
     text = read_csv_text(spark, path, encoding=encoding, multi_line=multi_line)
-    return type_sales_columns(normalize_headers(text))
+    return type_sales_columns(normalize_headers(text), parsers=_PARSERS)
 
 
 def stream_sales_csv(spark: SparkSession, path: str, *, encoding: str = LATIN_1) -> DataFrame:
@@ -85,4 +86,4 @@ def stream_sales_csv(spark: SparkSession, path: str, *, encoding: str = LATIN_1)
         .schema(_text_schema(EXPORT_HEADERS))
         .csv(path)
     )
-    return type_sales_columns(normalize_headers(text))
+    return type_sales_columns(normalize_headers(text), parsers=_PARSERS)

@@ -77,6 +77,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._written: _Manifest | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -93,7 +94,9 @@ class Table:
             return False
         return label == manifest.label or any(label == part.label for part in manifest.parts)
 
-    def read(self, partitions: Collection[str] | None = None, label: str | None = None) -> DataFrame:
+    def read(
+        self, partitions: Collection[str] | None = None, label: str | None = None
+    ) -> DataFrame:
         """The table as it is now: all of it, some partitions, or what one label's writes added."""
         manifest = self._current()
         parts = [
@@ -114,6 +117,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in: months or buckets, so never many."""
+        if not self.partitioning():
+            return {NULL_PARTITION}
         return {value for (value,) in rows.select(self.partition_value()).distinct().collect()}
 
     def replace(
@@ -205,7 +210,8 @@ class Table:
         partitioning: Partitioning | None,
         kept: list[_Part],
     ) -> None:
-        version = max(self._started(), default=0) + 1
+        last = self._written.version if self._wrote_last() else max(self._started(), default=0)
+        version = last + 1
         name = _folder_name(version)
         path = f"{self.folder.path}/{name}"
         if partitioning:
@@ -225,11 +231,18 @@ class Table:
         schema = rows.schema.toNullable().jsonValue()
         manifest = _Manifest(version, label, schema, partitioning, kept + parts)
         self.folder.write_text(f"{name}/{MANIFEST}", json.dumps(asdict(manifest)))
+        self._written = manifest
 
     def _started(self) -> list[int]:
         return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v\d+", name))
 
+    def _wrote_last(self) -> bool:
+        """Spares a long-running writer from listing ever more folders."""
+        return bool(self._written) and not self.folder.has(_folder_name(self._written.version + 1))
+
     def _newest(self) -> _Manifest | None:
+        if self._wrote_last():
+            return self._written
         for version in reversed(self._started()):
             name = f"{_folder_name(version)}/{MANIFEST}"
             if self.folder.has(name):

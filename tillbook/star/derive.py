@@ -1,5 +1,7 @@
 """Deriving the customer, product and order-line tables from flat sales rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,18 @@ def build_order_lines(raw: DataFrame) -> DataFrame:
     return round_amounts(raw).select(*LINE_COLUMNS).distinct()
 
 
-def keyed_customers(raw: DataFrame) -> DataFrame:
-    """One row per customer id, as given on the first order; ``region`` is the home region."""
+def keyed_customers(raw: DataFrame, attributes: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
+    """One row per customer id, as given on the first order; ``region`` is the home region.
+
+    Rows of that order are compared attribute by attribute. Those after the last of ``attributes``
+    cannot change the outcome, so they are not even read.
+    """
+    last = max(map(CUSTOMER_ATTRIBUTES.index, attributes), default=-1)
     return first_per_group(
         raw.where(F.col("customer_id").isNotNull()),
         by=["customer_id"],
-        order=["order_date", "order_id", *CUSTOMER_ATTRIBUTES],
-    ).drop("order_date", "order_id")
+        order=["order_date", "order_id", *CUSTOMER_ATTRIBUTES[: last + 1]],
+    ).select("customer_id", *attributes)
 
 
 def keyed_products(raw: DataFrame) -> DataFrame:

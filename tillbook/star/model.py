@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOTAL, rounded_mean
-from tillbook.functions.ordering import sort_struct
+from tillbook.functions.ordering import sort_struct, unpack_sort_struct
 from tillbook.operators.skew import HotKeys, find_hot_keys, salted_join
 from tillbook.schema import require_columns
 from tillbook.sources.inputs import read_input
@@ -66,20 +66,27 @@ class SalesModel:
         require_columns(self.raw)
         self.counting = Counting(self.counting)
 
+    @property
+    def is_keyed(self) -> bool:
+        """Whether every id has exactly one dimension row."""
+        return self.counting == Counting.KEYED
+
     @cached_property
     def lines(self) -> DataFrame:
         """The fact table."""
         return self._table("order_lines")
 
-    @cached_property
-    def customers(self) -> DataFrame:
-        """The customer rows that lines are joined to."""
-        return self._table("keyed_customers" if self.counting is Counting.KEYED else "customers")
+    def customers(self, *attributes: str) -> DataFrame:
+        """The id and ``attributes`` of the customer rows that lines are joined to."""
+        name = "keyed_customers" if self.is_keyed else "customers"
+        if self.is_keyed and name not in self.stored:
+            return derive.keyed_customers(self.raw, attributes)
+        return self._table(name).select("customer_id", *attributes)
 
-    @cached_property
-    def products(self) -> DataFrame:
-        """The product rows that lines are joined to."""
-        return self._table("keyed_products" if self.counting is Counting.KEYED else "products")
+    def products(self, *attributes: str) -> DataFrame:
+        """The id and ``attributes`` of the product rows that lines are joined to."""
+        name = "keyed_products" if self.is_keyed else "products"
+        return self._table(name).select("product_id", *attributes)
 
     @cached_property
     def customer_sales(self) -> DataFrame:
@@ -110,37 +117,36 @@ class SalesModel:
 
     def customer_groups(self, *attributes: str) -> DataFrame:
         """Each distinct (customer id, attributes); ``copies`` counts its customer rows."""
-        return self._groups(self.customers, "customer_id", attributes)
+        return self._with_copies(self.customers(*attributes))
 
-    def customer_ids(self) -> DataFrame:
-        """One row per customer id, with its least name, segment and region, and its ``copies``."""
-        attributes = ("customer_name", "segment", "region")
-        if self.counting is Counting.KEYED:
+    def customer_ids(self, *attributes: str) -> DataFrame:
+        """One row per customer id, with the least ``attributes`` it has and its ``copies``."""
+        if self.is_keyed:
             return self.customer_groups(*attributes)
-        least = F.min_by(F.struct(*attributes), sort_struct(*attributes))
         return (
-            self.customers.groupBy("customer_id")
-            .agg(least.alias("least"), F.count("*").alias("copies"))
-            .select("customer_id", "least.*", "copies")
+            self.customers(*attributes)
+            .groupBy("customer_id")
+            .agg(F.min(sort_struct(*attributes)).alias("least"), F.count("*").alias("copies"))
+            .select("customer_id", *unpack_sort_struct("least", *attributes), "copies")
         )
 
-    def describe_customers(self, few: DataFrame) -> DataFrame:
-        """Add the attributes of ``customer_ids`` to the rows of a top-n list.
+    def describe_customers(self, few: DataFrame, *attributes: str) -> DataFrame:
+        """Insert ``attributes`` after the id in the rows of a top-n list.
 
         Spark pushes the broadcast ids below the aggregate, so only their rows are looked at.
         """
         few = materialize(few)
-        theirs = self.customer_ids().join(F.broadcast(few), "customer_id", "semi")
-        return few.join(theirs, "customer_id", "left")
+        theirs = self.customer_ids(*attributes).join(F.broadcast(few), "customer_id", "semi")
+        return theirs.drop("copies").join(few, "customer_id", "right")
 
     def with_customers(self, facts: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
         """Join customer attributes to ``facts``: one row per matching customer row."""
-        dimension = self.customers.select("customer_id", *attributes)
+        dimension = self.customers(*attributes)
         return salted_join(facts, dimension, "customer_id", how, self.hot_customers)
 
     def with_products(self, facts: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
         """Join product attributes to ``facts``: one row per matching product row."""
-        dimension = self.products.select("product_id", *attributes)
+        dimension = self.products(*attributes)
         return salted_join(facts, dimension, "product_id", how, self.hot_products)
 
     def with_customer_groups(self, facts: DataFrame, *attributes: str) -> DataFrame:
@@ -150,32 +156,32 @@ class SalesModel:
 
     def with_product_groups(self, facts: DataFrame, *attributes: str) -> DataFrame:
         """Like ``with_products``, but with equal matches folded into a ``copies`` column."""
-        groups = self._groups(self.products, "product_id", attributes)
+        groups = self._with_copies(self.products(*attributes))
         return salted_join(facts, groups, "product_id", hot_keys=self.hot_products)
 
     def totals_per_group(self, *attributes: str) -> DataFrame:
         """``customer_sales`` as counted for each distinct (customer id, attributes)."""
         return self._with_sales(self.customer_groups(*attributes))
 
-    def totals_per_id(self) -> DataFrame:
+    def totals_per_id(self, *attributes: str) -> DataFrame:
         """``customer_sales`` as counted for each of ``customer_ids``."""
-        return self._with_sales(self.customer_ids())
+        return self._with_sales(self.customer_ids(*attributes))
 
     def sales_per_id(self) -> DataFrame:
         """``totals_per_id`` without the attributes, which under keyed counting needs no join."""
-        return self.customer_sales if self.counting is Counting.KEYED else self.totals_per_group()
+        return self.customer_sales if self.is_keyed else self.totals_per_group()
 
     def _table(self, name: str) -> DataFrame:
         return self.stored[name] if name in self.stored else derive.DERIVATIONS[name](self.raw)
 
-    def _groups(self, dimension: DataFrame, key: str, attributes: tuple[str, ...]) -> DataFrame:
-        if self.counting is Counting.KEYED:
-            return dimension.select(key, *attributes, F.lit(1).alias("copies"))
-        known = dimension.where(F.col(key).isNotNull())
-        return known.groupBy(key, *attributes).agg(F.count("*").alias("copies"))
+    def _with_copies(self, dimension: DataFrame) -> DataFrame:
+        if self.is_keyed:
+            return dimension.withColumn("copies", F.lit(1))
+        known = dimension.dropna(subset=dimension.columns[0])
+        return known.groupBy(*dimension.columns).agg(F.count("*").alias("copies"))
 
     def _with_sales(self, groups: DataFrame) -> DataFrame:
-        hot_keys = {} if self.counting is Counting.KEYED else self.hot_customers
+        hot_keys = {} if self.is_keyed else self.hot_customers
         return (
             salted_join(groups, self.customer_sales, "customer_id", hot_keys=hot_keys)
             .withColumns({name: times_copies(name) for name in ("total_sales", "total_profit")})
