@@ -52,9 +52,8 @@ def _sales_row(rng, years):
 
 
 def _with_repeats(rng, rows):
-    copies = rng.sample(rows, len(rows) // 8)
-    renumbered = [line | {"row_id": rng.randrange(900)} for line in rng.sample(rows, len(rows) // 8)]
-    return rows + copies + renumbered
+    copies, resent = rng.sample(rows, len(rows) // 8), rng.sample(rows, len(rows) // 8)
+    return rows + copies + [line | {"row_id": rng.randrange(900)} for line in resent]
 
 
 def _as_text(rng, line):

@@ -111,15 +111,15 @@ def run_sql(sql, data_dir):
     return connection.sql(sql).to_arrow_table()
 
 
+def _comparable(value):
+    return float(f"{value:.15g}") if isinstance(value, float | Decimal) else value
+
+
 def rows_of(table):
     """The rows of a DataFrame or Arrow table in order, as tuples with floats for decimals."""
     if not isinstance(table, pa.Table):
         table = table.toArrow()
-    columns = [
-        [float(f"{value:.15g}") if isinstance(value, float | Decimal) else value for value in values]
-        for values in table.to_pydict().values()
-    ]
-    return list(zip(*columns))
+    return list(zip(*[map(_comparable, column.to_pylist()) for column in table.columns]))
 
 
 def bag(table):

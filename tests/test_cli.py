@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, frame, row, rows_of, write_data_dir
 from tillbook.cli import available_queries, main
 from tillbook.reports.sql import YEARLY_SALES_SQL
+from tillbook.sources.csv_files import write_sales_csv
 
 
 def test_every_query_is_listed_with_a_description(capsys):
@@ -22,3 +23,20 @@ def test_a_query_is_written_to_a_folder(spark, small_dir, tmp_path):
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "anywhere"])
+
+
+def test_a_warehouse_is_loaded_corrected_watched_and_reported_on(spark, warehouse, tmp_path):
+    drop_folder = str(tmp_path / "drop")
+    write_sales_csv(frame(spark, [row(), row(row_id=2, customer_id="C2")]), drop_folder)
+    repriced = row(change_id=1, changed_at="2018-01-01", change_type="upsert", sales=70)
+    delivered = row(delivery_id=1, received_at="2018-01-02", placed_at="2018-01-02", order_id="O2")
+    data_dir = write_data_dir(tmp_path, sales_corrections=[repriced], sales_feed=[delivered])
+
+    main(["stream", "drop-folder", drop_folder, warehouse.root])
+    main(["correct", f"{data_dir}/sales_corrections.parquet", warehouse.root])
+    main(["stream", "second-purchases", f"{data_dir}/sales_feed.parquet", warehouse.root])
+    main(["report", warehouse.root])
+
+    assert warehouse.table("second_purchases").read().first().second_order_id == "O2"
+    best = warehouse.table("reports/top_customers").read()
+    assert rows_of(best.select("customer_id", "total_sales")) == [("C1", 70), ("C2", 10)]

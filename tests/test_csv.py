@@ -36,8 +36,8 @@ def test_a_latin_1_file_is_read_exactly(spark, tmp_path, line_end):
         sales="oops",
     )
     sales = read_sales_csv(spark, write_file(tmp_path / "a.csv", HEADER, record, line_end=line_end))
-    shown = sales.select("order_date", "customer_name", "postal_code", "product_name", "sales", "profit")
-    assert rows_of(shown) == [
+    shown = ["order_date", "customer_name", "postal_code", "product_name", "sales", "profit"]
+    assert rows_of(sales.select(shown)) == [
         (date(2015, 11, 8), " Renée\xa0Elm\\", "01234", '14" frame,\noak', None, 1)
     ]
 
@@ -116,7 +116,7 @@ def test_stray_quotes_do_not_swallow_other_records(spark, tmp_path, line_end):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_one_file_is_cut_into_records_by_many_tasks(spark, tmp_path):
-    records = [f'{n},"first\n{"x" * (n % 40)}\nthird"' if n % 3 else f"{n},plain" for n in range(900)]
+    records = [f'{n},"a\n{"x" * (n % 40)}\nz"' if n % 3 else f"{n},plain" for n in range(900)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         found = records_in(spark, write_file(tmp_path / "a.csv", *records))
     assert [content for _, content in found] == records

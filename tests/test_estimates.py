@@ -42,7 +42,8 @@ def test_quartiles_are_within_half_a_percent(spark, data_dir):
 def test_percentiles_are_real_amounts_near_their_position(spark, data_dir):
     listed = f"""{WITH_STAR}
         SELECT sub_category, list(sales::DOUBLE ORDER BY sales)
-        FROM order_lines JOIN keyed_products USING (product_id) WHERE sales IS NOT NULL GROUP BY 1"""
+        FROM order_lines JOIN keyed_products USING (product_id)
+        WHERE sales IS NOT NULL GROUP BY 1"""
     amounts = dict(rows_of(run_sql(listed, data_dir)))
     estimates = rows_of(queries.approx_line_percentiles(spark, data_dir))
     assert {line[:2] for line in estimates} == {(name, len(all_)) for name, all_ in amounts.items()}

@@ -53,7 +53,8 @@ def test_the_analysis_of_csv_files_resumes_and_follows_new_exports(spark, tmp_pa
     assert total_sales() == 10
 
     (exports / "b.csv").write_text(f"{HEADER}\n{csv_record(city='Birch', sales=5)}\n")
-    assert ("sales_raw", "table", 2) in rows_of(run(counting=Counting.AS_WRITTEN, rebuild_stale=True))
+    outputs = run(counting=Counting.AS_WRITTEN, rebuild_stale=True)
+    assert ("sales_raw", "table", 2) in rows_of(outputs)
     assert total_sales() == 2 * 15
 
 

@@ -107,7 +107,7 @@ def test_segments_are_tight_and_settled(spark, medium_dir):
 def test_returning_customers_outscore_the_others(spark, medium_dir):
     result = customers.repeat_purchase_model(read_model(spark, medium_dir))
     scored = result.predictions.toPandas()
-    returning, others = (scored.probability[scored.returned == flag].values for flag in (True, False))
+    others, returning = (group.values for _, group in scored.groupby("returned").probability)
     auc = (np.sign(returning[:, None] - others).mean() + 1) / 2
     assert scored.probability.between(0, 1).all() and auc >= 0.8
     assert result.quality["auc"] == pytest.approx(auc, abs=0.005)
@@ -118,8 +118,11 @@ def test_the_value_forecast_beats_repeating_last_year(spark, medium_dir):
     sales = result.predictions.toPandas().set_index("customer_id").astype(float)
     logs = np.log1p(sales.clip(lower=0))
     errors = logs.sub(logs.actual_sales, axis=0).pow(2).mean().pow(0.5)
-    assert sales.predicted_sales.min() >= 0 and errors.predicted_sales <= 0.9 * errors.previous_sales
-    assert list(result.quality.values()) == pytest.approx([errors.predicted_sales, errors.previous_sales])
+    assert sales.predicted_sales.min() >= 0
+    assert errors.predicted_sales <= 0.9 * errors.previous_sales
+    assert result.quality == pytest.approx(
+        {"log_rmse": errors.predicted_sales, "baseline_log_rmse": errors.previous_sales}
+    )
 
 
 def test_the_profit_model_halves_the_error_of_one_margin(spark, medium_dir):
@@ -160,7 +163,8 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, medium_dir):
     baseline = known.groupby("customer_id").product_id.agg(set).map(
         lambda bought: [product for product in best_sellers if product not in bought][:5]
     )
-    hits, baseline_hits = len(picks.merge(later)), len(baseline.explode().reset_index().merge(later))
+    hits = len(picks.merge(later))
+    baseline_hits = len(baseline.explode().reset_index().merge(later))
     assert hits > 1.3 * baseline_hits
     assert result.quality == {"hits": hits, "baseline_hits": baseline_hits}
 

@@ -21,7 +21,8 @@ def _population(rng):
     """Rows of 900 buyers: 150 registered twice, and 150 others have a namesake elsewhere."""
 
     def word():
-        return "".join(rng.choice("bdfgklmnprstvz") + rng.choice("aéiou") for _ in range(3)).title()
+        syllables = [rng.choice("bdfgklmnprstvz") + rng.choice("aéiou") for _ in range(3)]
+        return "".join(syllables).title()
 
     def home():
         city = rng.randrange(200)
@@ -34,7 +35,8 @@ def _population(rng):
         if buyer < 150:
             if rng.random() < 0.3:
                 address["postal_code"] += "1"
-            rows.append(row(customer_id=f"B{buyer}/2", customer_name=_respelled(rng, name), **address))
+            respelled = _respelled(rng, name)
+            rows.append(row(customer_id=f"B{buyer}/2", customer_name=respelled, **address))
         elif buyer < 300:
             rows.append(row(customer_id=f"N{buyer}/1", customer_name=name, **home()))
     return rows

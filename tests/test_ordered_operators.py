@@ -24,10 +24,12 @@ runs = st.lists(st.tuples(st.none() | st.integers(-20, 20), st.integers(1, 60)),
 
 def values_frame(spark, values, groups=("hot", "hot", "é", "", None)):
     rng = random.Random(0)
+    chosen_groups = [rng.choice([*groups, f"g{rng.randrange(40)}"]) for _ in values]
+    amounts = [None if value is None else Decimal(value) / 4 for value in values]
     table = {
         "id": pa.array(range(len(values)), pa.int64()),
-        "group": pa.array([rng.choice([*groups, f"g{rng.randrange(40)}"]) for _ in values], "string"),
-        "value": pa.array([v if v is None else Decimal(v) / 4 for v in values], pa.decimal128(18, 2)),
+        "group": pa.array(chosen_groups, pa.string()),
+        "value": pa.array(amounts, pa.decimal128(18, 2)),
     }
     return spark.createDataFrame(pa.table(table))
 
@@ -115,8 +117,7 @@ def test_top_n_cuts_ties_and_top_ranked_keeps_them(spark):
 
 
 def test_first_per_group_puts_nulls_last_and_keeps_rows_whole(spark):
-    df = spark.createDataFrame(
-        pa.table({"key": ["a", "a", "a", "b"], "size": [None, 2, 1, None], "name": ["x", None, "y", "z"]})
-    )
+    table = {"key": list("aaab"), "size": [None, 2, 1, None], "name": ["x", None, "y", "z"]}
+    df = spark.createDataFrame(pa.table(table))
     firsts = first_per_group(df, ["key"], [Descending("size"), "name"])
     assert sorted(rows_of(firsts)) == [("a", 2, None), ("b", None, "z")]

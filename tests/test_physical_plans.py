@@ -43,4 +43,5 @@ def test_a_customers_lines_are_split_in_joins_and_windows(plan_of):
 
 
 def test_best_sellers_are_trimmed_before_the_shuffle(plan_of):
-    assert re.search(r"rank\(total_sales#\d+\), 3, Partial", plan_of(markets.top_products_per_region))
+    plan = plan_of(markets.top_products_per_region)
+    assert re.search(r"rank\(total_sales#\d+\), 3, Partial", plan)

@@ -8,9 +8,27 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.analysis import run_sales_analysis
+from tillbook.plans import analysis, corrections
+from tillbook.plans.load import RAW_TABLE
 from tillbook.session import build_session
+from tillbook.sources.csv_files import stream_sales_csv
+from tillbook.sources.warehouse import Warehouse
 from tillbook.star.model import Counting
+from tillbook.streaming import alerts, tables, totals
+from tillbook.streaming.base import read_feed
+
+FEED_JOBS = {
+    "star-schema": tables.StarSchemaStream,
+    "customer-totals": totals.CustomerTotalsStream,
+    "daily-region-sales": totals.DailyRegionSalesStream,
+    "top-customers": totals.TopCustomersStream,
+}
+# These compare the feed with the warehouse's raw table.
+HISTORY_JOBS = {
+    "large-line-alerts": alerts.LargeLineAlerts,
+    "second-purchases": alerts.SecondPurchases,
+}
+DROP_FOLDER_JOB = "drop-folder"
 
 QUERY_PACKAGES = (
     "sources",
@@ -50,38 +68,87 @@ def _run_query(arguments: argparse.Namespace) -> None:
 
 
 def _analyse(arguments: argparse.Namespace) -> None:
-    outputs = run_sales_analysis(
+    analysis.run_sales_analysis(
         build_session(),
         arguments.exports,
         arguments.warehouse,
-        Counting.AS_WRITTEN if arguments.as_written else Counting.KEYED,
+        arguments.counting,
         arguments.rebuild_stale,
-    )
+    ).show(truncate=False)
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    outputs = analysis.report_on_warehouse(warehouse, arguments.counting, arguments.rebuild_stale)
     outputs.show(truncate=False)
 
 
+def _correct(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    changes = spark.read.parquet(arguments.changes)
+    corrected = corrections.merge_corrections(Warehouse(spark, arguments.warehouse), changes)
+    print(f"{RAW_TABLE} has {corrected.count()} rows")
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    warehouse = Warehouse(spark, arguments.warehouse)
+    if arguments.job == DROP_FOLDER_JOB:
+        job, read = tables.DropFolderLoader(warehouse), stream_sales_csv
+    elif arguments.job in HISTORY_JOBS:
+        history = warehouse.table(RAW_TABLE).read()
+        job, read = HISTORY_JOBS[arguments.job](warehouse, history), read_feed
+    else:
+        job, read = FEED_JOBS[arguments.job](warehouse), read_feed
+    stream = read(spark, arguments.source)
+    if arguments.every:
+        job.start(stream, processingTime=arguments.every).awaitTermination()
+    else:
+        print(f"{job.name} has {job.catch_up(stream).count()} rows")
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tillbook", description="Retail sales analytics.")
     commands = parser.add_subparsers(required=True)
 
-    analyse = commands.add_parser("analyse", help="load CSV exports and write all main reports")
-    analyse.add_argument("exports", help="a CSV file, a folder of them, or a table of their records")
-    analyse.add_argument("warehouse", help="the folder for tables and reports")
-    analyse.add_argument(
-        "--as-written", action="store_true", help="count a line once per customer or product row"
-    )
-    analyse.add_argument(
-        "--rebuild-stale", action="store_true", help="rebuild tables left from an earlier load"
-    )
-    analyse.set_defaults(run=_analyse)
-
-    query = commands.add_parser("query", help="run one query over a folder of Parquet tables")
+    def command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(run=run)
+        return added
+
+    analyse = command("analyse", _analyse, "load CSV exports and write the main reports")
+    analyse.add_argument("exports", help="a CSV file, a folder of them, or a table of records")
+    report = command("report", _report, "write the main reports from the stored raw table")
+    for reporting in (analyse, report):
+        reporting.add_argument(
+            "--as-written",
+            dest="counting",
+            action="store_const",
+            const=Counting.AS_WRITTEN,
+            default=Counting.KEYED,
+            help="count a line once for each row of its customer or product",
+        )
+        reporting.add_argument(
+            "--rebuild-stale", action="store_true", help="rebuild tables left from an earlier load"
+        )
+
+    correct = command("correct", _correct, "merge corrections into the stored raw table")
+    correct.add_argument("changes", help="a Parquet table of corrections")
+
+    stream = command("stream", _stream, "bring a streaming job up to date")
+    stream.add_argument("job", choices=[DROP_FOLDER_JOB, *FEED_JOBS, *HISTORY_JOBS])
+    stream.add_argument("source", help="the drop folder, or the folder of the Parquet feed")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+
+    for storing in (analyse, report, correct, stream):
+        storing.add_argument("warehouse", help="the folder of the stored tables and reports")
+
+    query = command("query", _run_query, "run one query over a folder of Parquet tables")
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the whole result; else show its start")
-    query.set_defaults(run=_run_query)
 
-    commands.add_parser("list", help="list the queries").set_defaults(run=_list_queries)
+    command("list", _list_queries, "list the queries")
     return parser
 
 

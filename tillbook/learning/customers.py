@@ -87,8 +87,8 @@ def repeat_purchase_model(model: SalesModel, horizon: int = 180) -> Evaluated:
         "customer_id", "recency_days", probability.alias("probability"), "returned"
     )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    labelled = predictions.withColumn("label", label)
-    return Evaluated(predictions, {"auc": None if current.isEmpty() else evaluator.evaluate(labelled)})
+    auc = None if current.isEmpty() else evaluator.evaluate(predictions.withColumn("label", label))
+    return Evaluated(predictions, {"auc": auc})
 
 
 def customer_value_forecast(model: SalesModel, horizon: int = 365) -> Evaluated:

@@ -19,7 +19,8 @@ def _monthly_factors(history: DataFrame, steps: int) -> tuple[list[float], int]:
     Season and growth are learned from all sub-categories together, since one alone is too noisy.
     That pooled series has one value per month. Less than a year of it gives a flat forecast.
     """
-    pooled = dict(history.groupBy("step").agg(F.zeroifnull(F.sum("sales")).cast("double")).collect())
+    all_sales = F.zeroifnull(F.sum("sales")).cast("double")
+    pooled = dict(history.groupBy("step").agg(all_sales).collect())
     months = -min(pooled, default=-1)
     years = [
         [max(pooled.get(start + month, 0.0), 0.0) for month in range(12)]

@@ -1,6 +1,11 @@
-"""Learning a line's profit, to fill in missing ones and to expose unexpected losses."""
+"""Learning a line's profit, to fill in missing ones and to expose unexpected losses.
 
-from pyspark.sql import Column
+A discount lowers sales but not cost, so cost is modelled as a share of the list value. That share
+is learned per product, falling back on the sub-category's and then on the overall one for products
+that were seldom or never sold.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.learning.evaluation import Evaluated
@@ -12,71 +17,74 @@ from tillbook.star.model import SalesModel
 PRIOR_LINES = 1
 
 
-def _shrunk_cost_share(prior: Column) -> Column:
-    """Cost over list value, pulled towards ``prior`` the fewer lines it rests on."""
-    lines = F.col("lines")
-    own = F.zeroifnull(F.try_divide("cost", "list_value"))
-    return (own * lines + prior * PRIOR_LINES) / (lines + PRIOR_LINES)
-
-
-def line_profit_model(model: SalesModel) -> Evaluated:
-    """Predict the profit of the latest year's lines from the years before.
+def _list_value() -> Column:
+    """Sales before the discount; null if that is missing or impossible."""
+    discount = F.col("discount").cast("double")
+    return F.when((discount >= 0) & (discount < 1), F.col("sales") / (1 - discount))
 
-    A discount lowers sales but not cost, so cost is modelled as a share of the list value. That
-    share is learned per product, falling back on the sub-category's and then on the overall one
-    for products seldom or never sold. The baseline applies one overall margin to every line, and
-    quality is the mean absolute error.
-    """
-    lines = materialize(
-        model.lines.dropna(subset=["sales", "order_date"]).select(
-            "order_id", "product_id", "sales", "discount", "profit", F.year("order_date").alias("year")
-        )
-    )
-    (latest_year,) = lines.agg(F.max("year")).first()
-    earlier = lines.where(F.col("year") < F.lit(latest_year))
 
-    sales, profit, discount = (F.col(name).cast("double") for name in ("sales", "profit", "discount"))
-    list_value = F.when((discount >= 0) & (discount < 1), sales / (1 - discount))
+def _cost_totals() -> list[Column]:
+    """Aggregates over the lines that show their cost. A refund counts as a mirrored sale."""
+    sales, profit, list_value = F.col("sales"), F.col("profit"), _list_value()
     usable = list_value.isNotNull() & profit.isNotNull() & (sales != 0)
-    # A refund is the mirror image of a sale, and teaches the same.
-    evidence = [
+    return [
         F.count_if(usable).alias("lines"),
         F.sum(F.when(usable, (sales - profit) * F.signum(sales))).alias("cost"),
         F.sum(F.when(usable, F.abs(list_value))).alias("list_value"),
     ]
-    overall = earlier.agg(
-        *evidence,
-        F.avg(F.when(usable, list_value / sales)).alias("markup"),
-        F.try_divide(F.sum(profit), F.sum(sales)).alias("margin"),
-    ).first()
-    overall_margin = overall.margin or 0.0
-    overall_share = overall.cost / overall.list_value if overall.lines else 1 - overall_margin
 
+
+def _shrunk_cost_share(prior: Column) -> Column:
+    """Cost over list value, pulled towards ``prior`` the fewer lines it rests on."""
+    lines = F.zeroifnull("lines")
+    own = F.zeroifnull(F.try_divide("cost", "list_value"))
+    return (own * lines + prior * PRIOR_LINES) / (lines + PRIOR_LINES)
+
+
+def _cost_shares(model: SalesModel, training: DataFrame, overall_share: Column) -> DataFrame:
+    """Each product's ``cost_share``."""
     products = materialize(
         model.products("sub_category")
         .groupBy("product_id")
         .agg(F.min("sub_category").alias("sub_category"))
-        .join(earlier.groupBy("product_id").agg(*evidence), "product_id", "left")
-        .fillna(0, ["lines"])
+        .join(training.groupBy("product_id").agg(*_cost_totals()), "product_id", "left")
     )
-    group_shares = (
+    sub_categories = (
         products.groupBy("sub_category")
         .agg(*[F.sum(name).alias(name) for name in ("lines", "cost", "list_value")])
-        .select("sub_category", _shrunk_cost_share(F.lit(overall_share)).alias("group_share"))
+        .select("sub_category", _shrunk_cost_share(overall_share).alias("group_share"))
     )
-    product_shares = salted_join(products, group_shares, "sub_category", "left").select(
-        "product_id",
-        _shrunk_cost_share(F.coalesce("group_share", F.lit(overall_share))).alias("cost_share"),
+    cost_share = _shrunk_cost_share(F.coalesce("group_share", overall_share))
+    return salted_join(products, sub_categories, "sub_category", "left").select(
+        "product_id", cost_share.alias("cost_share")
     )
 
-    latest = lines.where(F.col("year") == F.lit(latest_year)).drop("year")
-    cost = F.coalesce("cost_share", F.lit(overall_share)) * F.coalesce(
-        list_value, sales * (overall.markup or 1.0)
+
+def line_profit_model(model: SalesModel) -> Evaluated:
+    """Predict the profit of the latest year's lines from the years before.
+
+    The baseline applies one overall margin to every line. Quality is the mean absolute error.
+    """
+    shown = ["order_id", "product_id", "sales", "discount", "profit"]
+    counted = model.lines.dropna(subset=["sales", "order_date"])
+    lines = materialize(counted.select(*shown, F.year("order_date").alias("year")))
+    (latest_year,) = lines.agg(F.max("year")).first()
+    training = lines.where(F.col("year") < F.lit(latest_year))
+    latest = lines.where(F.col("year") == F.lit(latest_year))
+
+    sales, profit = F.col("sales"), F.col("profit")
+    overall = training.agg(
+        *_cost_totals(),
+        F.coalesce(F.avg(F.try_divide(_list_value(), sales)), F.lit(1.0)).alias("markup"),
+        F.zeroifnull(F.try_divide(F.sum(profit).cast("double"), F.sum(sales))).alias("margin"),
+    ).first()
+    share = F.lit(overall.cost / overall.list_value if overall.lines else 1 - overall.margin)
+    priced = salted_join(
+        latest, _cost_shares(model, training, share), "product_id", "left", model.hot_products
     )
-    predictions = salted_join(latest, product_shares, "product_id", "left", model.hot_products).select(
-        *latest.columns,
-        (sales - cost).alias("predicted_profit"),
-        (sales * overall_margin).alias("baseline"),
+    cost = F.coalesce("cost_share", share) * F.coalesce(_list_value(), sales * overall.markup)
+    predictions = priced.select(
+        *shown, (sales - cost).alias("predicted_profit"), (sales * overall.margin).alias("baseline")
     )
     return Evaluated.measure(
         predictions,

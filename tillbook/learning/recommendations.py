@@ -39,7 +39,7 @@ PLACES_PER_RUN = 1000
 
 
 def _taste_groups(purchases: DataFrame, popularity: DataFrame, seed: int) -> tuple[DataFrame, int]:
-    """Each customer's ``taste`` group and number of products ``bought``; and the number of groups."""
+    """Each customer's ``taste`` group and count of products ``bought``; and the group count."""
     best_sellers = dict(popularity.orderBy(F.desc("buyers"), "product_id").take(TASTE_PRODUCTS))
     best_seller = F.when(F.col("product_id").isin(list(best_sellers)), F.col("product_id"))
     customers = in_stable_order(
@@ -118,7 +118,7 @@ def _first_unbought(
 def product_recommendations(
     model: SalesModel, k: int = 5, horizon: int = 180, seed: int = 0
 ) -> Evaluated:
-    """``k`` new products for each customer, learned from purchases before the last ``horizon`` days.
+    """``k`` new products for each customer, learned without the last ``horizon`` days.
 
     A hit is a recommended product that the customer buys in those days. The baseline recommends
     the products with the most buyers overall.

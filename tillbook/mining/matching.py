@@ -68,7 +68,7 @@ def _shared_names(profiles: DataFrame) -> DataFrame:
 
 
 def _real_and_decoy(ids: DataFrame) -> DataFrame:
-    """Whose name each id bears: its own, and in the decoy that of the next id in a shuffled ring."""
+    """Whose name each id bears: its own, and in the decoy the next id's in a shuffled ring."""
     ring = Window.partitionBy(
         F.pmod(F.hash("customer_id"), shuffle_partitions(ids.sparkSession))
     ).orderBy(F.xxhash64("customer_id"), "customer_id")
@@ -120,7 +120,8 @@ def learn_match_probabilities(pairs: DataFrame) -> DataFrame:
         F.sum(F.when(name_only, F.col(count)).otherwise(0)).over(Window.partitionBy("name_level"))
         for count in ("real", "by_chance")
     )
-    namesakes = F.least((real_strangers + PRIOR_PAIRS) / (decoy_strangers + PRIOR_PAIRS), F.lit(1.0))
+    strangers_ratio = (real_strangers + PRIOR_PAIRS) / (decoy_strangers + PRIOR_PAIRS)
+    namesakes = F.least(strangers_ratio, F.lit(1.0))
     chance = (namesakes * F.col("by_chance") + PRIOR_PAIRS) / (F.col("real") + PRIOR_PAIRS)
     return patterns.withColumn("probability", F.greatest(1 - chance, F.lit(0.0)))
 
@@ -153,5 +154,10 @@ def fuzzy_customer_matching(model: SalesModel, min_probability: float = 0.6) ->
     )
     buyers = customers.groupBy("master_id").agg(F.sum("total_sales").alias("buyer_sales"))
     return salted_join(customers, buyers, "master_id").select(
-        "customer_id", "master_id", "cluster_size", "match_probability", "total_sales", "buyer_sales"
+        "customer_id",
+        "master_id",
+        "cluster_size",
+        "match_probability",
+        "total_sales",
+        "buyer_sales",
     )

@@ -41,7 +41,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each linked ``node`` of a two-column edge list, its component's ``least`` node and ``size``.
+    """For each linked ``node`` of an edge list, its component's ``least`` node and ``size``.
 
     Every pass shrinks the graph by a constant factor on average and finished components drop out,
     so even a long chain takes a logarithmic number of passes. Neighbours are only ever aggregated,
@@ -59,7 +59,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("later_label", "label").alias("label")
         )
     final = materialize(final)
-    components = final.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    components = final.groupBy("label").agg(
+        F.min("node").alias("least"), F.count("*").alias("size")
+    )
     return salted_join(final, components, "label").drop("label")
 
 

@@ -15,14 +15,16 @@ from tillbook.sources.scratch import materialize
 
 
 def _candidates(members: DataFrame, tile_size: int) -> DataFrame:
-    """Count the pairs that meet in ``members``. A large basket meets in many tiles of bounded size."""
+    """Count the pairs that meet in ``members``. A large basket meets in many small tiles."""
     stripes = F.ceil(F.coalesce("size", F.lit(1)) / tile_size).cast("int")
     own = F.pmod(F.hash("item"), stripes)
     every = F.explode(F.sequence(F.lit(0), stripes - 1))
-    left = members.select("basket", own.alias("row"), every.alias("column"), F.col("item").alias("a"))
-    right = members.select("basket", every.alias("row"), own.alias("column"), F.col("item").alias("b"))
+    tile = ["basket", "row", "column"]
+    left = members.select("basket", own, every, "item").toDF(*tile, "a")
+    right = members.select("basket", every, own, "item").toDF(*tile, "b")
+    # A broadcast join would leave a basket's tiles in the task that read them.
     return (
-        left.join(right.hint("merge"), ["basket", "row", "column"])
+        left.join(right.hint("merge"), tile)
         .where("a < b")
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
@@ -35,9 +37,7 @@ def _meetings_held_back(candidates: DataFrame, held_back: DataFrame, bulk: DataF
     to_check = salted_join(both_ways, held_back, "item")
     return (
         to_check.join(bulk.select("basket", F.col("item").alias("partner")), ["basket", "partner"])
-        .select(
-            "basket", F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b")
-        )
+        .selectExpr("basket", "least(item, partner) AS a", "greatest(item, partner) AS b")
         .distinct()
         .select("a", "b", F.lit(1).alias("shared"))
     )

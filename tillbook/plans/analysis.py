@@ -58,8 +58,7 @@ def _write_reports(warehouse: Warehouse, counting: Counting, label: str) -> None
     pending = [name for name, output in outputs.items() if not output.holds(label)]
     if not pending:
         return
-    model = star_schema.stored_model(warehouse, counting)
-    model.share_customer_sales()
+    model = star_schema.stored_model(warehouse, counting).shared()
 
     def write(name: str) -> None:
         outputs[name].replace(REPORTS[name](model), label)

@@ -7,7 +7,16 @@ the derived tables, as a plain SQL join on the id does. Use those to reconcile w
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import plain_numbers
-from tillbook.reports import customers, lifecycle, markets, orders, summaries, trends, value
+from tillbook.reports import (
+    customers,
+    findings,
+    lifecycle,
+    markets,
+    orders,
+    summaries,
+    trends,
+    value,
+)
 from tillbook.sources.inputs import read_input
 from tillbook.star.model import Counting, read_model
 
@@ -147,6 +156,11 @@ def top_orders_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(summaries.top_orders_category_mix(read_model(spark, data_dir)))
 
 
+def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-page summary: leading customer, order, category and region, and the spread."""
+    return findings.key_findings(read_model(spark, data_dir))
+
+
 def customer_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative revenue from the best customer down, marking the first 80 percent."""
     return plain_numbers(value.customer_pareto(read_model(spark, data_dir)))

@@ -22,7 +22,8 @@ def _with_totals(customers: str, *attributes: str) -> str:
     ranked AS (
         SELECT *, total::DOUBLE AS total_sales, profit::DOUBLE AS total_profit,
             rank() OVER (ORDER BY total DESC) AS place,
-            ntile(4) OVER (ORDER BY total DESC, customer_id, region, customer_name, segment) AS band,
+            ntile(4) OVER (ORDER BY total DESC, customer_id, region, customer_name, segment)
+                AS band,
             total * count(total) OVER () > sum(total) OVER () AS above_mean,
             {ratio("sum(total) OVER ()", "count(total) OVER ()")} AS mean
         FROM totals)"""
@@ -308,6 +309,27 @@ TOP_ORDERS_CATEGORY_MIX_SQL = f"""{_WITH_ORDERS},
     JOIN largest USING (customer_id, order_id) JOIN keyed_products USING (product_id)
     GROUP BY category, sub_category"""
 
+KEY_FINDINGS_SQL = f"""
+    WITH contenders (finding, subject, value) AS (
+        SELECT unnest(['top_customer', 'bottom_customer']), customer_id, total_sales
+        FROM ({CUSTOMER_TOTALS_SQL})
+        UNION ALL SELECT 'largest_order', best_order_id, highest_order_value
+        FROM ({TOP_ORDER_PER_CUSTOMER_SQL})
+        UNION ALL SELECT 'top_category_in_largest_orders', category, round(sum(total_sales), 2)
+        FROM ({TOP_ORDERS_CATEGORY_MIX_SQL}) GROUP BY category
+        UNION ALL SELECT 'top_region', region, total_sales FROM ({REGIONAL_PERFORMANCE_SQL}))
+    SELECT * FROM contenders WHERE value IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY finding ORDER BY if(finding = 'bottom_customer', value, -value), subject)
+    UNION ALL
+    SELECT unnest(['average_customer_value', 'median_customer_value', 'single_order_customers']),
+        NULL, unnest([avg_total, median_total, single_order_customers])
+    FROM ({CUSTOMER_VALUE_SUMMARY_SQL})
+    UNION ALL
+    SELECT unnest(['pct_customers_above_average', 'pct_revenue_from_above_average']),
+        NULL, unnest([pct_customers, pct_revenue])
+    FROM ({REVENUE_CONCENTRATION_SQL})"""
+
 CUSTOMER_PARETO_SQL = f"""{WITH_STAR}
     SELECT customer_id, total::DOUBLE AS total_sales, row_number() OVER best_first AS position,
         sum(total) OVER best_first::DOUBLE AS cumulative_sales,
@@ -378,7 +400,8 @@ ROLLING_ACTIVE_CUSTOMERS_SQL = """
             min(order_date) OVER (PARTITION BY customer_id) AS first_date
         FROM sales_raw WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
     calendar AS (
-        SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS day
+        SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+            AS day
         FROM visits)
     SELECT day, count(DISTINCT customer_id) FILTER (first_date = day) AS new_customers,
         count(DISTINCT customer_id) FILTER (order_date = day) AS active_1,
@@ -395,7 +418,8 @@ CUSTOMER_ADDRESS_HISTORY_SQL = """
     islands AS (
         SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date)
             - row_number() OVER (
-                PARTITION BY customer_id, city, state, region, country ORDER BY order_date) AS island
+                PARTITION BY customer_id, city, state, region, country ORDER BY order_date
+            ) AS island
         FROM days)
     SELECT customer_id, row_number() OVER history AS version, city, state, region, country,
         min(order_date) AS valid_from, lead(min(order_date)) OVER history AS valid_to,

@@ -24,7 +24,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder under the shared root. It lasts until the application ends."""
-    return Folder(spark, shared_root(spark)).make_temporary(f"tillbook-{purpose}-{uuid.uuid4().hex}")
+    name = f"tillbook-{purpose}-{uuid.uuid4().hex}"
+    return Folder(spark, shared_root(spark)).make_temporary(name)
 
 
 def materialize(df: DataFrame) -> DataFrame:

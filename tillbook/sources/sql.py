@@ -3,15 +3,15 @@
 from tillbook.schema import AMOUNT_COLUMNS, DATE_COLUMNS, INTEGER_COLUMNS, SALES_COLUMNS
 
 
-def typed(name: str, text: str) -> str:
-    """The value that the text expression has in the named sales column."""
+def typed(name: str, text: str, digits: int = 18) -> str:
+    """The value of a text in the named sales column; whole numbers have at most ``digits``."""
     bare = f"trim({text}, ' ')"
 
     def cast_if(pattern: str, cast: str) -> str:
         return f"CASE WHEN regexp_full_match({bare}, '{pattern}') THEN {cast} END"
 
     if name in INTEGER_COLUMNS:
-        return cast_if(r"-?\d{1,18}", f"{bare}::BIGINT")
+        return cast_if(rf"-?\d{{1,{digits}}}", f"try_cast({bare} AS BIGINT)")
     if name in AMOUNT_COLUMNS:
         return cast_if(r"-?\d{1,14}(\.\d{1,18})?", f"{bare}::DECIMAL(33, 18)")
     if name in DATE_COLUMNS:

@@ -47,7 +47,7 @@ def times_copies(amount: str) -> Column:
     return (F.col(amount) * F.col("copies")).cast(TOTAL)
 
 
-@dataclass
+@dataclass(frozen=True)
 class SalesModel:
     """Order lines with the customer and product tables that suit one way of counting.
 
@@ -64,7 +64,8 @@ class SalesModel:
 
     def __post_init__(self) -> None:
         require_columns(self.raw)
-        self.counting = Counting(self.counting)
+        if self.counting not in Counting:
+            raise ValueError(f"unknown way of counting: {self.counting!r}")
 
     @property
     def is_keyed(self) -> bool:
@@ -91,11 +92,15 @@ class SalesModel:
     @cached_property
     def customer_sales(self) -> DataFrame:
         """``sales_per_customer`` over the lines, each counted once."""
+        if "customer_sales" in self.stored:
+            return self.stored["customer_sales"]
         return sales_per_customer(self.lines)
 
-    def share_customer_sales(self) -> None:
-        """Compute ``customer_sales`` now, once, for many reports to read."""
-        self.customer_sales = materialize(self.customer_sales)
+    def shared(self) -> "SalesModel":
+        """This model with its lines and ``customer_sales`` computed now, once, for many reports."""
+        lines = self.lines if "order_lines" in self.stored else materialize(self.lines)
+        computed = {"order_lines": lines, "customer_sales": materialize(sales_per_customer(lines))}
+        return SalesModel(self.raw, self.counting, {**self.stored, **computed})
 
     @cached_property
     def hot_customers(self) -> HotKeys:

@@ -75,7 +75,8 @@ class SecondPurchases(StreamJob):
     @staticmethod
     def _earliest(returns: DataFrame) -> DataFrame:
         first_order = ["customer_id", "first_order_id", "first_order_date"]
-        return first_per_group(returns, first_order, ["second_placed_at", "second_order_id"]).select(
+        earliest = first_per_group(returns, first_order, ["second_placed_at", "second_order_id"])
+        return earliest.select(
             *first_order,
             "second_order_id",
             "second_placed_at",

@@ -37,7 +37,8 @@ class CustomerTotalsStream(StreamJob):
             new_orders.select("customer_id", F.lit(1).alias("total_orders")),
             allowMissingColumns=True,
         )
-        self.output.merge(self._add_up(increments), self._add_up, label, by_hash(spark, "customer_id"))
+        by_customer = by_hash(spark, "customer_id")
+        self.output.merge(self._add_up(increments), self._add_up, label, by_customer)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
@@ -66,9 +67,9 @@ class DailyRegionSalesStream(StreamJob):
         delay = F.col("received_at") - F.col("placed_at")
         on_time = F.coalesce(delay <= F.lit(self.allowed_delay), F.lit(False))
         self.set_aside.append(batch.where(~on_time), label)
-        timed_lines = round_amounts(batch.where(on_time)).select("placed_at", "region", *LINE_COLUMNS)
+        lines = round_amounts(batch.where(on_time)).select("placed_at", "region", *LINE_COLUMNS)
         new_lines = self.state("lines").append_unseen(
-            timed_lines.distinct(), label, Partitioning("month", "trunc(date(placed_at), 'month')")
+            lines.distinct(), label, Partitioning("month", "trunc(date(placed_at), 'month')")
         )
         increments = new_lines.select(
             F.to_date("placed_at").alias("day"),
@@ -125,8 +126,6 @@ class TopCustomersStream(StreamJob):
         # Spark applies the filter in each task before the shuffle, so the windows see few rows.
         month = Window.partitionBy("month")
         place = F.row_number().over(month.orderBy(F.desc("total_sales"), "customer_id"))
-        return (
-            totals.withColumn("place", place)
-            .where(F.col("place") <= self.places)
-            .select(*totals.columns, F.rank().over(month.orderBy(F.desc("total_sales"))).alias("rank"))
-        )
+        leaders = totals.withColumn("place", place).where(F.col("place") <= self.places)
+        rank = F.rank().over(month.orderBy(F.desc("total_sales")))
+        return leaders.select(*totals.columns, rank.alias("rank"))
