@@ -4,17 +4,18 @@ import re
 
 import pytest
 
+from tests.support import frame, row
 from tillbook.plans.analysis import REPORTS
-from tillbook.reports import customers, markets, orders
-from tillbook.star.model import read_model
+from tillbook.reports import customers, markets, orders, trends
+from tillbook.star.model import SalesModel, read_model
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, capsys):
+def plan_of(spark, medium_dir, capsys):
     def explain(report):
-        report(read_model(spark, small_dir)).explain("formatted")
+        report(read_model(spark, medium_dir)).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -36,6 +37,18 @@ def test_scans_read_only_needed_columns_and_push_filters(plan_of):
     assert plan.count("PushedFilters: [IsNotNull(customer_id)]") == 2
 
 
+def test_one_shuffle_serves_to_drop_copies_and_to_count_orders(plan_of):
+    shuffle_keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(trends.yearly_sales))
+    assert [re.sub(r"#\d+", "", keys) for keys in shuffle_keys[:-1]] == ["order_id, _orderless"]
+
+
+@pytest.mark.parametrize("order_id", ["O1", None])
+def test_a_hot_group_of_copies_is_reduced_before_any_shuffle(spark, order_id):
+    ordinary = [row(order_id=f"O{number}", sales=number) for number in range(1000)]
+    model = SalesModel(frame(spark, ordinary + [row(order_id=order_id)] * 500))
+    assert model.lines_by_order.sameSemantics(model.lines)
+
+
 def test_a_customers_lines_are_split_in_joins_and_windows(plan_of):
     plan = plan_of(orders.customer_running_sales)
     assert re.search(r"hashpartitioning\(customer_id#\d+, _salt", plan)

@@ -59,17 +59,12 @@ def above_mean(df: DataFrame, amount: str, mean: str, *, rounded: bool = False)
     return df.where(F.col(amount) > statistics["threshold"]).withColumn(mean, statistics["mean"])
 
 
-def _null_safe_join(df: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join on the columns ``on``, in which nulls equal each other."""
-    same = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in on]
-    return df.alias("own").join(other.select(*on).alias("other"), same, how)
-
-
 def unseen_rows(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows ``arrivals`` holds and ``stored`` lacks; nulls equal each other.
 
     An anti join can broadcast only its right side. Narrowing ``stored`` to the matches first lets
     Spark broadcast a small delivery instead of shuffling the large stored table.
     """
-    seen = _null_safe_join(stored, arrivals, arrivals.columns, "semi")
-    return _null_safe_join(arrivals, seen, arrivals.columns, "anti")
+    same = F.expr(" AND ".join(f"new.`{name}` <=> old.`{name}`" for name in arrivals.columns))
+    new, old = arrivals.alias("new"), stored.alias("old")
+    return new.join(old.join(new, same, "semi"), same, "anti")

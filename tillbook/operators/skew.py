@@ -21,14 +21,14 @@ def _as_list(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def find_hot_keys(df: DataFrame, key: str | Sequence[str]) -> HotKeys:
+def find_hot_keys(df: DataFrame, key: str | Sequence[str], rows: int | None = None) -> HotKeys:
     """Find, from a sample, the keys that hold more than a quarter of one task's share of ``df``.
 
     There are at most four such keys per shuffle partition, whatever the size of the data. The
-    sample decides only how a join is spread, never what it returns.
+    sample decides only how work is spread, never its result. ``rows`` is the row count, if known.
     """
     spark = df.sparkSession
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     if rows <= int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))):
         return {}
     tasks = shuffle_partitions(spark)

@@ -1,6 +1,8 @@
 """Adding newly delivered lines to the stored order-line and customer tables."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.plans.steps import monthly_batches
@@ -10,7 +12,18 @@ from tillbook.star.derive import build_order_lines, keyed_customers
 
 LINES_TABLE = "order_lines"
 LOADS_TABLE = "order_line_loads"
-LOADS_SCHEMA = "load_month date, delivered bigint, inserted bigint, table_rows bigint"
+LOADS_COLUMNS = {
+    "load_month": "date",
+    "delivered": "bigint",
+    "inserted": "bigint",
+    "table_rows": "bigint",
+}
+
+
+def _log_entry(spark: SparkSession, **values: date | int) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(
+        *[F.lit(values.get(name)).cast(kind).alias(name) for name, kind in LOADS_COLUMNS.items()]
+    )
 
 
 def store_order_lines(warehouse: Warehouse, raw: DataFrame) -> Table:
@@ -27,17 +40,16 @@ def append_new_lines(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     were stored gets its log entry on the next run; one that is in the log is skipped.
     """
     lines, loads = warehouse.table(LINES_TABLE), warehouse.table(LOADS_TABLE)
+    table_rows = None
     for batch in monthly_batches(feed, "received_at", "delivery_id"):
         if loads.holds(batch.label):
             continue
-        inserted = lines.append_unseen(build_order_lines(batch.rows), batch.label, BY_ORDER_MONTH)
-        entry = inserted.agg(
-            F.lit(batch.month).alias("load_month"),
-            F.lit(batch.size).cast("bigint").alias("delivered"),
-            F.count("*").alias("inserted"),
-        ).withColumn("table_rows", lines.read().agg(F.count("*")).scalar())
-        loads.append(entry, batch.label)
-    return loads.read() if loads.exists() else warehouse.spark.createDataFrame([], LOADS_SCHEMA)
+        new_lines = lines.append_unseen(build_order_lines(batch.rows), batch.label, BY_ORDER_MONTH)
+        inserted = new_lines.count()
+        table_rows = lines.read().count() if table_rows is None else table_rows + inserted
+        counts = {"delivered": batch.size, "inserted": inserted, "table_rows": table_rows}
+        loads.append(_log_entry(warehouse.spark, load_month=batch.month, **counts), batch.label)
+    return loads.read() if loads.exists() else _log_entry(warehouse.spark).limit(0)
 
 
 def store_customers(customers: Table, raw: DataFrame) -> None:

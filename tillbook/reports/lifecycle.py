@@ -56,18 +56,18 @@ def winback_candidates(model: SalesModel, later_rows: DataFrame) -> DataFrame:
         (F.col("least_order_id") == F.col("order_id"))
         & (F.col("greatest_order_id") == F.col("order_id"))
     )
-    order_key = ["customer_id", "order_id"]
+    whole_order = ["customer_id", "order_id"]
     lapsed = (
         only_orders(model.raw)
         .join(order_id_range(later_rows), "customer_id", "left")
         .where(not_back)
         .select("customer_id")
     )
-    ordered = model.raw.select(*LINE_COLUMNS).dropna(subset=order_key)
+    ordered = model.raw.select(*LINE_COLUMNS).dropna(subset=whole_order)
     largest_line = sort_struct(Descending("sales"), "product_id")
     orders = (
         build_order_lines(salted_join(ordered, lapsed, "customer_id", "semi", model.hot_customers))
-        .groupBy(*order_key)
+        .groupBy(*whole_order)
         .agg(
             F.min("order_date").alias("order_date"),
             F.sum("sales").alias("order_total"),

@@ -84,14 +84,14 @@ def revenue_concentration(model: SalesModel) -> DataFrame:
 def top_orders_category_mix(model: SalesModel, n: int = 5) -> DataFrame:
     """Which sub-categories make up the ``n`` largest of the customers' best orders."""
     largest = (
-        best_orders(model.lines)
+        best_orders(model.lines_by_order)
         .orderBy(*sort_columns(Descending("order_total"), "order_id", "customer_id"))
         .limit(n)
     )
-    order_key = ["customer_id", "order_id"]
+    whole_order = ["customer_id", "order_id"]
     totals = (
-        model.lines.dropna(subset=order_key)
-        .join(F.broadcast(largest), order_key, "semi")
+        model.lines_by_order.dropna(subset=whole_order)
+        .join(F.broadcast(largest), whole_order, "semi")
         .transform(model.with_products, "category", "sub_category")
         .groupBy("category", "sub_category")
         .agg(F.sum("sales").alias("total_sales"))

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import round_to_cents
 from tillbook.operators.selection import first_per_group
+from tillbook.operators.skew import find_hot_keys
 from tillbook.schema import AMOUNT_COLUMNS, CUSTOMER_ATTRIBUTES, LINE_COLUMNS, PRODUCT_ATTRIBUTES
 
+# Spreads the lines that have no order id over many tasks, and is zero for all others.
+_ORDERLESS = "_orderless"
+
 
 def round_amounts(raw: DataFrame) -> DataFrame:
     """Round sales, discount and profit to two places, leaving every other column as it is."""
@@ -33,6 +37,25 @@ def build_order_lines(raw: DataFrame) -> DataFrame:
     return round_amounts(raw).select(*LINE_COLUMNS).distinct()
 
 
+def build_lines_by_order(raw: DataFrame, rows: int | None = None) -> DataFrame:
+    """``build_order_lines`` for work that goes on to group the lines by ``order_key``.
+
+    Copies of a line share its order, so one shuffle by order serves both to drop them and to sum
+    up or count orders. That shuffle has no partial aggregate before it, so it is used only if a
+    sample of the ``rows`` raw rows shows that no order, and thus no group of copies, is hot.
+    """
+    orderless = F.when(F.col("order_id").isNull(), F.hash("sales")).otherwise(0)
+    lines = round_amounts(raw).select(*LINE_COLUMNS, orderless.alias(_ORDERLESS))
+    if find_hot_keys(lines, order_key(lines), rows):
+        return build_order_lines(raw)
+    return lines.repartition(*order_key(lines)).distinct()
+
+
+def order_key(lines: DataFrame) -> list[str]:
+    """What to group or count orders by, so that Spark sees when ``lines`` already lie by order."""
+    return ["order_id", _ORDERLESS] if _ORDERLESS in lines.columns else ["order_id"]
+
+
 def keyed_customers(raw: DataFrame, attributes: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
     """One row per customer id, as given on the first order; ``region`` is the home region.
 

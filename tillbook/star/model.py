@@ -27,6 +27,11 @@ class Counting(StrEnum):
     """Once per dimension row, as a plain SQL join on the id counts it. Totals are inflated."""
 
 
+def count_orders(lines: DataFrame) -> Column:
+    """Aggregate over ``lines``: the number of distinct order ids."""
+    return F.count_distinct(*derive.order_key(lines))
+
+
 def sales_per_customer(lines: DataFrame) -> DataFrame:
     """Each customer id's sales, profit, number of orders, mean line and last order date."""
     return (
@@ -35,7 +40,7 @@ def sales_per_customer(lines: DataFrame) -> DataFrame:
         .agg(
             F.sum("sales").alias("total_sales"),
             F.sum("profit").alias("total_profit"),
-            F.count_distinct("order_id").alias("total_orders"),
+            count_orders(lines).alias("total_orders"),
             rounded_mean("sales").alias("avg_line_sales"),
             F.max("order_date").alias("last_order_date"),
         )
@@ -77,6 +82,13 @@ class SalesModel:
         """The fact table."""
         return self._table("order_lines")
 
+    @cached_property
+    def lines_by_order(self) -> DataFrame:
+        """The same lines, laid out if possible so that grouping them by order needs no shuffle."""
+        if "order_lines" in self.stored:
+            return self.lines
+        return derive.build_lines_by_order(self.raw, self._raw_rows)
+
     def customers(self, *attributes: str) -> DataFrame:
         """The id and ``attributes`` of the customer rows that lines are joined to."""
         name = "keyed_customers" if self.is_keyed else "customers"
@@ -94,7 +106,7 @@ class SalesModel:
         """``sales_per_customer`` over the lines, each counted once."""
         if "customer_sales" in self.stored:
             return self.stored["customer_sales"]
-        return sales_per_customer(self.lines)
+        return sales_per_customer(self.lines_by_order)
 
     def shared(self) -> "SalesModel":
         """This model with its lines and ``customer_sales`` computed now, once, for many reports."""
@@ -105,12 +117,12 @@ class SalesModel:
     @cached_property
     def hot_customers(self) -> HotKeys:
         """The customer ids whose rows must be spread over several tasks in a join."""
-        return find_hot_keys(self.raw, "customer_id")
+        return find_hot_keys(self.raw, "customer_id", self._raw_rows)
 
     @cached_property
     def hot_products(self) -> HotKeys:
         """The product ids whose rows must be spread over several tasks in a join."""
-        return find_hot_keys(self.raw, "product_id")
+        return find_hot_keys(self.raw, "product_id", self._raw_rows)
 
     def latest_order_date(self) -> Column:
         """The last day of the extract, as a scalar subquery."""
@@ -176,6 +188,10 @@ class SalesModel:
         """``totals_per_id`` without the attributes, which under keyed counting needs no join."""
         return self.customer_sales if self.is_keyed else self.totals_per_group()
 
+    @cached_property
+    def _raw_rows(self) -> int:
+        return self.raw.count()
+
     def _table(self, name: str) -> DataFrame:
         return self.stored[name] if name in self.stored else derive.DERIVATIONS[name](self.raw)
 

@@ -23,7 +23,8 @@ def with_rounded_amounts(source: str) -> str:
 
 def ratio(dividend: str, divisor: str, places: int = 2) -> str:
     """A quotient rounded once, in whole numbers, because DuckDB divides in floating point."""
-    top, bottom = f"(({dividend}) * 100)::HUGEINT", f"nullif((({divisor}) * 100)::HUGEINT, 0)"
+    top = f"(({dividend})::DECIMAL(34, 2) * 100)::HUGEINT"
+    bottom = f"nullif((({divisor})::DECIMAL(34, 2) * 100)::HUGEINT, 0)"
     units = f"(abs({top}) * {2 * 10**places} + abs({bottom})) // (2 * abs({bottom}))"
     return f"(sign({top}) * sign({bottom}) * ({units}))::DOUBLE / {10**places}"
 
