@@ -114,6 +114,12 @@ def test_stray_quotes_do_not_swallow_other_records(spark, tmp_path, line_end):
     assert found == list(zip([1, 2, 3, 4, 6, 7, 8, 11, 14, 16], records))
 
 
+def test_files_that_were_glued_together_keep_recognisable_headers(spark, tmp_path):
+    marked = "\xef\xbb\xbf" + HEADER
+    found = records_in(spark, write_file(tmp_path / "a.csv", marked, "1", marked, "2"))
+    assert found == [(1, HEADER), (2, "1"), (3, HEADER), (4, "2")]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_one_file_is_cut_into_records_by_many_tasks(spark, tmp_path):
     records = [f'{n},"a\n{"x" * (n % 40)}\nz"' if n % 3 else f"{n},plain" for n in range(900)]

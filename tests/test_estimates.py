@@ -4,9 +4,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import rows_of, run_sql
-from tillbook.estimates import queries
-from tillbook.star.sql import WITH_STAR
+from tests.support import assert_matches_sql, rows_of, run_sql
+from tillbook.estimates import queries, sql
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
@@ -15,11 +14,8 @@ def data_dir(request):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    counted = """
-        SELECT grouping(region, year), region, year, count(*), count(DISTINCT customer_id),
-            count(DISTINCT order_id), count(DISTINCT product_id)
-        FROM (SELECT *, year(order_date) AS year FROM sales_raw) GROUP BY CUBE (region, year)"""
-    exact = {line[:4]: line[4:] for line in rows_of(run_sql(counted, data_dir))}
+    counted = rows_of(run_sql(sql.EXACT_DISTINCT_COUNTS_SQL, data_dir))
+    exact = {line[:4]: line[4:] for line in counted}
     estimates = rows_of(queries.approx_distinct_rollup(spark, data_dir))
     assert len(estimates) == len(exact)
     for line in estimates:
@@ -27,9 +23,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_quartiles_are_within_half_a_percent(spark, data_dir):
-    summed = f"{WITH_STAR} SELECT customer_id, total FROM spend WHERE total IS NOT NULL"
-    banded = rows_of(queries.approx_customer_quartiles(spark, data_dir))
-    assert sorted(line[:2] for line in banded) == sorted(rows_of(run_sql(summed, data_dir)))
+    result = queries.approx_customer_quartiles(spark, data_dir)
+    assert_matches_sql(result.drop("quartile"), sql.LIFETIME_SALES_SQL, data_dir)
+    banded = rows_of(result)
     totals, n = sorted(total for _, total, _ in banded), len(banded)
     slack = 0.005 * n + 1
     for _, total, quartile in banded:
@@ -40,11 +36,7 @@ def test_quartiles_are_within_half_a_percent(spark, data_dir):
 
 
 def test_percentiles_are_real_amounts_near_their_position(spark, data_dir):
-    listed = f"""{WITH_STAR}
-        SELECT sub_category, list(sales::DOUBLE ORDER BY sales)
-        FROM order_lines JOIN keyed_products USING (product_id)
-        WHERE sales IS NOT NULL GROUP BY 1"""
-    amounts = dict(rows_of(run_sql(listed, data_dir)))
+    amounts = dict(rows_of(run_sql(sql.SORTED_LINE_SALES_SQL, data_dir)))
     estimates = rows_of(queries.approx_line_percentiles(spark, data_dir))
     assert {line[:2] for line in estimates} == {(name, len(all_)) for name, all_ in amounts.items()}
     for name, n, *percentiles in estimates:
@@ -55,9 +47,4 @@ def test_percentiles_are_real_amounts_near_their_position(spark, data_dir):
 
 
 def test_no_dominant_id_is_missed(spark, data_dir):
-    counted = """
-        SELECT kind, id, count(*) AS n, (SELECT count(*) FROM sales_raw) AS total
-        FROM (SELECT customer_id AS customer, product_id AS product FROM sales_raw)
-        UNPIVOT (id FOR kind IN (customer, product)) GROUP BY kind, id HAVING n >= 0.004 * total"""
-    found = queries.approx_dominant_ids(spark, data_dir)
-    assert sorted(rows_of(found)) == sorted(rows_of(run_sql(counted, data_dir)))
+    assert_matches_sql(queries.approx_dominant_ids(spark, data_dir), sql.DOMINANT_IDS_SQL, data_dir)

@@ -8,72 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, row, rows_of, run_sql, write_data_dir
-from tillbook.learning import customers, forecast, profit, queries, recommendations
+from tillbook.learning import customers, forecast, profit, queries, recommendations, sql
 from tillbook.sources.inputs import read_input
 from tillbook.star.model import SalesModel, read_model
-from tillbook.star.sql import WITH_STAR
-
-WITH_AGES = f"""{WITH_STAR},
-    aged AS (
-        SELECT *, (SELECT max(order_date) FROM sales_raw) - order_date AS age
-        FROM order_lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
-    purchases AS (
-        SELECT customer_id, product_id, max(age) >= 180 AS known
-        FROM aged WHERE product_id IS NOT NULL GROUP BY ALL)"""
 
 # For each model, the columns that it learns, and SQL for all its others.
 FIXED_PARTS = {
-    queries.customer_segments: (
-        ["cluster"],
-        f"""{WITH_STAR}
-        SELECT customer_id, (SELECT max(order_date) FROM sales_raw) - last_date AS recency_days,
-            order_count AS orders, total::DOUBLE AS total_sales
-        FROM spend WHERE total > 0 AND last_date IS NOT NULL""",
-    ),
-    queries.repeat_purchase_model: (
-        ["probability"],
-        f"""{WITH_AGES}
-        SELECT customer_id, min(age) FILTER (age >= 180) - 180 AS recency_days,
-            min(age) < 180 AS returned
-        FROM aged GROUP BY customer_id HAVING max(age) >= 180""",
-    ),
-    queries.customer_value_forecast: (
-        ["predicted_sales"],
-        f"""{WITH_AGES}
-        SELECT customer_id,
-            coalesce(sum(sales) FILTER (age BETWEEN 365 AND 729), 0)::DOUBLE AS previous_sales,
-            coalesce(sum(sales) FILTER (age < 365), 0)::DOUBLE AS actual_sales
-        FROM aged GROUP BY customer_id HAVING max(age) >= 365""",
-    ),
-    queries.line_profit_model: (
-        ["predicted_profit"],
-        f"""{WITH_STAR}
-        SELECT order_id, product_id, sales::DOUBLE AS sales, discount::DOUBLE AS discount,
-            profit::DOUBLE AS profit
-        FROM order_lines WHERE sales IS NOT NULL
-        QUALIFY year(order_date) = max(year(order_date)) OVER ()""",
-    ),
-    queries.product_recommendations: (
-        ["score", "product_id"],
-        f"""{WITH_AGES}
-        SELECT customer_id, unnest(generate_series(1, least(
-            5, (SELECT count(DISTINCT product_id) FROM purchases WHERE known) - count(*)
-        ))) AS position
-        FROM purchases WHERE known GROUP BY customer_id""",
-    ),
-    queries.sales_forecast: (
-        ["forecast_sales"],
-        f"""{WITH_STAR},
-        counted AS (
-            SELECT sub_category, sales, date_trunc('month', order_date) AS ordered,
-                max(ordered) OVER () AS latest
-            FROM order_lines JOIN keyed_products USING (product_id)
-            WHERE sub_category IS NOT NULL AND order_date IS NOT NULL)
-        SELECT sub_category, (latest - to_months(back))::DATE AS month,
-            coalesce(sum(sales) FILTER (ordered = latest - to_months(back)), 0)::DOUBLE
-                AS actual_sales
-        FROM (SELECT *, unnest(range(6)) AS back FROM counted) GROUP BY 1, 2""",
-    ),
+    queries.customer_segments: (["cluster"], sql.SEGMENTED_CUSTOMERS_SQL),
+    queries.repeat_purchase_model: (["probability"], sql.RETURNS_AFTER_CUTOFF_SQL),
+    queries.customer_value_forecast: (["predicted_sales"], sql.SALES_AROUND_CUTOFF_SQL),
+    queries.line_profit_model: (["predicted_profit"], sql.LATEST_YEAR_LINES_SQL),
+    queries.product_recommendations: (["score", "product_id"], sql.RECOMMENDATION_POSITIONS_SQL),
+    queries.sales_forecast: (["forecast_sales"], sql.HELD_OUT_MONTHS_SQL),
 }
 
 
@@ -88,9 +34,9 @@ def one_buyer_dir(tmp_path_factory):
 @pytest.mark.usefixtures("as_if_large")
 def test_the_right_rows_get_a_finite_prediction(spark, request, tables, query):
     data_dir = request.getfixturevalue(tables)
-    learned, sql = FIXED_PARTS[query]
+    learned, facts = FIXED_PARTS[query]
     result = query(spark, data_dir)
-    assert_matches_sql(result.drop(*learned), sql, data_dir)
+    assert_matches_sql(result.drop(*learned), facts, data_dir)
     assert np.isfinite(result.toPandas()[learned[0]].astype(float)).all()
 
 
@@ -153,7 +99,7 @@ def test_a_purely_seasonal_series_is_forecast_exactly(spark):
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, medium_dir):
     result = recommendations.product_recommendations(read_model(spark, medium_dir))
     picks = result.predictions.toPandas().sort_values(["customer_id", "position"])
-    purchases = run_sql(f"{WITH_AGES} SELECT * FROM purchases", medium_dir).to_pandas()
+    purchases = run_sql(sql.PURCHASES_SQL, medium_dir).to_pandas()
     known, later = purchases[purchases.known], purchases[~purchases.known]
     assert picks.merge(known).empty and not picks.duplicated(["customer_id", "product_id"]).any()
     assert picks.groupby("customer_id").score.is_monotonic_decreasing.all()
