@@ -115,11 +115,13 @@ def _comparable(value):
     return float(f"{value:.15g}") if isinstance(value, float | Decimal) else value
 
 
+def _as_arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def rows_of(table):
     """The rows of a DataFrame or Arrow table in order, as tuples with floats for decimals."""
-    if not isinstance(table, pa.Table):
-        table = table.toArrow()
-    return list(zip(*[map(_comparable, column.to_pylist()) for column in table.columns]))
+    return list(zip(*[map(_comparable, column.to_pylist()) for column in _as_arrow(table).columns]))
 
 
 def bag(table):
@@ -127,7 +129,7 @@ def bag(table):
 
 
 def assert_matches_sql(result, sql, data_dir):
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     surplus, lacking = bag(actual) - bag(expected), bag(expected) - bag(actual)

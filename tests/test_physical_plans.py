@@ -37,6 +37,10 @@ def test_scans_read_only_needed_columns_and_push_filters(plan_of):
     assert plan.count("PushedFilters: [IsNotNull(customer_id)]") == 2
 
 
+def test_a_top_list_looks_up_only_its_own_customers(plan_of):
+    assert re.search(r"PushedFilters: .*In\(customer_id", plan_of(customers.top_customers))
+
+
 def test_one_shuffle_serves_to_drop_copies_and_to_count_orders(plan_of):
     shuffle_keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(trends.yearly_sales))
     assert [re.sub(r"#\d+", "", keys) for keys in shuffle_keys[:-1]] == ["order_id, _orderless"]

@@ -150,10 +150,11 @@ class SalesModel:
     def describe_customers(self, few: DataFrame, *attributes: str) -> DataFrame:
         """Insert ``attributes`` after the id in the rows of a top-n list.
 
-        Spark pushes the broadcast ids below the aggregate, so only their rows are looked at.
+        The ids become a filter on the scan, so only their rows are compared.
         """
         few = materialize(few)
-        theirs = self.customer_ids(*attributes).join(F.broadcast(few), "customer_id", "semi")
+        (ids,) = few.agg(F.collect_list("customer_id")).first()
+        theirs = self.customer_ids(*attributes).where(F.col("customer_id").isin(ids))
         return theirs.drop("copies").join(few, "customer_id", "right")
 
     def with_customers(self, facts: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
