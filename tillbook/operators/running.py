@@ -1,6 +1,6 @@
 """Row numbers and running aggregates over groups too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def running_totals(
         Window.partitionBy("_run").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     )
 
-    def carry(name: str, combine) -> Column:
+    def carry(name: str, combine: Callable[[str], Column]) -> Column:
         value = F.when(F.col("_run").isNotNull(), combine(name).over(earlier_blocks))
         return value.alias(f"_carried_{name}")
 

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import TOTAL, rounded_mean
 from tillbook.functions.ordering import Descending, sort_columns
 from tillbook.operators.ranking import global_rank
 from tillbook.operators.selection import above_mean, top_n, top_ranked
@@ -132,16 +133,12 @@ def customer_excess_over_average(model: SalesModel) -> DataFrame:
     totals = model.totals_per_id("customer_name", "segment").select(
         "customer_id", "customer_name", "segment", "total_sales"
     )
-    # Everyone with a greater total is above average too, so ranks are the same before filtering.
-    ranked = global_rank(materialize(totals), BY_SALES, ["customer_id"], rank="rank")
-    return _best_first(
-        above_mean(ranked, "total_sales", "avg_customer_sales", rounded=True).select(
-            *totals.columns,
-            "avg_customer_sales",
-            (F.col("total_sales") - F.col("avg_customer_sales")).alias("above_avg_by"),
-            "rank",
-        )
+    totals = materialize(totals)
+    mean = F.lit(totals.agg(rounded_mean("total_sales")).first()[0]).cast(TOTAL)
+    above = totals.where(F.col("total_sales") > mean).withColumns(
+        {"avg_customer_sales": mean, "above_avg_by": F.col("total_sales") - mean}
     )
+    return _best_first(global_rank(above, BY_SALES, ["customer_id"], rank="rank"))
 
 
 def customer_shortlists(model: SalesModel, n: int = 5, k: int = 3) -> DataFrame:

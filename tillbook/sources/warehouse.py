@@ -136,9 +136,7 @@ class Table:
             self.replace(rows, label, partitioning)
         return absent
 
-    def append(
-        self, rows: DataFrame, label: str, partitioning: Partitioning | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, label: str, partitioning: Partitioning | None = None) -> None:
         """Add ``rows`` unless the table holds ``label``. ``partitioning`` is for a new table."""
         if not self.create_if_absent(rows, label, partitioning) and not self.holds(label):
             self.replace_partitions(rows, (), label)
@@ -183,7 +181,10 @@ class Table:
         self._write(conformed, label, manifest.partitioning, kept)
 
     def compact(self) -> None:
-        """Rewrite as one the folders that appends have added to a partition, but for the last's."""
+        """Rewrite as one the many folders that appends leave in a partition.
+
+        The last write stays apart, so that a job which repeats it still recognises its label.
+        """
         manifest = self._current()
         last_write = _folder_name(manifest.version)
         earlier = [part for part in manifest.parts if not part.folder.startswith(last_write)]

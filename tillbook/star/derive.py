@@ -73,7 +73,7 @@ def keyed_customers(raw: DataFrame, attributes: Sequence[str] = CUSTOMER_ATTRIBU
 def keyed_products(raw: DataFrame) -> DataFrame:
     """One row per product id, with the least of its descriptions."""
     return first_per_group(
-        build_products(raw).where(F.col("product_id").isNotNull()),
+        raw.where(F.col("product_id").isNotNull()),
         by=["product_id"],
         order=PRODUCT_ATTRIBUTES,
     )
