@@ -52,6 +52,7 @@ def salted_join(
     key: str | Sequence[str],
     how: str = "inner",
     hot_keys: HotKeys | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``facts.join(dimension, key, how)`` for an inner, left, semi or anti join with skewed facts.
 
@@ -61,7 +62,8 @@ def salted_join(
     Whether the dimension is small enough to broadcast is left to Spark's own size check.
 
     Finding hot keys reads ``facts`` twice. When that is costly, pass ``hot_keys`` found on a
-    stored table with the same distribution.
+    stored table with the same distribution. ``salt_by`` names the columns that count as a row's
+    content, where others are wide or cannot be hashed.
     """
     keys = _as_list(key)
     if hot_keys is None:
@@ -79,7 +81,7 @@ def salted_join(
         side = side.withColumn("_hash", F.xxhash64(*keys)).withColumn("_ways", ways)
         return side.withColumn("_salt", salt).drop("_hash", "_ways")
 
-    row_hash = F.hash(F.spark_partition_id(), *facts.columns)
+    row_hash = F.hash(F.spark_partition_id(), *(salt_by or facts.columns))
     own_salt = F.when(F.col("_ways") > 1, F.pmod(row_hash, F.col("_ways"))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     return (

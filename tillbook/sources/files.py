@@ -16,6 +16,11 @@ class Folder:
     def _entry(self, name: str = ""):
         return self._hadoop.Path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._system.makeQualified(self._entry()).toString()
+
     def has(self, name: str) -> bool:
         """Whether the named file or sub-folder exists."""
         return self._system.exists(self._entry(name))
@@ -37,10 +42,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = self._entry(f"{name}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._entry(name)):
