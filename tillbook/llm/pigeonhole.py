@@ -148,7 +148,8 @@ class SearchPlan:
         edges = offsets_of([1 << len(section) for section in sections])
 
         def histograms(batch: pa.RecordBatch) -> np.ndarray:
-            values = [at + _project(_fingerprints(batch), bits) for at, bits in zip(edges, sections)]
+            fingerprints = _fingerprints(batch)
+            values = [edge + _project(fingerprints, bits) for edge, bits in zip(edges, sections)]
             return np.bincount(np.concatenate(values), minlength=edges[-1])
 
         counted = np.split(sum_over_batches(distinct, histograms, edges[-1]), edges[1:-1])
@@ -163,7 +164,9 @@ class SearchPlan:
     def _costs(self, fingerprints: np.ndarray, part: Bits) -> np.ndarray:
         """Probes and candidates per threshold, taking the part's sections to be independent."""
         radii = range(self.distance + 1)
-        near, *others = (self.shares[bits][:, _project(fingerprints, bits)] for bits in _sections(part))
+        near, *others = (
+            self.shares[bits][:, _project(fingerprints, bits)] for bits in _sections(part)
+        )
         for other in others:
             near = np.array([(near[radius::-1] * other[: radius + 1]).sum(0) for radius in radii])
         probes = np.array([[float(_ball(len(part), radius))] for radius in radii])
@@ -214,7 +217,8 @@ def _spanning_links(tile: pa.Table, distance: int) -> pa.Table:
     values, nodes = np.unique(_fingerprints(tile), return_inverse=True)
     signatures, is_probe = tile["signature"].to_numpy(), tile["is_probe"].to_numpy()
     order = np.argsort(signatures[~is_probe])
-    indexed, entries, probes = signatures[~is_probe][order], nodes[~is_probe][order], nodes[is_probe]
+    indexed, entries = signatures[~is_probe][order], nodes[~is_probe][order]
+    probes = nodes[is_probe]
     starts = np.searchsorted(indexed, signatures[is_probe])
     counts = np.searchsorted(indexed, signatures[is_probe], "right") - starts
     steps = np.flatnonzero(np.diff(counts.cumsum() // ROWS_PER_STEP)) + 1

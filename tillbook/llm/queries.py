@@ -1,9 +1,14 @@
 """The corpus operators, with production parameters, over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import host_rules, packing, sharding, simhash
+from tillbook.llm.decontamination import find_leaks
+from tillbook.llm.quality_classifier import score_documents, train_quality_model
+from tillbook.llm.repeats import remove_repeats
+from tillbook.llm.secret_examples import starter_findings
+from tillbook.llm.secret_scan import scan_secrets, train_secret_model
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.tokenizing import tokenizer_path
 from tillbook.llm.workers import utf8
@@ -16,6 +21,8 @@ END_OF_DOCUMENT = 2
 SHARDS = 40
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+REPEAT_BYTES = 200
+MIN_QUALITY = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -23,6 +30,30 @@ def read_table(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(input_path(data_dir, table))
 
 
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels are kept for measuring, never for learning."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 4
+    return remainder.eqNullSafe(2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's candidate secrets with their scores, and its text with secrets redacted."""
+    documents = read_table(spark, data_dir).select("doc_id", "text", "source")
+    model = train_secret_model(starter_findings(spark))
+    return scan_secrets(documents, model, path="source").select(
+        "doc_id",
+        F.size("findings").alias("n_candidates"),
+        F.size(F.array_remove("findings.is_secret", False)).alias("n_secrets"),
+        "findings",
+        "text",
+    )
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     tokenizer = tokenizer_path(TRAINING_TOKENIZER)
@@ -67,3 +98,34 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir)
     found = simhash.near_duplicate_components(documents, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 200 bytes found elsewhere, and a digest of the rest."""
+    removed = F.aggregate("spans.length", F.lit(0).cast("long"), lambda total, more: total + more)
+    return remove_repeats(read_table(spark, data_dir), REPEAT_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out."""
+    documents = read_table(spark, data_dir).select("doc_id", "text")
+    model = train_quality_model(documents, training_labels(spark, data_dir))
+    return score_documents(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is contaminated, and by which benchmark items at what distance."""
+    documents = read_table(spark, data_dir).select("doc_id", "text")
+    found = find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")

@@ -4,6 +4,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,7 @@ from tillbook.sources.files import Folder
 from tillbook.sources.scratch import scratch_folder
 
 _ARCHIVE = "tillbook-workers.zip"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -35,6 +37,17 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark frees a step's shuffle files as soon as its result is stored."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def utf8(text: str = "text") -> Column:
     """The bytes of a text column; null has none."""
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
