@@ -14,11 +14,6 @@ import numpy as np
 MAX_LOG_ODDS = 100.0
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """The probability with these log-odds."""
-    return 0.5 * (1 + np.tanh(log_odds / 2))
-
-
 def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     product = left[:, :1] * right[0] + left[:, 1:] * right[1]
     return product / product.sum(axis=(0, 1))
