@@ -3,6 +3,8 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +42,22 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return labels, materialize(_simple_edges(relabelled.select("label", "other_label")))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each linked ``node`` of an edge list, its component's ``least`` node and ``size``.
+def component_labels(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, few_edges: int = 0
+) -> DataFrame:
+    """For each linked ``node`` of an edge list, a ``label``: one node of its component.
 
     Every pass shrinks the graph by a constant factor on average and finished components drop out,
     so even a long chain takes a logarithmic number of passes. Neighbours are only ever aggregated,
     never gathered, and each pass is stored, which keeps plans short and survives lost executors.
+    If given, ``finish`` labels the graph in one step once no more than ``few_edges`` remain.
     """
     remaining = materialize(_simple_edges(edges))
     passes = []
-    while not passes or not remaining.isEmpty():
+    while (count := remaining.count()) or not passes:
+        if finish and count <= few_edges:
+            passes.append(finish(remaining))
+            break
         labels, remaining = _contract(remaining, seed=len(passes))
         passes.append(labels)
 
@@ -58,11 +66,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         final = salted_join(labels, final.toDF("label", "later_label"), "label", "left").select(
             "node", F.coalesce("later_label", "label").alias("label")
         )
-    final = materialize(final)
-    components = final.groupBy("label").agg(
+    return final
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each linked ``node`` of an edge list, its component's ``least`` node and ``size``."""
+    labels = materialize(component_labels(edges))
+    components = labels.groupBy("label").agg(
         F.min("node").alias("least"), F.count("*").alias("size")
     )
-    return salted_join(final, components, "label").drop("label")
+    return salted_join(labels, components, "label").drop("label")
 
 
 def link_to_least(members: DataFrame, node: str) -> DataFrame:
