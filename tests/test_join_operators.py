@@ -70,3 +70,8 @@ def test_giant_baskets_count_in_full_without_being_paired_up(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
     small = two_columns(spark, [(2, 5), (2, 99_999), (2, -1)], "basket", "item")
     assert rows_of(frequent_pairs(giants.union(small), 3)) == [(5, 99_999, 3)]
+
+
+def test_a_hot_key_matches_although_the_sides_differ_in_type(spark):
+    facts = spark.range(1000).selectExpr("id", "7L AS key")
+    assert salted_join(facts, spark.range(1).selectExpr("7 AS key"), "key").count() == 1000

@@ -77,8 +77,11 @@ def salted_join(
         f"map({', '.join(f'{key_hash}L, {n}' for key_hash, n in hot_keys.items())})[_hash], 1)"
     )
 
+    # Equal keys must hash alike on both sides, even if one side has a narrower type.
+    key_hash = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in keys])
+
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.withColumn("_hash", F.xxhash64(*keys)).withColumn("_ways", ways)
+        side = side.withColumn("_hash", key_hash).withColumn("_ways", ways)
         return side.withColumn("_salt", salt).drop("_hash", "_ways")
 
     row_hash = F.hash(F.spark_partition_id(), *(salt_by or facts.columns))
