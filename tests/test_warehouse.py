@@ -4,10 +4,11 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import stopped_while_writing
-from tillbook.sources.scratch import materialize, shared_root
-from tillbook.sources.warehouse import Partitioning
+from tests.support import rows_of, stopped_while_writing
+from tillbook.sources.scratch import materialize, scratch_scope, shared_root
+from tillbook.sources.warehouse import Partitioning, Warehouse
 
 BY_TENS = Partitioning("tens", "id DIV 10")
 
@@ -74,6 +75,70 @@ def test_compaction_keeps_all_rows_and_the_last_append_apart(spark, table):
     assert ids(table.read(label="batch 3")) == [3]
 
 
+def test_the_last_label_of_a_series_survives_compaction_but_not_replacement(spark, table):
+    for label in ["load#a", "feed#0", "feed#1"]:
+        table.append(spark.range(1), label)
+    table.compact()
+    assert table.holds("load#a") and table.holds("feed#1") and table.version() == 3
+    table.replace(spark.range(1))
+    assert not table.holds("load#a")
+
+
+def test_upserts_count_by_key_before_and_after_compaction(spark, warehouse, table):
+    def rows(start, end, value):
+        return spark.range(start, end).withColumn("value", F.lit(value))
+
+    table.upsert(rows(0, 900, "old"), "id")
+    table.upsert(rows(2, 1000, "new"), "id", deleted=F.col("id") > 3)
+    table.upsert(rows(4, 5, "back"), "id")
+    warehouse.publish("upserted", "numbers")
+    expected = [(0, "old"), (1, "old"), (2, "new"), (3, "new"), (4, "back")]
+    for _ in range(2):
+        assert sorted(rows_of(table.read())) == expected
+        assert sorted(rows_of(spark.table("upserted.numbers"))) == expected
+        for end in (6, 2000):
+            assert sorted(rows_of(table.matching(spark.range(3, end)))) == expected[3:]
+        table.compact()
+
+
+def test_a_published_name_follows_every_write_in_every_session(spark, warehouse, table):
+    table.replace(spark.range(2))
+    warehouse.publish("shop", "numbers")
+    sessions = [spark, spark.newSession()]
+
+    def seen():
+        return [ids(session.table("shop.numbers")) for session in sessions]
+
+    later_job = Warehouse(spark, warehouse.root).table("numbers")
+    assert seen() == [[0, 1]] * 2
+    later_job.append(spark.range(5, 6), "more")
+    with stopped_while_writing("numbers"):
+        later_job.replace(spark.range(9))
+    assert seen() == [[0, 1, 5]] * 2
+    later_job.replace(spark.range(9, 11), partitioning=BY_TENS)
+    assert seen() == [[9, 10]] * 2
+    later_job.replace(spark.range(0), partitioning=BY_TENS)
+    assert seen() == [[]] * 2
+
+
+def test_only_a_writers_own_superseded_folders_are_removed(spark, warehouse, table):
+    earlier_run = Warehouse(spark, warehouse.root).table("numbers")
+    earlier_run.replace(spark.range(9))
+    for count in (3, 2, 1):
+        table.replace(spark.range(count))
+    table.remove_superseded()
+    assert table.folder.names() == ["v000001", "v000002", "v000004"]
+    assert ids(table.read()) == ids(earlier_run.read()) == [0]
+
+
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    root, outside = Path(shared_root(spark)), materialize(spark.range(2))
+    before = set(root.iterdir())
+    with scratch_scope():
+        assert ids(materialize(outside)) == [0, 1]
+    assert set(root.iterdir()) == before and ids(outside) == [0, 1]
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -55,6 +55,11 @@ class Folder:
         if not self._system.rename(draft, self._entry(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def remove(self, name: str) -> None:
+        """Delete a sub-folder that this run has made."""
+        self._system.delete(self._entry(name), True)
+        self._system.cancelDeleteOnExit(self._entry(name))
+
     def make_temporary(self, name: str) -> str:
         """Create a new sub-folder that is removed when the application ends; return its path."""
         if self.has(name):

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from tillbook.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[tuple[Folder, str]]] = ContextVar("scratch folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may go without one."""
@@ -25,7 +30,23 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder under the shared root. It lasts until the application ends."""
     name = f"tillbook-{purpose}-{uuid.uuid4().hex}"
-    return Folder(spark, shared_root(spark)).make_temporary(name)
+    root = Folder(spark, shared_root(spark))
+    path = root.make_temporary(name)
+    _made_in_scope.get([]).append((root, name))
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this block makes when it ends, as a stream's batch must."""
+    made: list[tuple[Folder, str]] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for root, name in made:
+            root.remove(name)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -2,15 +2,14 @@
 
 Every write goes to a new numbered folder of the table and ends with a small manifest that lists
 the folders now making up the table. Readers follow the newest manifest, so a write takes effect
-whole or not at all, and earlier data is never changed or deleted. One job at a time may write to
-a table.
+whole or not at all, and earlier data is never changed. One job at a time may write to a table.
 """
 
 import json
 import re
 from collections import Counter
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,11 @@ from tillbook.sources.scratch import scratch_folder
 
 MANIFEST = "_manifest.json"
 NULL_PARTITION = "none"
+CATALOG_NAMES = "_published"
+# Up to this many keys are looked up by a filter on the scan, which skips most row groups.
+MAX_PUSHED_KEYS = 500
+# In a table with one row per key: the write that a row is from, and whether it removes its key.
+_WRITTEN, _DELETED = "_written", "_deleted"
 
 # The buckets of a new keyed table. They do not limit parallelism: a bucket may have many files.
 BUCKETS_SETTING = "spark.tillbook.buckets"
@@ -30,10 +34,15 @@ DEFAULT_BUCKETS = 16
 
 
 class Partitioning(NamedTuple):
-    """One sub-folder ``name=value`` for each value of a SQL expression: a date or a number."""
+    """One sub-folder ``name=value`` for each value of a SQL expression: a date or a number.
+
+    Files are sorted by ``key``, if any. If it is ``unique``, only a key's newest row counts.
+    """
 
     name: str
     expression: str
+    key: str | None = None
+    unique: bool = False
 
     def value(self) -> Column:
         """A row's partition, as it is spelled in the folder name."""
@@ -43,10 +52,10 @@ class Partitioning(NamedTuple):
 BY_ORDER_MONTH = Partitioning("order_month", "trunc(order_date, 'month')")
 
 
-def by_hash(spark: SparkSession, column: str) -> Partitioning:
-    """Partition by a key's hash. More buckets mean less to rewrite when few keys change."""
+def by_hash(spark: SparkSession, column: str, unique: bool = False) -> Partitioning:
+    """Partition by a key's hash. More buckets mean less to read when few keys are looked up."""
     buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-    return Partitioning("bucket", f"pmod(xxhash64({column}), {buckets})")
+    return Partitioning("bucket", f"pmod(xxhash64({column}), {buckets})", column, unique)
 
 
 class _Part(NamedTuple):
@@ -62,37 +71,59 @@ class _Manifest:
     schema: dict
     partitioning: Partitioning | None
     parts: list[_Part]
+    rows_version: int
+    last_labels: dict[str, str]
 
     @classmethod
     def parse(cls, text: str) -> "_Manifest":
         fields = json.loads(text)
         fields["partitioning"] = fields["partitioning"] and Partitioning(*fields["partitioning"])
         fields["parts"] = [_Part(*part) for part in fields["parts"]]
-        return cls(**fields)
+        return cls(**{"rows_version": fields["version"], "last_labels": {}} | fields)
+
+    def is_current(self, parts: Collection[_Part]) -> str | None:
+        """SQL for the rows of these parts that count, if not all do."""
+        if not (self.partitioning and self.partitioning.unique):
+            return None
+        if len(parts) == len({part.partition for part in parts}):
+            return f"NOT {_DELETED}"
+        newest = f"max({_WRITTEN}) OVER (PARTITION BY {self.partitioning.key})"
+        return f"NOT {_DELETED} AND {_WRITTEN} = {newest}"
 
 
 class Table:
-    """A stored table. A write may carry a ``label``, by which a rerun knows that it is done."""
+    """A stored table. A write may carry a ``label``, by which a rerun knows that it is done.
+
+    Labels such as ``feed#7`` and ``feed#8`` form a series. The last label of each series is
+    remembered through appends and compactions, until the table is replaced.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._written: _Manifest | None = None
+        self._own_versions: set[int] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._newest() is not None
 
     def version(self) -> int:
-        """The number of the last finished write."""
-        return self._current().version
+        """The number of the last finished write, not counting compactions."""
+        return self._current().rows_version
+
+    def last_labels(self) -> dict[str, str]:
+        """The label of the last write of each series."""
+        manifest = self._newest()
+        return manifest.last_labels if manifest else {}
 
     def holds(self, label: str) -> bool:
-        """Whether a write with ``label`` was the last one, or added rows that are still there."""
+        """Whether ``label`` is the last of its series, or added rows that are still apart."""
         manifest = self._newest()
         if manifest is None:
             return False
-        return label == manifest.label or any(label == part.label for part in manifest.parts)
+        known = [manifest.label, *manifest.last_labels.values()]
+        return label in known or any(label == part.label for part in manifest.parts)
 
     def read(
         self, partitions: Collection[str] | None = None, label: str | None = None
@@ -106,6 +137,12 @@ class Table:
         ]
         return self._read(manifest, parts)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows of a ``by_hash`` table that have the key of any of ``rows``."""
+        key = self.partitioning().key
+        wanted = rows.select(key).distinct()
+        return self._near(rows, lambda stored: stored.join(wanted, key, "semi"))
+
     def partitioning(self) -> Partitioning | None:
         """How the table is divided into sub-folders, if at all."""
         return self._current().partitioning
@@ -122,10 +159,14 @@ class Table:
         return {value for (value,) in rows.select(self.partition_value()).distinct().collect()}
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, partitioning: Partitioning | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        partitioning: Partitioning | None = None,
+        including: Iterable[str] = (),
     ) -> None:
-        """Make ``rows`` the table's content."""
-        self._write(rows, label, partitioning, kept=[])
+        """Make ``rows`` the table's content. ``including`` labels earlier writes that they hold."""
+        self._write(rows, label, partitioning, [], including)
 
     def create_if_absent(
         self, rows: DataFrame, label: str | None = None, partitioning: Partitioning | None = None
@@ -146,14 +187,26 @@ class Table:
     ) -> DataFrame:
         """Append those of the distinct ``rows`` that the table lacks, and return them as stored.
 
-        Only the partitions that ``rows`` fall in are searched. A repeat under the same label adds
+        Only the files that could hold ``rows`` are searched. A repeat under the same label adds
         nothing and returns the same rows, so later steps of a stopped job can be caught up.
         """
         if self.exists() and not self.holds(label):
-            rows = unseen_rows(rows, self.read(self.partitions_of(rows)))
+            rows = unseen_rows(rows, self._near(rows))
         self.append(rows, label, partitioning)
         return self.read(label=label)
 
+    def upsert(
+        self, rows: DataFrame, key: str, label: str | None = None, deleted: Column | None = None
+    ) -> None:
+        """Make each of ``rows`` its key's row, or remove the key where ``deleted``.
+
+        Only these rows are written. Readers take each key's newest row until ``compact`` does.
+        """
+        if not (label and self.holds(label)):
+            rows = rows if deleted is None else rows.withColumn(_DELETED, deleted)
+            if not self.create_if_absent(rows, label, by_hash(self.spark, key, unique=True)):
+                self.replace_partitions(rows, (), label)
+
     def merge(
         self,
         rows: DataFrame,
@@ -177,21 +230,37 @@ class Table:
         """Empty ``partitions`` and add ``rows``, leaving all other files as they are."""
         manifest = self._current()
         kept = [part for part in manifest.parts if part.partition not in partitions]
-        conformed = rows.to(StructType.fromJson(manifest.schema))
-        self._write(conformed, label, manifest.partitioning, kept)
+        schema = StructType.fromJson(manifest.schema)
+        conformed = rows.to(schema.add(_DELETED, "boolean") if _DELETED in rows.columns else schema)
+        self._write(conformed, label, manifest.partitioning, kept, manifest.last_labels.values())
 
     def compact(self) -> None:
-        """Rewrite as one the many folders that appends leave in a partition.
+        """Rewrite as one the many folders that appends and upserts leave in a partition.
 
-        The last write stays apart, so that a job which repeats it still recognises its label.
+        The last append stays apart, so that a job which repeats it can still read what it added.
         """
         manifest = self._current()
-        last_write = _folder_name(manifest.version)
-        earlier = [part for part in manifest.parts if not part.folder.startswith(last_write)]
+        partitioning, label = manifest.partitioning, manifest.label
+        stays_apart = label and not (partitioning and partitioning.unique)
+        earlier = [part for part in manifest.parts if not (stays_apart and part.label == label)]
         folders = Counter(part.partition for part in earlier)
         if scattered := {part for part in earlier if folders[part.partition] > 1}:
             kept = [part for part in manifest.parts if part not in scattered]
-            self._write(self._read(manifest, scattered), None, manifest.partitioning, kept)
+            rows, labels = self._read(manifest, scattered), manifest.last_labels.values()
+            self._write(rows, None, partitioning, kept, labels, same_rows_as=manifest)
+
+    def publish(self, name: str) -> None:
+        """Give the table a permanent name in the session's catalog, which follows every write."""
+        if not self.folder.has(f"{CATALOG_NAMES}/{name}"):
+            self.folder.write_text(f"{CATALOG_NAMES}/{name}", "")
+        self._update_catalog(self._current())
+
+    def remove_superseded(self) -> None:
+        """Delete those ``unused_folders`` that this object wrote. Older readers will fail."""
+        for path in self.unused_folders():
+            name = path.rpartition("/")[2]
+            if int(name[1:]) in self._own_versions:
+                self.folder.remove(name)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or stopped writes that a retention policy is free to remove."""
@@ -200,9 +269,39 @@ class Table:
         earlier = [_folder_name(number) for number in self._started() if number < manifest.version]
         return [f"{self.folder.path}/{name}" for name in earlier if name not in used]
 
-    def _read(self, manifest: _Manifest, parts: Collection[_Part]) -> DataFrame:
+    def _read(
+        self,
+        manifest: _Manifest,
+        parts: Collection[_Part],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of ``parts``. ``narrow`` may drop keys before their newest rows are sought."""
+        schema, is_current = StructType.fromJson(manifest.schema), manifest.is_current(parts)
+        columns = [f"`{name}`" for name in schema.names]
+        if is_current:
+            schema = schema.add(_WRITTEN, "integer").add(_DELETED, "boolean")
         paths = [f"{self.folder.path}/{part.folder}" for part in parts]
-        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+        rows = narrow(self.spark.read.schema(schema).parquet(*paths))
+        if is_current:
+            rows = rows.withColumn("_current", F.expr(is_current)).where("_current")
+        return rows.select(columns)
+
+    def _near(
+        self, rows: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """As little of the table as can be told to hold every row with a key of ``rows``."""
+        manifest = self._current()
+        key = manifest.partitioning and manifest.partitioning.key
+        few = key and rows.select(key, self.partition_value()).distinct().take(MAX_PUSHED_KEYS + 1)
+        if key and len(few) <= MAX_PUSHED_KEYS:
+            partitions = {partition for _, partition in few}
+            is_wanted = F.col(key).isin([value for value, _ in few if value is not None])
+            if any(value is None for value, _ in few):
+                is_wanted |= F.col(key).isNull()
+        else:
+            partitions, is_wanted = self.partitions_of(rows), F.lit(True)
+        parts = [part for part in manifest.parts if part.partition in partitions]
+        return self._read(manifest, parts, lambda stored: narrow(stored.where(is_wanted)))
 
     def _write(
         self,
@@ -210,29 +309,66 @@ class Table:
         label: str | None,
         partitioning: Partitioning | None,
         kept: list[_Part],
+        earlier_labels: Iterable[str],
+        same_rows_as: _Manifest | None = None,
     ) -> None:
-        last = self._written.version if self._wrote_last() else max(self._started(), default=0)
-        version = last + 1
+        follows_own = self._wrote_last()
+        version = 1 + (self._written.version if follows_own else max(self._started(), default=0))
+        # Another writer learns that it is out of date from the folder after its own, so that stays.
+        if follows_own or version == 1:
+            self._own_versions.add(version)
+        parts = self._write_files(rows, version, label, partitioning)
+        manifest = _Manifest(
+            version,
+            same_rows_as.label if same_rows_as else label,
+            rows.drop(_DELETED).schema.toNullable().jsonValue(),
+            partitioning,
+            kept + parts,
+            same_rows_as.rows_version if same_rows_as else version,
+            {known.partition("#")[0]: known for known in [*earlier_labels, label] if known},
+        )
+        self.folder.write_text(f"{_folder_name(version)}/{MANIFEST}", json.dumps(asdict(manifest)))
+        self._written = manifest
+        self._update_catalog(manifest)
+
+    def _write_files(
+        self, rows: DataFrame, version: int, label: str | None, partitioning: Partitioning | None
+    ) -> list[_Part]:
         name = _folder_name(version)
         path = f"{self.folder.path}/{name}"
-        if partitioning:
-            # Rebalancing gives small partitions one file each and splits large ones over tasks.
-            keyed = rows.withColumn(partitioning.name, partitioning.value())
-            keyed.hint("rebalance", partitioning.name).write.parquet(
-                path, partitionBy=partitioning.name
-            )
-            parts = [
-                _Part(f"{name}/{entry}", entry.partition("=")[2], label)
-                for entry in self.folder.names(name)
-                if entry.startswith(f"{partitioning.name}=")
-            ]
-        else:
+        if not partitioning:
             rows.write.parquet(path)
-            parts = [_Part(name, NULL_PARTITION, label)]
-        schema = rows.schema.toNullable().jsonValue()
-        manifest = _Manifest(version, label, schema, partitioning, kept + parts)
-        self.folder.write_text(f"{name}/{MANIFEST}", json.dumps(asdict(manifest)))
-        self._written = manifest
+            return [_Part(name, NULL_PARTITION, label)]
+        if partitioning.unique:
+            deleted = F.col(_DELETED).eqNullSafe(True) if _DELETED in rows.columns else F.lit(False)
+            rows = rows.withColumns({_WRITTEN: F.lit(version), _DELETED: deleted})
+        # Rebalancing gives small partitions one file each and splits large ones over tasks.
+        rows = rows.withColumn(partitioning.name, partitioning.value())
+        rows = rows.hint("rebalance", partitioning.name)
+        if partitioning.key:
+            rows = rows.sortWithinPartitions(partitioning.name, partitioning.key)
+        rows.write.parquet(path, partitionBy=partitioning.name)
+        return [
+            _Part(f"{name}/{entry}", entry.partition("=")[2], label)
+            for entry in self.folder.names(name)
+            if entry.startswith(f"{partitioning.name}=")
+        ]
+
+    def _update_catalog(self, manifest: _Manifest) -> None:
+        """Point each published name at the table's folders. Sessions never cache a view's files."""
+        names = [name for name in self.folder.names(CATALOG_NAMES) if not name.endswith(".draft")]
+        schema = StructType.fromJson(manifest.schema)
+        folders = ",".join(part.folder for part in manifest.parts)
+        source = f"parquet.`{self.folder.uri}/{{{folders}}}`"
+        if not manifest.parts:
+            nulls = (f"NULL::{column.dataType.simpleString()} `{column.name}`" for column in schema)
+            source = f"(SELECT {', '.join(nulls)}) WHERE false"
+        elif is_current := manifest.is_current(manifest.parts):
+            source = f"(SELECT *, {is_current} AS _current FROM {source}) WHERE _current"
+        query = f"SELECT {', '.join(f'`{column}`' for column in schema.names)} FROM {source}"
+        for name in names:
+            verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+            self.spark.sql(f"{verb} VIEW {name} AS {query}")
 
     def _started(self) -> list[int]:
         return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v\d+", name))
@@ -267,6 +403,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _tables: dict[str, Table] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -279,9 +416,18 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The named table, which need not exist yet."""
-        return Table(self.spark, self.path(name))
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, self.path(name))
+        return self._tables[name]
 
     def register_views(self, *names: str) -> None:
         """Make the tables, as they are now, available by name to ``spark.sql``."""
         for name in names:
             self.table(name).read().createOrReplaceTempView(name)
+
+    def publish(self, namespace: str, *names: str) -> None:
+        """Make the tables available as ``namespace.name`` to every session on this catalog."""
+        location = self.path("catalog").replace("'", "\\'")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+        for name in names:
+            self.table(name).publish(f"{namespace}.{name.rpartition('/')[2]}")
