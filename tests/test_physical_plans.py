@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import frame, row
 from tillbook.plans.analysis import REPORTS
+from tillbook.quality import audits, validation
 from tillbook.reports import customers, markets, orders, trends
 from tillbook.star.model import SalesModel, read_model
 
@@ -62,3 +63,21 @@ def test_a_customers_lines_are_split_in_joins_and_windows(plan_of):
 def test_best_sellers_are_trimmed_before_the_shuffle(plan_of):
     plan = plan_of(markets.top_products_per_region)
     assert re.search(r"rank\(total_sales#\d+\), 3, Partial", plan)
+
+
+def test_running_sales_drop_copies_in_the_shuffle_of_their_window(plan_of):
+    plan = plan_of(orders.customer_running_sales)
+    shuffle_keys = {
+        re.sub(r"#\d+", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    }
+    assert shuffle_keys == {"_block", "_run", "customer_id", "customer_id, _salt"}
+
+
+@pytest.mark.parametrize(
+    ("check", "costly_step"),
+    [(audits.order_conflicts, "Expand"), (validation.conflicting_row_ids, "HashAggregate")],
+)
+def test_costly_comparisons_see_only_the_suspects(plan_of, check, costly_step):
+    tree = plan_of(lambda model: check(model.raw)).split("\n\n")[0]
+    above_join, below_join = tree.split("LeftSemi")
+    assert costly_step in above_join and costly_step not in below_join

@@ -22,8 +22,11 @@ def product_pairs(raw: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence and lift."""
     members = _basket_members(raw, "product_id")
     best_sellers = find_hot_keys(members, "item")
-    orders_per_product = members.groupBy("item").count()
-    pairs = frequent_pairs(members, min_orders).toDF("product_a", "product_b", "orders_both")
+    orders_per_product = materialize(
+        members.groupBy("item").count().where(F.col("count") >= min_orders)
+    )
+    frequent = materialize(salted_join(members, orders_per_product, "item", "semi", best_sellers))
+    pairs = frequent_pairs(frequent, min_orders).toDF("product_a", "product_b", "orders_both")
     for side in "ab":
         counts = orders_per_product.toDF(f"product_{side}", f"orders_{side}")
         pairs = salted_join(pairs, counts, f"product_{side}", hot_keys=best_sellers)

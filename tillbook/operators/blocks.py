@@ -1,5 +1,6 @@
 """Cutting a sort order into blocks of similar size, so that a window can run on each alone."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,18 +42,33 @@ class Blocks:
     @classmethod
     def sample(cls, df: DataFrame, lead: Order, rest: Order) -> "Blocks":
         """Choose cuts that divide ``df`` evenly, a few for each shuffle partition."""
-        key = F.struct(sort_struct(*lead).alias("lead"), sort_struct(*rest).alias("rest"))
-        wanted = min(CUTS_PER_TASK * shuffle_partitions(df.sparkSession), MAX_CUTS)
-        fraction = min(1.0, wanted * SAMPLES_PER_CUT / max(df.count(), 1))
-        columns = dict.fromkeys(map(key_name, [*lead, *rest]))
-        keys = df.select(*columns).sample(fraction, seed=0).select(key.alias("key"))
-        evenly_spaced = f"""filter(
-            sort_array(collect_list(key)), (key, index) -> (index + 1) % {SAMPLES_PER_CUT} = 0)"""
-        (json_cuts,) = keys.selectExpr(f"transform({evenly_spaced}, cut -> to_json(cut))").first()
-        return cls(key, keys.schema["key"].dataType.toNullable(), json_cuts)
+        return cls.sample_each(df, [(lead, rest)])[0]
 
-    def assign(self, df: DataFrame) -> DataFrame:
-        """Add the ``BLOCK`` column, found by binary search among the cuts.
+    @classmethod
+    def sample_each(
+        cls, df: DataFrame, orders: Sequence[tuple[Order, Order]], rows: int | None = None
+    ) -> list["Blocks"]:
+        """``sample`` for several orders in one pass. ``rows`` is about the row count, if known."""
+        wanted = min(CUTS_PER_TASK * shuffle_partitions(df.sparkSession), MAX_CUTS)
+        rows = df.count() if rows is None else rows
+        fraction = min(1.0, wanted * SAMPLES_PER_CUT / max(rows, 1))
+        columns = dict.fromkeys(key_name(key) for lead, rest in orders for key in [*lead, *rest])
+        keys = [
+            F.struct(sort_struct(*lead).alias("lead"), sort_struct(*rest).alias("rest"))
+            for lead, rest in orders
+        ]
+        named = [key.alias(f"key_{index}") for index, key in enumerate(keys)]
+        sampled = df.select(*columns).sample(fraction, seed=0).select(named)
+        is_cut = f"(key, index) -> (index + 1) % {SAMPLES_PER_CUT} = 0"
+        evenly_spaced = [
+            f"transform(filter(sort_array(collect_list({name})), {is_cut}), cut -> to_json(cut))"
+            for name in sampled.columns
+        ]
+        types = [column.dataType.toNullable() for column in sampled.schema]
+        return list(map(cls, keys, types, sampled.selectExpr(evenly_spaced).first()))
+
+    def assign(self, df: DataFrame, name: str = BLOCK) -> DataFrame:
+        """Add each row's block, found by binary search among the cuts.
 
         Each step is a projection of its own, which keeps it in generated code. It settles one bit
         of the number of cuts passed, and holds only the cuts that can decide that bit.
@@ -70,7 +86,7 @@ class Blocks:
             .otherwise(_BETWEEN_CUTS)
         )
         block = computed_once(F.shiftleft(passed, 2).bitwiseOR(side))
-        return df.withColumn(BLOCK, block).drop("_key", "_passed")
+        return df.withColumn(name, block).drop("_key", "_passed")
 
     def split_run(self) -> Column:
         """From ``BLOCK`` alone, the run that a block is a piece of; null if it holds whole runs."""

@@ -24,6 +24,7 @@ def running_totals(
     sums: Mapping[str, str] | None = None,
     greatest_before: Mapping[str, str] | None = None,
     like: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Number the rows of each ``by`` group in ``order`` and accumulate columns along the way.
 
@@ -37,10 +38,15 @@ def running_totals(
 
     Choosing blocks reads ``df`` twice. When that is costly, pass as ``like`` a cheaper table
     whose ``by`` and ``order`` columns are distributed much the same.
+
+    With ``distinct``, copies of a row are dropped first, in the shuffle that the window needs
+    anyway. All copies then meet in one task, so none may be very common.
     """
     sums, greatest_before = sums or {}, greatest_before or {}
     blocks = Blocks.sample(df if like is None else like, by, order)
     blocked = blocks.assign(df)
+    if distinct:
+        blocked = blocked.repartition(BLOCK).distinct()
 
     earlier_blocks = (
         Window.partitionBy("_run").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.ordering import Descending
-from tillbook.operators.ranking import global_rank
+from tillbook.operators.ranking import Ranking, global_ranks
+from tillbook.operators.skew import salted_join
 from tillbook.schema import LINE_COLUMNS
 from tillbook.sources.scratch import materialize
 from tillbook.star.derive import round_amounts
@@ -60,17 +61,24 @@ def merged_lines_audit(raw: DataFrame) -> DataFrame:
 
 
 def order_conflicts(raw: DataFrame) -> DataFrame:
-    """Orders whose rows disagree on customer, order date or ship mode. Nulls never conflict."""
+    """Orders whose rows disagree on customer, order date or ship mode. Nulls never conflict.
+
+    An order conflicts if a column's least and greatest values differ. Only the rows of those few
+    orders are then expanded for the distinct counts.
+    """
+    counted = {"customers": "customer_id", "order_dates": "order_date", "ship_modes": "ship_mode"}
+    rows = raw.where(F.col("order_id").isNotNull()).select("order_id", *counted.values())
+    differs = F.greatest(*[F.min(name) != F.max(name) for name in counted.values()])
+    conflicting = materialize(
+        rows.groupBy("order_id").agg(differs.alias("differs")).where("differs").select("order_id")
+    )
     return (
-        raw.where(F.col("order_id").isNotNull())
+        salted_join(rows, conflicting, "order_id", "semi")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("raw_rows"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.count_distinct("order_date").alias("order_dates"),
-            F.count_distinct("ship_mode").alias("ship_modes"),
+            *[F.count_distinct(column).alias(name) for name, column in counted.items()],
         )
-        .where(F.greatest("customers", "order_dates", "ship_modes") > 1)
     )
 
 
@@ -87,7 +95,8 @@ def join_inflation_audit(raw: DataFrame) -> DataFrame:
             times_copies("total_sales").alias("inflated_sales"),
         )
     )
-    ranked = global_rank(
-        materialize(totals), Descending("true_sales"), ["customer_id"], rank="true_rank"
+    return global_ranks(
+        materialize(totals),
+        Ranking(Descending("true_sales"), ["customer_id"], rank="true_rank"),
+        Ranking(Descending("inflated_sales"), ["customer_id"], rank="inflated_rank"),
     )
-    return global_rank(ranked, Descending("inflated_sales"), ["customer_id"], rank="inflated_rank")

@@ -21,8 +21,13 @@ def _any_null(*columns: str) -> Column:
 
 
 def conflicting_row_ids(raw: DataFrame) -> DataFrame:
-    """The row ids that different rows share. Exact copies are no conflict."""
-    versions = raw.select(*SALES_COLUMNS).distinct().groupBy("row_id").count()
+    """The row ids that different rows share. Exact copies are no conflict.
+
+    Only ids are shuffled to find those that repeat; whole rows are compared for those alone.
+    """
+    repeated = materialize(raw.groupBy("row_id").count().where("count > 1").select("row_id"))
+    suspects = salted_join(raw.select(*SALES_COLUMNS), repeated, "row_id", "semi")
+    versions = suspects.distinct().groupBy("row_id").count()
     return versions.where(F.col("count") > 1).select("row_id")
 
 
@@ -49,7 +54,7 @@ def with_failed_checks(raw: DataFrame) -> DataFrame:
 
 def validate_sales_rows(raw: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Store each row in the clean or the quarantine table; return the failures per check."""
-    checked = with_failed_checks(raw)
+    checked = materialize(with_failed_checks(raw))
     passed = F.col("reasons") == ""
     warehouse.table(CLEAN_TABLE).replace(checked.where(passed).drop("reasons"))
     quarantine = warehouse.table(QUARANTINE_TABLE)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOTAL, rounded_mean
 from tillbook.functions.ordering import Descending, sort_columns
-from tillbook.operators.ranking import global_rank
+from tillbook.operators.ranking import Ranking, global_rank, global_ranks
 from tillbook.operators.selection import above_mean, top_n, top_ranked
 from tillbook.sources.scratch import materialize
 from tillbook.star.model import SalesModel
@@ -78,11 +78,10 @@ def customer_scorecard(model: SalesModel, tiles: int = 4) -> DataFrame:
         "total_sales",
         "total_profit",
     )
-    ranked = global_rank(
-        materialize(totals), Descending("total_profit"), ["customer_id"], rank="profit_rank"
-    )
-    ranked = global_rank(
-        ranked, BY_SALES, ROW_IDENTITY, rank="sales_rank", tile="sales_quartile", tiles=tiles
+    ranked = global_ranks(
+        materialize(totals),
+        Ranking(Descending("total_profit"), ["customer_id"], rank="profit_rank"),
+        Ranking(BY_SALES, ROW_IDENTITY, rank="sales_rank", tile="sales_quartile", tiles=tiles),
     )
     return _best_first(
         ranked.select(*totals.columns, "sales_rank", "profit_rank", "sales_quartile")
@@ -134,11 +133,13 @@ def customer_excess_over_average(model: SalesModel) -> DataFrame:
         "customer_id", "customer_name", "segment", "total_sales"
     )
     totals = materialize(totals)
-    mean = F.lit(totals.agg(rounded_mean("total_sales")).first()[0]).cast(TOTAL)
+    customers, mean = totals.agg(F.count("*"), rounded_mean("total_sales")).first()
+    mean = F.lit(mean).cast(TOTAL)
     above = totals.where(F.col("total_sales") > mean).withColumns(
         {"avg_customer_sales": mean, "above_avg_by": F.col("total_sales") - mean}
     )
-    return _best_first(global_rank(above, BY_SALES, ["customer_id"], rank="rank"))
+    by_sales = Ranking(BY_SALES, ["customer_id"], rank="rank")
+    return _best_first(global_ranks(above, by_sales, rows=customers))
 
 
 def customer_shortlists(model: SalesModel, n: int = 5, k: int = 3) -> DataFrame:

@@ -1,11 +1,14 @@
 """Headline figures: how skewed lines are, and how concentrated revenue is."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import exact_ratio, floored_mean, percentage, rounded_mean
 from tillbook.functions.ordering import Descending, sort_columns
 from tillbook.operators.ranking import order_statistics
+from tillbook.operators.skew import salted_join
 from tillbook.reports.orders import best_orders
 from tillbook.sources.scratch import materialize
 from tillbook.star.model import SalesModel
@@ -89,10 +92,17 @@ def top_orders_category_mix(model: SalesModel, n: int = 5) -> DataFrame:
         .limit(n)
     )
     whole_order = ["customer_id", "order_id"]
-    totals = (
+    theirs = materialize(
         model.lines_by_order.dropna(subset=whole_order)
         .join(F.broadcast(largest), whole_order, "semi")
-        .transform(model.with_products, "category", "sub_category")
+        .select("product_id", "sales")
+    )
+    # Only the rows of these lines' products are needed to describe them.
+    sold = theirs.select("product_id").distinct()
+    their_rows = salted_join(model.raw, sold, "product_id", "semi", model.hot_products, ["row_id"])
+    products = replace(model, raw=their_rows).products("category", "sub_category")
+    totals = (
+        salted_join(theirs, products, "product_id")
         .groupBy("category", "sub_category")
         .agg(F.sum("sales").alias("total_sales"))
     )

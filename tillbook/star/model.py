@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import TOTAL, rounded_mean
 from tillbook.functions.ordering import sort_struct, unpack_sort_struct
 from tillbook.operators.skew import HotKeys, find_hot_keys, salted_join
-from tillbook.schema import require_columns
+from tillbook.schema import LINE_COLUMNS, require_columns
 from tillbook.sources.inputs import read_input
 from tillbook.sources.scratch import materialize
 from tillbook.star import derive
@@ -89,6 +89,17 @@ class SalesModel:
             return self.lines
         return derive.build_lines_by_order(self.raw, self._raw_rows)
 
+    @cached_property
+    def lines_with_copies(self) -> DataFrame | None:
+        """The lines before copies are dropped, for work that can drop them in a shuffle of its own.
+
+        None if the lines are stored, or if one has so many copies that they must be merged first.
+        """
+        rows = self.rounded_rows().select(*LINE_COLUMNS)
+        if "order_lines" in self.stored or find_hot_keys(rows, LINE_COLUMNS, self._raw_rows):
+            return None
+        return rows
+
     def customers(self, *attributes: str) -> DataFrame:
         """The id and ``attributes`` of the customer rows that lines are joined to."""
         name = "keyed_customers" if self.is_keyed else "customers"
