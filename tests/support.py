@@ -1,5 +1,6 @@
 """Building small input tables, comparing results, and stopping jobs part-way."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -77,6 +78,30 @@ def export_file(file_id, *records):
     ]
 
 
+def csv_fields(record):
+    """The values of a well-formed record, or None."""
+    field = '(?:"(?:[^"]|"")*"|[^",]*)'
+    if not re.fullmatch(f"{field}(?:,{field})*", record):
+        return None
+    fields = re.findall(f"({field}),", record + ",")
+    return [value[1:-1].replace('""', '"') if '"' in value else value for value in fields]
+
+
+def read_line_by_line(text):
+    """Each record under the header: its first line's number, its text, and its values if sound."""
+    lines = text.split("\n")[:-1]
+    width, first = len(csv_fields(lines[0].removesuffix("\r")) or ()), 1
+    while first < len(lines):
+        end, quotes = first + 1, lines[first].count('"')
+        while quotes % 2 and end < len(lines):
+            end, quotes = end + 1, quotes + lines[end].count('"')
+        values = csv_fields("\n".join(lines[first:end]).removesuffix("\r"))
+        if values is None or len(values) != width:
+            end, values = first + 1, None
+        yield first + 1, "\n".join(lines[first:end]).removesuffix("\r"), values
+        first = end
+
+
 def arrow_table(rows, table="sales_raw"):
     types = {
         "content": pa.binary(),

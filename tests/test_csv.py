@@ -1,14 +1,25 @@
 """Reading real CSV files, and loading exports. All records are made up, some broken on purpose."""
 
+import random
 from datetime import date
 
 import pytest
 
-from tests.support import HEADER, bag, csv_record, export_file, frame, row, rows_of, settings
+from tests.support import (
+    HEADER,
+    bag,
+    csv_record,
+    export_file,
+    frame,
+    read_line_by_line,
+    row,
+    rows_of,
+    settings,
+)
 from tillbook.plans import load
 from tillbook.schema import SchemaError
-from tillbook.sources.csv_files import read_sales_csv, write_sales_csv
-from tillbook.sources.export_files import read_export_records
+from tillbook.sources.csv_files import MalformedCsvError, read_sales_csv, write_sales_csv
+from tillbook.sources.export_files import file_lines, read_export_records
 from tillbook.sources.text_import import conform_schema, normalize_headers
 
 
@@ -55,11 +66,26 @@ def test_a_bad_header_names_the_column(spark, tmp_path, header, message):
         read_sales_csv(spark, write_file(tmp_path / "a.csv", header))
 
 
-def test_files_with_different_layouts_fail_instead_of_shifting_columns(spark, tmp_path):
+def test_each_file_is_matched_by_its_own_header(spark, tmp_path):
     write_file(tmp_path / "a.csv", HEADER, csv_record())
-    write_file(tmp_path / "b.csv", HEADER.replace("Sales,Quantity", "Quantity,Sales"), csv_record())
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_sales_csv(spark, str(tmp_path)).collect()
+    swapped = HEADER.replace("Sales,Quantity", " Quantity , Sales").upper()
+    write_file(tmp_path / "b.csv", swapped, csv_record(sales=2, quantity=30))
+    sales = read_sales_csv(spark, str(tmp_path))
+    assert sorted(rows_of(sales.select("sales", "quantity"))) == [(10, 1), (30, 2)]
+
+
+@pytest.mark.parametrize(("city", "reason"), [('"Alder', "bad_quoting"), ("Al,der", "field_count")])
+def test_a_damaged_record_fails_the_read_naming_file_and_line(spark, tmp_path, city, reason):
+    records = [csv_record(), csv_record(city=city), *[csv_record(product_name='"a,b"')] * 8]
+    with pytest.raises(MalformedCsvError, match=f"a.csv, line 3: {reason}"):
+        read_sales_csv(spark, write_file(tmp_path / "a.csv", HEADER, *records))
+
+
+def test_a_value_of_500_lines_loads_whole_and_adds_no_row(spark, tmp_path):
+    name = "\n".join([csv_record(row_id=999)] * 500)
+    records = [csv_record(), csv_record(row_id=2, product_name=f'"{name}"')]
+    sales = read_sales_csv(spark, write_file(tmp_path / "a.csv", HEADER, *records))
+    assert sorted(rows_of(sales.select("row_id", "product_name"))) == [(1, "Desk"), (2, name)]
 
 
 def test_a_text_import_must_have_every_column(spark):
@@ -114,10 +140,19 @@ def test_stray_quotes_do_not_swallow_other_records(spark, tmp_path, line_end):
     assert found == list(zip([1, 2, 3, 4, 6, 7, 8, 11, 14, 16], records))
 
 
-def test_files_that_were_glued_together_keep_recognisable_headers(spark, tmp_path):
+def test_a_byte_order_mark_stays_as_it_does_in_a_table_of_records(spark, tmp_path):
     marked = "\xef\xbb\xbf" + HEADER
     found = records_in(spark, write_file(tmp_path / "a.csv", marked, "1", marked, "2"))
-    assert found == [(1, HEADER), (2, "1"), (3, HEADER), (4, "2")]
+    assert found == [(1, marked), (2, "1"), (3, marked), (4, "2")]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_random_quoting_is_cut_as_a_reader_going_line_by_line_would(spark, tmp_path):
+    pieces = ["a", ",", '"', '""', "\n", "\n", "\r\n", ',"\n', '\n",', 'a,"b\nc"\n']
+    text = "a,b\n" + "".join(random.Random(0).choices(pieces, k=6000)) + "\n"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = records_in(spark, write_file(tmp_path / "a.csv", text, line_end=""))
+    assert found[1:] == [(number, record) for number, record, _ in read_line_by_line(text)]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -125,6 +160,7 @@ def test_one_file_is_cut_into_records_by_many_tasks(spark, tmp_path):
     records = [f'{n},"a\n{"x" * (n % 40)}\nz"' if n % 3 else f"{n},plain" for n in range(900)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         found = records_in(spark, write_file(tmp_path / "a.csv", *records))
+        assert file_lines(spark.read, str(tmp_path)).select("split").distinct().count() > 8
     assert [content for _, content in found] == records
 
 
@@ -140,3 +176,23 @@ def test_a_second_load_replaces_the_first_and_accounts_for_every_record(spark, w
     assert report == load.LoadReport(2, 1, dict.fromkeys(reasons, 1))
     rejects = warehouse.table(load.REJECTS_TABLE).read()
     assert (1, 6, "bad_quoting", broken.encode()) in rows_of(rejects)
+
+
+def test_files_are_loaded_wholly_or_not_at_all(spark, warehouse, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    two_lines, stray = csv_record(product_name='"two\nlines"'), csv_record(city='"Alder')
+    write_file(folder / "a.csv", HEADER, two_lines, "", HEADER, csv_record(sales=5))
+    write_file(folder / "b.csv", HEADER, two_lines, stray, csv_record(), "1,2")
+    write_file(folder / "c.csv", HEADER.replace("City", "Town"), two_lines, "")
+    write_file(folder / "d.csv", HEADER)
+    files = load.load_whole_files(read_export_records(spark, str(folder)), warehouse)
+    assert rows_of(files.orderBy("file_id").drop("file_id")) == [
+        (True, 2, 15, 0, None),
+        (False, 2, 20, 2, 4),
+        (False, 0, None, 4, 1),
+        (True, 0, None, 0, None),
+    ]
+    assert sorted(rows_of(warehouse.table("sales_raw").read().select("sales"))) == [(5,), (10,)]
+    bad_lines = warehouse.table(load.BAD_LINES_TABLE).read().drop("file_id")
+    assert (4, "bad_quoting", stray.encode()) in rows_of(bad_lines)

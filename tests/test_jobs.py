@@ -17,9 +17,11 @@ from tests.support import (
 from tillbook.functions.money import plain_numbers
 from tillbook.plans import analysis, corrections, deliveries, sql, star_schema
 from tillbook.schema import SchemaError
+from tillbook.sources.csv_files import stream_sales_csv
 from tillbook.sources.inputs import read_input
 from tillbook.star.derive import STAR_TABLES
 from tillbook.star.model import Counting
+from tillbook.streaming.tables import DropFolderLoader
 
 OUTPUTS = [*analysis.TABLES, *[f"reports/{name}" for name in analysis.REPORTS]]
 
@@ -58,6 +60,41 @@ def test_the_analysis_of_csv_files_resumes_and_follows_new_exports(spark, tmp_pa
     assert total_sales() == 2 * 15
 
 
+def test_another_analysis_keeps_streamed_rows_and_corrections(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    monkeypatch.setattr(analysis, "REPORTS", {"yearly_sales": analysis.REPORTS["yearly_sales"]})
+    raw = warehouse.table("sales_raw")
+
+    def deliver(folder, *row_ids):
+        records = [HEADER, *[csv_record(row_id=number, sales=number) for number in row_ids]]
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / f"{row_ids[0]}.csv").write_text("\n".join(records))
+        return str(tmp_path / folder)
+
+    def analyse():
+        analysis.run_sales_analysis(spark, exports, warehouse.root, rebuild_stale=True)
+        row_ids = sorted(line.row_id for line in raw.read().collect())
+        assert warehouse.table("reports/yearly_sales").read().first().total_sales == sum(row_ids)
+        return row_ids
+
+    exports = deliver("exports", 1, 2)
+    assert analyse() == [1, 2]
+    DropFolderLoader(warehouse).catch_up(stream_sales_csv(spark, deliver("drop", 3)))
+    deletes = [change(number, "delete", row_id=number) for number in (2, 4, 7)]
+    corrections.merge_corrections(warehouse, frame(spark, deletes, "sales_corrections"))
+    for label in ("late#0", "late#1", "late#1"):
+        late = frame(spark, [row(row_id=4, sales=4)])
+        corrections.CorrectedSales(warehouse).append(late, label)
+    assert analyse() == [1, 3]
+
+    written = versions(warehouse, OUTPUTS)
+    raw.compact()
+    assert analyse() == [1, 3] and versions(warehouse, OUTPUTS) == written
+    deliver("exports", 6, 7)
+    assert analyse() == [1, 3, 6]
+
+
 def test_the_star_needs_every_column(spark, warehouse):
     with pytest.raises(SchemaError, match="postal_code"):
         star_schema.create_star(warehouse, frame(spark, [row()]).drop("postal_code"))
@@ -144,6 +181,26 @@ def test_only_touched_months_are_rewritten(spark, warehouse):
     assert january and lines.read(["2016-01-01"]).inputFiles() == january
 
 
+def test_a_month_filled_by_an_upsert_that_has_since_lost_is_cleared(spark, warehouse):
+    raw = frame(spark, [row(row_id=1), row(row_id=2, sales=2)])
+    lines = deliveries.store_order_lines(warehouse, raw)
+    log = [change(1, "upsert", order_date="2016-05-05"), change(2, "delete")]
+    for length in (1, 2):
+        changes = frame(spark, log[:length], "sales_corrections")
+        months = corrections.rebuild_changed_months(lines, raw, changes)
+    assert rows_of(lines.read().select("order_date", "sales")) == [(date(2016, 3, 1), 2)]
+    assert (date(2016, 5, 1), 1, 0, None, False) in rows_of(months)
+
+
+def test_a_month_that_gains_deliveries_keeps_one_log_entry(spark, warehouse):
+    feed = [row(delivery_id=n, received_at="2018-01-09", order_id=f"O{n}") for n in range(3)]
+    deliveries.append_new_lines(warehouse, frame(spark, feed[:1], "sales_feed"))
+    with stopped_while_writing(deliveries.LOADS_TABLE):
+        deliveries.append_new_lines(warehouse, frame(spark, feed[:2], "sales_feed"))
+    loads = deliveries.append_new_lines(warehouse, frame(spark, feed, "sales_feed"))
+    assert rows_of(loads) == [(date(2018, 1, 1), 3, 3, 3)]
+
+
 def test_stopped_loads_neither_lose_nor_double_lines(spark, warehouse, awkward_dir):
     lines = deliveries.store_order_lines(warehouse, read_input(spark, awkward_dir))
     feed = read_input(spark, awkward_dir, "sales_feed")

@@ -2,14 +2,17 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    HEADER,
     arrow_table,
     assert_matches_sql,
     bag,
+    csv_record,
     frame,
     row,
     rows_of,
@@ -17,6 +20,7 @@ from tests.support import (
     stopped_while_writing,
 )
 from tillbook.functions.money import plain_numbers
+from tillbook.plans.corrections import refresh_customer_totals, store_customer_totals
 from tillbook.sources.csv_files import stream_sales_csv, write_sales_csv
 from tillbook.sources.inputs import read_input
 from tillbook.star.derive import DERIVATIONS
@@ -35,6 +39,7 @@ from tillbook.streaming.totals import (
 def run_roughly(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
     """Run a job over three shuffled files, crashing once between its state and its output."""
     monkeypatch.setattr(StreamJob, "batches_between_compactions", 1)
+    monkeypatch.setattr(StreamJob, "removes_superseded", True)
     folder = tmp_path / "feed"
     folder.mkdir()
     feed = pq.read_table(f"{awkward_dir}/sales_feed.parquet")
@@ -133,3 +138,51 @@ def test_the_drop_folder_loads_each_file_once(spark, warehouse, tmp_path):
         catch_up()
     for _ in range(2):
         assert bag(catch_up()) == bag(wave.union(wave))
+
+
+def test_bad_headers_and_records_are_set_aside_without_stopping_the_drop_folder(
+    spark, warehouse, tmp_path
+):
+    # These files are damaged on purpose.
+    files = {
+        "untidy": [HEADER.upper().replace(",", " , "), csv_record(row_id=1)],
+        "lacking": [HEADER.replace(",Profit", ""), "a", "b"],
+        "damaged": [HEADER, csv_record(city='"Al'), csv_record(row_id=2), csv_record(city="A,l")],
+    }
+    (tmp_path / "drop").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "drop" / name).write_text("\n".join(lines))
+    loaded = DropFolderLoader(warehouse).catch_up(stream_sales_csv(spark, str(tmp_path / "drop")))
+    assert sorted(rows_of(loaded.select("row_id", "quantity"))) == [(1, 1), (2, 1)]
+    assert bag(warehouse.table("drop_folder_rejects").read().select("reason")) == {
+        ("bad_header",): 2,
+        ("bad_quoting",): 1,
+        ("field_count",): 1,
+    }
+
+
+@pytest.mark.parametrize("customers", [60, 600])
+def test_an_update_writes_as_many_rows_however_long_the_history(spark, warehouse, customers):
+    def orders(order, count, **values):
+        rows = [
+            row(customer_id=f"C{n}", order_id=f"{order}{n}", row_id=n, **values)
+            for n in range(count)
+        ]
+        return frame(spark, rows, "sales_feed")
+
+    def stored_rows():
+        files = Path(warehouse.root).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    history, totals = orders("A", customers), warehouse.table("totals")
+    jobs = [CustomerTotalsStream(warehouse), SecondPurchases(warehouse, history)]
+    store_customer_totals(totals, history)
+    for job in jobs:
+        job.process(orders("B", customers, placed_at="2018-01-05"), "batch#0")
+    before = stored_rows()
+    for job in jobs:
+        job.process(orders("C", 5, placed_at="2018-01-01"), "batch#1")
+    deletes = orders("A", 5).selectExpr("*", "1 change_id", "1 changed_at", "'delete' change_type")
+    refresh_customer_totals(totals, history, deletes)
+    # Five each of lines, orders, live totals, second purchases and refreshed totals.
+    assert stored_rows() - before == 25

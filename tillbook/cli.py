@@ -8,8 +8,8 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import analysis, corrections
-from tillbook.plans.load import RAW_TABLE
+from tillbook.plans import analysis, corrections, star_schema
+from tillbook.plans.raw_sales import RAW_TABLE
 from tillbook.session import build_session
 from tillbook.sources.csv_files import stream_sales_csv
 from tillbook.sources.warehouse import Warehouse
@@ -18,6 +18,7 @@ from tillbook.streaming import alerts, tables, totals
 from tillbook.streaming.base import read_feed
 
 FEED_JOBS = {
+    "raw-table": tables.FeedLoader,
     "star-schema": tables.StarSchemaStream,
     "customer-totals": totals.CustomerTotalsStream,
     "daily-region-sales": totals.DailyRegionSalesStream,
@@ -74,6 +75,7 @@ def _analyse(arguments: argparse.Namespace) -> None:
         arguments.warehouse,
         arguments.counting,
         arguments.rebuild_stale,
+        arguments.source,
     ).show(truncate=False)
 
 
@@ -90,6 +92,10 @@ def _correct(arguments: argparse.Namespace) -> None:
     print(f"{RAW_TABLE} has {corrected.count()} rows")
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    star_schema.publish_star(Warehouse(build_session(), arguments.warehouse), arguments.namespace)
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, arguments.warehouse)
@@ -100,6 +106,7 @@ def _stream(arguments: argparse.Namespace) -> None:
         job, read = HISTORY_JOBS[arguments.job](warehouse, history), read_feed
     else:
         job, read = FEED_JOBS[arguments.job](warehouse), read_feed
+    job.removes_superseded = arguments.remove_superseded
     stream = read(spark, arguments.source)
     if arguments.every:
         job.start(stream, processingTime=arguments.every).awaitTermination()
@@ -117,7 +124,13 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     analyse = command("analyse", _analyse, "load CSV exports and write the main reports")
-    analyse.add_argument("exports", help="a CSV file, a folder of them, or a table of records")
+    analyse.add_argument("exports", help="a CSV file, a folder of them, or a Parquet table")
+    analyse.add_argument(
+        "--source",
+        choices=list(analysis.Source),
+        default=analysis.Source.CSV,
+        help="whole-csv refuses files with a bad line; records and table are Parquet",
+    )
     report = command("report", _report, "write the main reports from the stored raw table")
     for reporting in (analyse, report):
         reporting.add_argument(
@@ -139,9 +152,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[DROP_FOLDER_JOB, *FEED_JOBS, *HISTORY_JOBS])
     stream.add_argument("source", help="the drop folder, or the folder of the Parquet feed")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument(
+        "--remove-superseded", action="store_true", help="delete files that this run has replaced"
+    )
 
-    for storing in (analyse, report, correct, stream):
+    publish = command("publish", _publish, "give the stored tables permanent catalog names")
+    for storing in (analyse, report, correct, stream, publish):
         storing.add_argument("warehouse", help="the folder of the stored tables and reports")
+    publish.add_argument("namespace", help="the catalog database in which the names are made")
 
     query = command("query", _run_query, "run one query over a folder of Parquet tables")
     query.add_argument("name", choices=available_queries(), metavar="name")

@@ -1,12 +1,14 @@
 """The whole analysis in one call: CSV exports in; tables, sixteen reports and audits out."""
 
 import logging
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.plans import star_schema
-from tillbook.plans.load import RAW_TABLE, load_sales_csv
+from tillbook.plans.load import load_sales_csv, load_whole_files
+from tillbook.plans.raw_sales import RAW_TABLE, CorrectedSales
 from tillbook.plans.steps import fingerprint, for_each_concurrently
 from tillbook.quality.profiles import table_row_counts
 from tillbook.reports import customers, markets, orders, trends
@@ -39,12 +41,38 @@ REPORTS = {
 TABLES = (RAW_TABLE, *STAR_TABLES)
 
 
-def _load_if_changed(warehouse: Warehouse, input_path: str) -> None:
-    """Load the exports, unless the raw table came from files of the same names, sizes and times."""
-    files = warehouse.spark.read.load(input_path, "binaryFile", recursiveFileLookup=True)
-    (label,) = files.agg(fingerprint("path", "length", "modificationTime")).first()
-    if not warehouse.table(RAW_TABLE).holds(label):
-        load_sales_csv(read_export_records(warehouse.spark, input_path), warehouse, label)
+class Source(StrEnum):
+    """What the input of an analysis holds."""
+
+    CSV = "csv"
+    """CSV files. Damaged records are set aside."""
+
+    WHOLE_CSV = "whole-csv"
+    """CSV files. One with a damaged record is refused whole."""
+
+    RECORDS = "records"
+    """The records of CSV files, as a Parquet table."""
+
+    TABLE = "table"
+    """Typed sales rows, as a Parquet table."""
+
+
+def _load_if_changed(warehouse: Warehouse, path: str, source: Source) -> None:
+    """Load the input, unless the last extract came from files of these names, sizes and times."""
+    spark = warehouse.spark
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    mark = f"{source} {files.agg(fingerprint('path', 'length', 'modificationTime')).first()[0]}"
+    if CorrectedSales(warehouse).has_extract(mark):
+        return
+    match source:
+        case Source.CSV:
+            load_sales_csv(read_export_records(spark, path), warehouse, mark)
+        case Source.WHOLE_CSV:
+            load_whole_files(read_export_records(spark, path), warehouse, mark)
+        case Source.RECORDS:
+            load_sales_csv(spark.read.parquet(path), warehouse, mark)
+        case Source.TABLE:
+            star_schema.store_raw(warehouse, spark.read.parquet(path), mark)
 
 
 def _audit(warehouse: Warehouse, stage: str, label: str) -> None:
@@ -67,10 +95,17 @@ def _write_reports(warehouse: Warehouse, counting: Counting, label: str) -> None
     for_each_concurrently(warehouse.spark, write, pending)
 
 
+def stored_outputs(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The four tables and sixteen reports of an analysis as they are now, by name."""
+    tables = {name: warehouse.table(name).read() for name in TABLES}
+    return tables | {name: warehouse.table(f"reports/{name}").read() for name in REPORTS}
+
+
 def report_on_warehouse(
     warehouse: Warehouse, counting: Counting = Counting.KEYED, rebuild_stale: bool = False
 ) -> DataFrame:
     """The part of ``run_sales_analysis`` that starts from the stored raw table."""
+    CorrectedSales(warehouse).compact()
     star_schema.create_star(warehouse, names=list(DERIVATIONS))
     if rebuild_stale:
         star_schema.rebuild_stale_tables(warehouse)
@@ -83,10 +118,8 @@ def report_on_warehouse(
     _write_reports(warehouse, counting, label)
     _audit(warehouse, "at_end", label)
 
-    outputs = {name: warehouse.table(name).read() for name in TABLES}
-    outputs |= {name: warehouse.table(f"reports/{name}").read() for name in REPORTS}
     kind = F.when(F.col("tbl").isin(*TABLES), "table").otherwise("report")
-    counts = table_row_counts(outputs)
+    counts = table_row_counts(stored_outputs(warehouse))
     return counts.select(F.col("tbl").alias("output"), kind.alias("kind"), "rows")
 
 
@@ -96,13 +129,14 @@ def run_sales_analysis(
     output_path: str,
     counting: Counting = Counting.KEYED,
     rebuild_stale: bool = False,
+    source: Source = Source.CSV,
 ) -> DataFrame:
     """Load the exports, build the star and write all reports; return each output's row count.
 
-    ``input_path`` holds CSV files, or their records as a Parquet table. Run it again after a stop
-    and it does only what is unfinished. New exports replace the raw table, but derived tables
-    that exist are kept, with a warning, unless ``rebuild_stale`` is set.
+    Run it again after a stop and it does only what is unfinished. New exports replace the earlier
+    ones; rows streamed in and corrections merged since then stay either way. Derived tables that
+    exist are kept, with a warning if they are stale, unless ``rebuild_stale`` is set.
     """
     warehouse = Warehouse(spark, output_path)
-    _load_if_changed(warehouse, input_path)
+    _load_if_changed(warehouse, input_path, Source(source))
     return report_on_warehouse(warehouse, counting, rebuild_stale)

@@ -33,22 +33,36 @@ def store_order_lines(warehouse: Warehouse, raw: DataFrame) -> Table:
     return lines
 
 
+def _one_entry_per_month(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("load_month").agg(
+        F.max("delivered").alias("delivered"),
+        F.sum("inserted").alias("inserted"),
+        F.max("table_rows").alias("table_rows"),
+    )
+
+
 def append_new_lines(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Load the feed one month of arrival at a time, never storing a line twice; return the log.
 
     A load searches only the order months that it brings. One that was stopped after its lines
-    were stored gets its log entry on the next run; one that is in the log is skipped.
+    were stored gets its log entry on the next run; one that is in the log is skipped. A month that
+    has gained deliveries is loaded again, and its one entry then counts both loads.
     """
     lines, loads = warehouse.table(LINES_TABLE), warehouse.table(LOADS_TABLE)
     table_rows = None
     for batch in monthly_batches(feed, "received_at", "delivery_id"):
         if loads.holds(batch.label):
             continue
+        earlier = lines.last_labels().get(str(batch.month), batch.label)
+        is_logged = earlier == batch.label or loads.holds(earlier)
+        unlogged = 0 if is_logged else lines.read(label=earlier).count()
         new_lines = lines.append_unseen(build_order_lines(batch.rows), batch.label, BY_ORDER_MONTH)
         inserted = new_lines.count()
         table_rows = lines.read().count() if table_rows is None else table_rows + inserted
+        inserted += unlogged
         counts = {"delivered": batch.size, "inserted": inserted, "table_rows": table_rows}
-        loads.append(_log_entry(warehouse.spark, load_month=batch.month, **counts), batch.label)
+        entry = _log_entry(warehouse.spark, load_month=batch.month, **counts)
+        loads.merge(entry, _one_entry_per_month, batch.label)
     return loads.read() if loads.exists() else _log_entry(warehouse.spark).limit(0)
 
 

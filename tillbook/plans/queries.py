@@ -8,21 +8,45 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import plain_numbers
 from tillbook.plans import analysis, corrections, deliveries, load, star_schema
+from tillbook.plans.analysis import Source
+from tillbook.plans.raw_sales import RAW_TABLE
+from tillbook.quality.profiles import table_totals
 from tillbook.sources.inputs import input_path, read_input
 from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.base import read_feed
+from tillbook.streaming.tables import FeedLoader
 
 
 def run_sales_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis on ``sales_csv``, and list its tables and reports with row counts."""
-    output_path = Warehouse.scratch(spark).root
-    return analysis.run_sales_analysis(spark, input_path(data_dir, "sales_csv"), output_path)
+    records, output_path = input_path(data_dir, "sales_csv"), Warehouse.scratch(spark).root
+    return analysis.run_sales_analysis(spark, records, output_path, source=Source.RECORDS)
+
+
+def refresh_sales_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse ``sales_raw``, take in the feed and the corrections, and refresh every output."""
+    warehouse, extract = Warehouse.scratch(spark), input_path(data_dir, "sales_raw")
+
+    def analyse(stage: str) -> DataFrame:
+        analysis.run_sales_analysis(
+            spark, extract, warehouse.root, rebuild_stale=True, source=Source.TABLE
+        )
+        totals = table_totals(analysis.stored_outputs(warehouse))
+        return totals.toDF("output", f"rows_{stage}", f"sales_{stage}")
+
+    before = analyse("before")
+    FeedLoader(warehouse).catch_up(read_feed(spark, input_path(data_dir, "sales_feed")))
+    corrections.merge_corrections(warehouse, read_input(spark, data_dir, "sales_corrections"))
+    return before.join(analyse("after"), "output").select(
+        "output", "rows_before", "rows_after", "sales_before", "sales_after"
+    )
 
 
 def load_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports in ``sales_csv`` into the typed raw table, and return its rows."""
     warehouse = Warehouse.scratch(spark)
     load.load_sales_csv(read_input(spark, data_dir, "sales_csv"), warehouse)
-    return plain_numbers(warehouse.table(load.RAW_TABLE).read())
+    return plain_numbers(warehouse.table(RAW_TABLE).read())
 
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,36 @@ _WITH_CORRECTED = f"""{WITH_STAR},
 
 MERGE_CORRECTIONS_SQL = f"{_WITH_CORRECTED} SELECT {PLAIN_SALES_COLUMNS} FROM corrected"
 
+_SALES_COLUMN_OF = {
+    "lines_above_average": "sales",
+    "customer_running_sales": "sales",
+    "top_line_per_customer": "highest_order_sales",
+    "top_order_per_customer": "highest_order_value",
+}
+_REPORT_TOTALS = " UNION ALL ".join(
+    f"""SELECT '{name}', count(*),
+            sum({_SALES_COLUMN_OF.get(name, "total_sales")}::DECIMAL(18, 2))::DOUBLE
+        FROM ({getattr(reports_sql, f"{name.upper()}_SQL")})"""
+    for name in REPORTS
+)
+_OUTPUT_TOTALS = f"""
+    SELECT tbl AS output, rows, CASE tbl
+        WHEN 'sales_raw' THEN (SELECT sum(sales)::DOUBLE FROM sales_raw)
+        WHEN 'order_lines' THEN (SELECT sum(sales)::DOUBLE FROM ({lines_of("sales_raw")}))
+    END AS sales
+    FROM ({TABLE_ROW_COUNTS_SQL}) UNION ALL {_REPORT_TOTALS}"""
+
+REFRESH_SALES_ANALYSIS_SQL = f"""
+    WITH delivered AS MATERIALIZED (
+        SELECT * FROM sales_raw UNION ALL BY NAME SELECT * FROM sales_feed),
+    refreshed AS MATERIALIZED (
+        WITH sales_raw AS (SELECT * FROM delivered)
+        SELECT * FROM ({_WITH_CORRECTED} SELECT * FROM corrected)),
+    later AS (WITH sales_raw AS (SELECT * FROM refreshed) SELECT * FROM ({_OUTPUT_TOTALS}))
+    SELECT output, earlier.rows AS rows_before, later.rows AS rows_after,
+        earlier.sales AS sales_before, later.sales AS sales_after
+    FROM ({_OUTPUT_TOTALS}) AS earlier JOIN later USING (output)"""
+
 REFRESH_CUSTOMER_TOTALS_SQL = f"""{_WITH_CORRECTED}
     SELECT customer_id,
         coalesce(sum(sales) FILTER (NOT is_new), 0)::DOUBLE AS old_sales,

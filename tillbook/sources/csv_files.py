@@ -1,32 +1,29 @@
-"""Folders of well-formed CSV files with one header layout, through Spark's reader and writer.
+"""Writing folders of CSV files, and reading them back whole or not at all.
 
-For deliveries whose files differ or may be damaged, see ``tillbook.sources.csv_records``.
+To load what is sound and set the rest aside instead, see ``tillbook.plans.load``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions.csv import LATIN_1, display_name
 from tillbook.functions.parsing import PARSERS, parse_bigint
-from tillbook.schema import DATE_COLUMNS, INTEGER_COLUMNS, SALES_COLUMNS
-from tillbook.sources.text_import import normalize_headers, normalized_names, type_sales_columns
+from tillbook.schema import DATE_COLUMNS, INTEGER_COLUMNS, SALES_COLUMNS, SchemaError
+from tillbook.sources import csv_records
+from tillbook.sources.export_files import file_lines, read_export_records
+from tillbook.sources.scratch import materialize
 
 EXPORT_HEADERS = tuple(display_name(name) for name in SALES_COLUMNS)
 EXPORT_DATE_FORMAT = "M/d/yyyy"
 
 # Quotes are doubled instead of escaped with a backslash, and white space belongs to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# A file whose header differs from the expected one fails the job instead of shifting columns.
-_CHECKED_HEADER = {"header": True, "enforceSchema": False}
 # Every number that an export can hold must read back.
-_PARSERS = PARSERS | dict.fromkeys(INTEGER_COLUMNS, parse_bigint)
+EXPORT_PARSERS = PARSERS | dict.fromkeys(INTEGER_COLUMNS, parse_bigint)
 
 
-def _text_schema(headers: Sequence[str]) -> StructType:
-    return StructType([StructField(header, StringType()) for header in headers])
+class MalformedCsvError(ValueError):
+    """A record is badly quoted, or has more or fewer fields than its header."""
 
 
 def write_sales_csv(
@@ -40,7 +37,7 @@ def write_sales_csv(
     """Export the 21 sales columns as CSV files with display headers. Nothing is overwritten.
 
     Nulls and empty strings both become empty fields, and a character that ``encoding`` lacks
-    becomes ``?``. A file that may hold quoted newlines is read by one task, hence the size limit.
+    becomes ``?``. Most readers cannot split a file with quoted newlines, hence the size limit.
     """
     dates = {name: F.date_format(name, EXPORT_DATE_FORMAT) for name in DATE_COLUMNS}
     (
@@ -53,37 +50,27 @@ def write_sales_csv(
     )
 
 
-def read_csv_text(
-    spark: SparkSession, path: str, *, encoding: str = LATIN_1, multi_line: bool = True
-) -> DataFrame:
-    """Read a CSV file or folder as text, under the headers exactly as they are written.
+def read_sales_csv(spark: SparkSession, path: str, *, encoding: str = LATIN_1) -> DataFrame:
+    """Read CSV exports as the typed sales table, matching each file's columns by normalised name.
 
-    Turn ``multi_line`` off if no value holds a newline; Spark can then split large files.
+    No record is lost or shifted silently. A missing or repeated column raises a ``SchemaError``,
+    and a damaged record a ``MalformedCsvError``; both name the file. Empty lines and repeats of the
+    header are skipped. ``encoding`` must spell commas, quotes and line ends as ASCII does.
     """
-    options = {**_DIALECT, "encoding": encoding, "multiLine": multi_line}
-    # Read as a data row, because Spark would rename repeated headers before they can be checked.
-    first_row = spark.read.options(**options).csv(path).first() or ()
-    headers = [header or "" for header in first_row]
-    normalized_names(headers)
-    return spark.read.options(**options, **_CHECKED_HEADER).schema(_text_schema(headers)).csv(path)
+    records = read_export_records(spark, path)
+    headers = materialize(csv_records.file_headers(records, encoding))
+    if bad := headers.where("NOT accepted").orderBy("file_id").first():
+        faults = [f"{kind} columns: {bad[kind]}" for kind in ("missing", "repeated") if bad[kind]]
+        raise SchemaError(f"{bad.file_id}: {'; '.join(faults)}")
+    judged = materialize(csv_records.judge_records(records, headers, encoding, EXPORT_PARSERS))
+    if bad := csv_records.bad_lines(judged, headers).orderBy("file_id", "line_no").first():
+        raise MalformedCsvError(f"{bad.file_id}, line {bad.line_no}: {bad.reason}")
+    return csv_records.loadable_rows(judged)
 
 
-def read_sales_csv(
-    spark: SparkSession, path: str, *, encoding: str = LATIN_1, multi_line: bool = True
-) -> DataFrame:
-    """Read CSV exports as the typed sales table, matching columns by their normalised names.
+def stream_sales_csv(spark: SparkSession, path: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+    """The lines of the files that land in a folder, for ``DropFolderLoader``.
 
-    Raises a ``SchemaError`` that names the column if one is missing or two names collide.
+    A batch holds whole files, up to ``bytes_per_batch`` or else a single larger one.
     """
-    text = read_csv_text(spark, path, encoding=encoding, multi_line=multi_line)
-    return type_sales_columns(normalize_headers(text), parsers=_PARSERS)
-
-
-def stream_sales_csv(spark: SparkSession, path: str, *, encoding: str = LATIN_1) -> DataFrame:
-    """The typed rows of the files that land in a folder, which must have the export headers."""
-    text = (
-        spark.readStream.options(**_DIALECT, **_CHECKED_HEADER, encoding=encoding, multiLine=True)
-        .schema(_text_schema(EXPORT_HEADERS))
-        .csv(path)
-    )
-    return type_sales_columns(normalize_headers(text), parsers=_PARSERS)
+    return file_lines(spark.readStream.option("maxBytesPerTrigger", bytes_per_batch), path)

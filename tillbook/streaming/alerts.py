@@ -1,6 +1,7 @@
 """Streams that compare arriving lines with a fixed history.
 
-What they need of the history is stored when the job is first set up, so no batch scans it again.
+What they need of the history is stored by customer when the job is first set up, and a batch looks
+up only its own customers.
 """
 
 from pyspark.sql import DataFrame
@@ -29,15 +30,17 @@ class LargeLineAlerts(StreamJob):
         mean.create_if_absent(build_order_lines(history).agg(floored_mean("sales").alias("sales")))
         self._threshold = F.lit(mean.read().first().sales).cast(MONEY)
         self._known.create_if_absent(self._large_lines(history), partitioning=BY_ORDER_MONTH)
+        bests = round_amounts(history).groupBy("customer_id").agg(F.max("sales"))
         self._bests.create_if_absent(
-            round_amounts(history).groupBy("customer_id").agg(F.max("sales").alias("previous_best"))
+            bests.toDF("customer_id", "previous_best"),
+            partitioning=by_hash(warehouse.spark, "customer_id"),
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
         large = self._large_lines(batch)
         new = unseen_rows(large, self._known.read(self._known.partitions_of(batch)))
         hot_customers = find_hot_keys(batch, "customer_id")
-        alerts = salted_join(new, self._bests.read(), "customer_id", "left", hot_customers)
+        alerts = salted_join(new, self._bests.matching(batch), "customer_id", "left", hot_customers)
         is_record = F.coalesce(F.col("sales") > F.col("previous_best"), F.lit(False))
         self.output.append_unseen(alerts.withColumn("is_record", is_record), label, BY_ORDER_MONTH)
 
@@ -57,7 +60,8 @@ class SecondPurchases(StreamJob):
         super().__init__(warehouse)
         self._watched = self.state("watched")
         self._watched.create_if_absent(
-            only_orders(history).toDF("customer_id", "first_order_id", "first_order_date")
+            only_orders(history).toDF("customer_id", "first_order_id", "first_order_date"),
+            partitioning=by_hash(warehouse.spark, "customer_id"),
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -66,11 +70,12 @@ class SecondPurchases(StreamJob):
             F.col("order_id").alias("second_order_id"),
             F.col("placed_at").alias("second_placed_at"),
         ).dropna()
-        returns = salted_join(orders, self._watched.read(), "customer_id").where(
+        returns = salted_join(orders, self._watched.matching(orders), "customer_id").where(
             F.col("second_order_id") != F.col("first_order_id")
         )
-        by_customer = by_hash(self.warehouse.spark, "customer_id")
-        self.output.merge(self._earliest(returns), self._earliest, label, by_customer)
+        if self.output.exists():
+            returns = returns.unionByName(self.output.matching(orders).drop("days_between"))
+        self.output.upsert(self._earliest(returns), "customer_id", label)
 
     @staticmethod
     def _earliest(returns: DataFrame) -> DataFrame:

@@ -12,7 +12,10 @@ from tillbook.streaming.base import StreamJob
 
 
 class CustomerTotalsStream(StreamJob):
-    """Each customer's lines, exact order count, sales, profit and last order date."""
+    """Each customer's lines, exact order count, sales, profit and last order date.
+
+    A batch looks up only its own orders and customers, and writes only those customers' totals.
+    """
 
     name = "live_customer_totals"
 
@@ -37,8 +40,9 @@ class CustomerTotalsStream(StreamJob):
             new_orders.select("customer_id", F.lit(1).alias("total_orders")),
             allowMissingColumns=True,
         )
-        by_customer = by_hash(spark, "customer_id")
-        self.output.merge(self._add_up(increments), self._add_up, label, by_customer)
+        if self.output.exists():
+            increments = increments.unionByName(self.output.matching(new_lines))
+        self.output.upsert(self._add_up(increments), "customer_id", label)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
