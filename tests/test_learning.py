@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, frame, row, rows_of, run_sql, writ
 from tillbook.learning import customers, forecast, profit, queries, recommendations, sql
 from tillbook.sources.inputs import read_input
 from tillbook.star.model import SalesModel, read_model
+from tillbook.star.sql import WITH_STAR
 
 # For each model, the columns that it learns, and SQL for all its others.
 FIXED_PARTS = {
@@ -72,8 +73,20 @@ def test_the_value_forecast_beats_repeating_last_year(spark, medium_dir):
 
 
 def test_the_profit_model_halves_the_error_of_one_margin(spark, medium_dir):
-    quality = profit.line_profit_model(read_model(spark, medium_dir)).quality
-    assert quality["mean_absolute_error"] <= quality["baseline_mean_absolute_error"] / 2
+    result = profit.line_profit_model(read_model(spark, medium_dir))
+    lines = result.predictions.select("sales", "profit", "predicted_profit").toPandas()
+    lines = lines.dropna().astype(float)
+    ((margin,),) = rows_of(
+        run_sql(
+            f"""{WITH_STAR} SELECT sum(profit) / sum(sales) FROM order_lines
+            WHERE sales + profit IS NOT NULL
+                AND year(order_date) < (SELECT max(year(order_date)) FROM order_lines)""",
+            medium_dir,
+        )
+    )
+    error = (lines.predicted_profit - lines.profit).abs().mean()
+    assert error <= (margin * lines.sales - lines.profit).abs().mean() / 2
+    assert result.quality["mean_absolute_error"] == pytest.approx(error)
 
 
 def test_a_deep_discount_is_predicted_to_lose_money(spark):
@@ -84,8 +97,21 @@ def test_a_deep_discount_is_predicted_to_lose_money(spark):
 
 
 def test_the_sales_forecast_beats_a_flat_mean(spark, large_dir):
-    quality = forecast.sales_forecast(read_model(spark, large_dir)).quality
-    assert quality["absolute_error"] <= 0.8 * quality["baseline_absolute_error"]
+    result = forecast.sales_forecast(read_model(spark, large_dir))
+    months = result.predictions.toPandas()
+    first = months.month.min()
+    flat = run_sql(
+        f"""{WITH_STAR} SELECT sub_category, sum(sales)::DOUBLE / 12 AS flat
+        FROM order_lines JOIN keyed_products USING (product_id)
+        WHERE order_date < DATE '{first}' AND order_date >= DATE '{first}' - INTERVAL 1 YEAR
+        GROUP BY sub_category""",
+        large_dir,
+    )
+    months = months.merge(flat.to_pandas())
+    errors = months[["forecast_sales", "flat"]].sub(months.actual_sales.astype(float), axis=0)
+    error, flat_error = errors.abs().sum()
+    assert error <= 0.8 * flat_error
+    assert result.quality["absolute_error"] == pytest.approx(error)
 
 
 def test_a_purely_seasonal_series_is_forecast_exactly(spark):
@@ -115,6 +141,25 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, medium_dir):
     assert result.quality == {"hits": hits, "baseline_hits": baseline_hits}
 
 
+def test_buyers_of_only_rare_products_get_more_of_their_kind(spark):
+    rng = np.random.default_rng(0)
+    rows = [
+        row(customer_id=f"C{customer}", product_id=f"P{product}")
+        for customer in range(300)
+        for product in rng.choice(300, 25, replace=False)
+    ]
+    rows += [
+        row(customer_id=f"{niche}{customer}", product_id=f"{niche}{product}", sub_category=niche)
+        for niche in "XY"
+        for customer in range(15)
+        for product in rng.choice(12, 4, replace=False)
+    ]
+    raw = frame(spark, [*rows, row(order_date="2017-12-31")])
+    picks = recommendations.product_recommendations(SalesModel(raw)).predictions.collect()
+    kinds = {(pick.customer_id[0], pick.product_id[0]) for pick in picks}
+    assert kinds == {("C", "P"), ("X", "X"), ("Y", "Y")}
+
+
 def test_a_customer_who_has_nearly_everything_gets_the_rest(spark):
     owned = [row(product_id=f"P{n:04d}") for n in range(2500)]
     rest = [row(customer_id="C2", product_id=name) for name in ("Y", "Z")]

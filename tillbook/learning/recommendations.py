@@ -7,15 +7,9 @@ against every product: one who has bought n of them needs only the first n + k.
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    PCA,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StandardScaler,
-)
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.ordering import Descending
@@ -27,55 +21,64 @@ from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 from tillbook.star.model import SalesModel
 
-# Taste is read from purchases of this many best sellers, reduced to this many dimensions.
-TASTE_PRODUCTS = 256
-TASTE_DIMENSIONS = 8
-MAX_TASTE_GROUPS = 16
-MIN_CUSTOMERS_PER_GROUP = 50
+# Taste is the mix of sub-categories and of products bought, each hashed into this many slots.
+TASTE_SLOTS = {"sub_category": 128, "product_id": 512}
+TASTE_GROUPS = 16
 # In a group's ranking, overall popularity weighs as much as this many of its own purchases.
 PRIOR_PURCHASES = 200
 # A customer's candidate places are generated in runs of this length, each in any task.
 PLACES_PER_RUN = 1000
 
 
-def _taste_groups(purchases: DataFrame, popularity: DataFrame, seed: int) -> tuple[DataFrame, int]:
-    """Each customer's ``taste`` group and count of products ``bought``; and the group count."""
-    best_sellers = dict(popularity.orderBy(F.desc("buyers"), "product_id").take(TASTE_PRODUCTS))
-    best_seller = F.when(F.col("product_id").isin(list(best_sellers)), F.col("product_id"))
+def _slot(column: str) -> Column:
+    return F.concat_ws(":", F.lit(column), F.pmod(F.xxhash64(column), F.lit(TASTE_SLOTS[column])))
+
+
+def _taste_groups(purchases: DataFrame, seed: int) -> DataFrame:
+    """Each customer's ``taste`` group, from all purchases, and count of products ``bought``.
+
+    A slot weighs by the logarithm of the customer's purchases in it, and by its rarity overall.
+    """
+    slots = F.explode(F.array(*map(_slot, TASTE_SLOTS))).alias("slot")
+    counted = materialize(
+        purchases.select("customer_id", slots).groupBy("customer_id", "slot").count()
+    )
+    repeated = F.array_repeat("slot", 1 + F.log2("count").cast("int"))
     customers = in_stable_order(
-        purchases.groupBy("customer_id").agg(
-            F.count("*").alias("bought"), F.sort_array(F.collect_list(best_seller)).alias("basket")
+        counted.groupBy("customer_id").agg(
+            (F.sum("count") / len(TASTE_SLOTS)).cast("long").alias("bought"),
+            F.sort_array(F.flatten(F.collect_list(repeated))).alias("basket"),
         )
     )
-    groups = min(MAX_TASTE_GROUPS, customers.count() // MIN_CUSTOMERS_PER_GROUP)
-    if groups < 2 or len(best_sellers) <= TASTE_DIMENSIONS:
-        return customers.select("customer_id", "bought", F.lit(0).alias("taste")), 1
-
-    rarity = Vectors.dense([buyers**-0.5 for buyers in best_sellers.values()])
-    clustering = Pipeline(
-        stages=[
-            CountVectorizerModel.from_vocabulary(list(best_sellers), "basket", "has_bought"),
-            Normalizer(inputCol="has_bought", outputCol="mix"),
-            ElementwiseProduct(inputCol="mix", outputCol="weighted", scalingVec=rarity),
-            PCA(inputCol="weighted", outputCol="reduced", k=TASTE_DIMENSIONS),
-            StandardScaler(inputCol="reduced", outputCol="centred", withMean=True, withStd=False),
-            Normalizer(inputCol="centred", outputCol="features"),
-            KMeans(predictionCol="taste", k=groups, seed=seed, maxIter=10),
+    totals = dict(counted.groupBy("slot").sum("count").collect())
+    if not totals:
+        return customers.select("customer_id", "bought", F.lit(0).alias("taste"))
+
+    stages = []
+    for column, size in TASTE_SLOTS.items():
+        names = [f"{column}:{number}" for number in range(size)]
+        rarity = Vectors.dense([totals.get(name, 1) ** -0.5 for name in names])
+        counts, weighted = f"{column}_counts", f"{column}_weighted"
+        stages += [
+            CountVectorizerModel.from_vocabulary(names, "basket", counts),
+            ElementwiseProduct(inputCol=counts, outputCol=weighted, scalingVec=rarity),
+            Normalizer(inputCol=weighted, outputCol=column),
         ]
-    )
-    grouped = clustering.fit(customers).transform(customers)
-    return materialize(grouped.select("customer_id", "bought", "taste")), groups
+    stages += [
+        VectorAssembler(inputCols=list(TASTE_SLOTS), outputCol="features"),
+        KMeans(predictionCol="taste", k=TASTE_GROUPS, seed=seed, maxIter=10),
+    ]
+    grouped = Pipeline(stages=stages).fit(customers).transform(customers)
+    return materialize(grouped.select("customer_id", "bought", "taste"))
 
 
-def _rankings(
-    purchases: DataFrame, popularity: DataFrame, customers: DataFrame, groups: int
-) -> DataFrame:
+def _rankings(purchases: DataFrame, popularity: DataFrame, customers: DataFrame) -> DataFrame:
     """Every product's ``score`` and ``place`` in each group, and in one more that has no members.
 
     That last group has only overall popularity to go by, which makes its ranking the baseline.
     """
     prior = popularity.select(
-        F.explode(F.sequence(F.lit(0), F.lit(groups))).alias("taste"),
+        F.explode(F.sequence(F.lit(0), F.lit(TASTE_GROUPS))).alias("taste"),
         "product_id",
         F.lit(0).alias("own"),
         (F.col("buyers") * (PRIOR_PURCHASES / max(purchases.count(), 1))).alias("prior"),
@@ -126,18 +129,19 @@ def product_recommendations(
     held_out = F.datediff(model.latest_order_date(), "order_date") < horizon
     first_purchases = materialize(
         model.raw.dropna(subset=["customer_id", "product_id", "order_date"])
+        .withColumn("sub_category", F.when(~held_out, F.col("sub_category")))
         .groupBy("customer_id", "product_id")
-        .agg(F.min("order_date").alias("order_date"))
-        .select("customer_id", "product_id", held_out.alias("held_out"))
+        .agg(F.min("order_date").alias("order_date"), F.min("sub_category").alias("sub_category"))
+        .select("customer_id", "product_id", "sub_category", held_out.alias("held_out"))
     )
     purchases = first_purchases.where("NOT held_out").drop("held_out")
     popularity = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    customers, groups = _taste_groups(purchases, popularity, seed)
-    rankings = _rankings(purchases, popularity, customers, groups)
+    customers = _taste_groups(purchases, seed)
+    rankings = _rankings(purchases, popularity, customers)
 
-    both_ways = customers.withColumn("taste", F.explode(F.array("taste", F.lit(groups))))
+    both_ways = customers.withColumn("taste", F.explode(F.array("taste", F.lit(TASTE_GROUPS))))
     picks = materialize(_first_unbought(both_ways, rankings, purchases, k))
-    is_baseline = F.col("taste") == groups
+    is_baseline = F.col("taste") == TASTE_GROUPS
     quality = (
         picks.join(first_purchases.where("held_out"), ["customer_id", "product_id"], "semi")
         .agg(F.count_if(~is_baseline).alias("hits"), F.count_if(is_baseline).alias("baseline_hits"))
