@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import frame, row, rows_of, run_sql
+from tests.support import bag, frame, row, rows_of, run_sql, settings
 from tillbook.mining.matching import fuzzy_customer_matching
 from tillbook.star.model import SalesModel, read_model
 from tillbook.star.sql import WITH_STAR
@@ -17,20 +17,21 @@ def _respelled(rng, name):
     return rng.choice([name.upper(), f"{family}, {given}", garbled, name.replace("é", "ie")])
 
 
-def _population(rng):
-    """Rows of 900 buyers: 150 registered twice, and 150 others have a namesake elsewhere."""
+def _word(rng):
+    syllables = [rng.choice("bdfgklmnprstvz") + rng.choice("aéiou") for _ in range(3)]
+    return "".join(syllables).title()
 
-    def word():
-        syllables = [rng.choice("bdfgklmnprstvz") + rng.choice("aéiou") for _ in range(3)]
-        return "".join(syllables).title()
 
-    def home():
-        city = rng.randrange(200)
-        return {"city": f"Town {city}", "postal_code": f"{city}-0", "segment": rng.choice("ABC")}
+def _home(rng):
+    city = rng.randrange(200)
+    return {"city": f"Town {city}", "postal_code": f"{city}-0", "segment": rng.choice("ABC")}
 
+
+def _population(rng):
+    """Rows of 900 buyers: 150 registered twice, and 150 others have a namesake elsewhere."""
     rows = []
     for buyer in range(750):
-        name, address = f"{word()} {word()}", home()
+        name, address = f"{_word(rng)} {_word(rng)}", _home(rng)
         rows.append(row(customer_id=f"B{buyer}/1", customer_name=name, **address))
         if buyer < 150:
             if rng.random() < 0.3:
@@ -38,7 +39,7 @@ def _population(rng):
             respelled = _respelled(rng, name)
             rows.append(row(customer_id=f"B{buyer}/2", customer_name=respelled, **address))
         elif buyer < 300:
-            rows.append(row(customer_id=f"N{buyer}/1", customer_name=name, **home()))
+            rows.append(row(customer_id=f"N{buyer}/1", customer_name=name, **_home(rng)))
     return rows
 
 
@@ -51,6 +52,31 @@ def test_second_registrations_are_found_and_namesakes_kept_apart(spark):
     assert ("B700/1", " b700/1", 2, 1.0, 10, 20) in matched
 
 
+def test_buyers_who_changed_city_are_found_by_their_rare_names_under_any_settings(spark):
+    rng = random.Random(1)
+    common = [_word(rng) for _ in range(40)]
+    names = [" ".join(rng.sample(common, 2)) for _ in range(700)]
+    names += [f"{_word(rng)} {_word(rng)}" for _ in range(700)]
+    rows = [
+        row(customer_id=f"{number}/1", customer_name=name, **_home(rng))
+        for number, name in enumerate(names)
+    ]
+    for number in range(680, 800):
+        moved = {"customer_id": f"{number}/2", "city": f"Far {number}", "postal_code": f"F{number}"}
+        rows.append(rows[number] | moved | {"customer_name": _respelled(rng, names[number])})
+    # This id mostly goes by another name.
+    rows += [rows[-1] | {"customer_name": "Aa Trading", "row_id": number} for number in range(5)]
+
+    results = []
+    for partitions in ("4", "200"):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            results.append(bag(fuzzy_customer_matching(SalesModel(frame(spark, rows)))))
+    assert results[0] == results[1]
+    links = [(own, master) for own, master, *_ in results[0] if own != master]
+    right = [own for own, master in links if own.split("/")[0] == master.split("/")[0]]
+    assert len(right) >= 0.8 * 120 and len(right) >= 0.95 * len(links) and "799/2" in right
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.usefixtures("as_if_large")
 def test_buyers_partition_the_customers_and_their_sales(spark, request, tables):

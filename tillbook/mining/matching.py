@@ -6,22 +6,24 @@ comparison after every name has been given to a random other customer, where all
 chance. Evidence that is far more common in the real data than in the decoy marks one buyer. The
 more customers there are, the more coincidences the decoy shows and the stricter matching becomes.
 
+A buyer who has moved shares no address with their earlier id. The evidence is therefore weighed
+separately by the rarity of the name: where hardly any bearers of a name are namesakes, the name
+and the segment suffice.
+
 This is the target-decoy estimate of Elias and Gygi (Nature Methods, 2007), applied to the
 agreement patterns of Fellegi and Sunter, "A theory for record linkage" (JASA, 1969).
 """
 
+import math
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.names import canonical_name, name_skeleton
-from tillbook.functions.ordering import Descending
 from tillbook.mining.identity import with_clusters
 from tillbook.operators.components import link_to_least
-from tillbook.operators.selection import first_per_group
 from tillbook.operators.skew import salted_join
-from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 from tillbook.star.model import SalesModel
 
@@ -31,47 +33,67 @@ EVIDENCE = {
     "address_level": [[], ["city"], ["postal_code"]],
     "segment_level": [[], ["segment"]],
 }
+PATTERN = [*EVIDENCE, "rarity"]
+# A name's rarity is the number of these limits that its expected count of namesakes stays below.
+NAMESAKE_LIMITS = (0.3, 0.03)
+# The decoy passes names on within rings of about this many ids.
+RING_SIZE = 10_000
 # Added to both counts of a pattern, so that a handful of pairs cannot make it look certain.
 PRIOR_PAIRS = 0.5
 
 
 def _profiles(raw: DataFrame) -> DataFrame:
-    """The distinct names, segments and addresses of each id, cleaned, with their row counts."""
+    """The distinct names, segments and addresses of each id, cleaned."""
     return (
         raw.dropna(subset=["customer_id"])
-        .groupBy("customer_id", "customer_name", "segment", "city", "postal_code")
-        .count()
+        .select("customer_id", "customer_name", "segment", "city", "postal_code")
+        .distinct()
         .select(
             "customer_id",
             canonical_name(F.col("customer_name")).alias("name"),
             canonical_name(F.col("city")).alias("city"),
             F.trim("postal_code").alias("postal_code"),
             "segment",
-            "count",
         )
         .replace("", None, ["name", "city", "postal_code", "segment"])
     )
 
 
-def _shared_names(profiles: DataFrame) -> DataFrame:
-    """Each id's most used name, if the name of another id has the same skeleton."""
-    uses = profiles.dropna(subset=["name"]).groupBy("customer_id", "name").agg(
-        F.sum("count").alias("uses")
-    )
-    names = materialize(
-        first_per_group(uses, ["customer_id"], [Descending("uses"), "name"]).select(
-            "customer_id", "name", name_skeleton(F.col("name")).alias("skeleton")
-        )
+def _rarities(names: DataFrame, shared: DataFrame, customers: int) -> DataFrame:
+    """The ``rarity`` of each shared ``skeleton``, from how many other people bear its words.
+
+    If words combined at random, a name would have the customers times the product of its words'
+    shares as namesakes. The name's own bearers are left out, since they are what is in question.
+    """
+    word = F.explode(F.array_distinct(F.transform(F.split("name", " "), name_skeleton)))
+    bearers = materialize(
+        names.select("customer_id", "skeleton", word.alias("word"))
+        .distinct()
+        .groupBy("skeleton", "word")
+        .agg(F.count("*").alias("own"))
     )
-    shared = names.groupBy("skeleton").count().where("count > 1")
-    return salted_join(names, shared, "skeleton", "semi")
+    words = bearers.groupBy("word").agg(F.sum("own").alias("all"))
+    share = (F.col("all") - F.col("own") + 0.5) / max(customers, 1)
+    namesakes = customers * F.exp(F.sum(F.log(share).cast("decimal(18,9)")))
+    rarity = sum((namesakes < limit).cast("int") for limit in NAMESAKE_LIMITS)
+    in_question = bearers.join(shared, "skeleton", "semi")
+    return salted_join(in_question, words, "word").groupBy("skeleton").agg(rarity.alias("rarity"))
+
 
+def _shared_names(profiles: DataFrame, customers: int) -> DataFrame:
+    """Every name of every id whose skeleton another id has too, with its ``rarity``."""
+    names = profiles.select("customer_id", "name").dropna().distinct()
+    names = materialize(names.withColumn("skeleton", name_skeleton(F.col("name"))))
+    several_ids = F.min("customer_id") != F.max("customer_id")
+    shared = names.groupBy("skeleton").agg(several_ids.alias("is_shared")).where("is_shared")
+    return salted_join(names, materialize(_rarities(names, shared, customers)), "skeleton")
 
-def _real_and_decoy(ids: DataFrame) -> DataFrame:
+
+def _real_and_decoy(ids: DataFrame, customers: int) -> DataFrame:
     """Whose name each id bears: its own, and in the decoy the next id's in a shuffled ring."""
-    ring = Window.partitionBy(
-        F.pmod(F.hash("customer_id"), shuffle_partitions(ids.sparkSession))
-    ).orderBy(F.xxhash64("customer_id"), "customer_id")
+    rings = max(math.ceil(customers / RING_SIZE), 1)
+    ring = Window.partitionBy(F.pmod(F.hash("customer_id"), rings))
+    ring = ring.orderBy(F.xxhash64("customer_id"), "customer_id")
     next_id = F.coalesce(F.lead("customer_id").over(ring), F.first("customer_id").over(ring))
     return (
         ids.withColumn("next_id", next_id)
@@ -81,15 +103,15 @@ def _real_and_decoy(ids: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(profiles: DataFrame, ids: DataFrame) -> DataFrame:
-    """Pairs of ids with alike names and their levels of ``EVIDENCE``, in the data and the decoy.
+    """Pairs of ids with alike names and their ``PATTERN`` of evidence, in the data and the decoy.
 
     There is a block for each combination of levels, and its members are paired only with its least
     id. Any two ids that agree at some levels are thus both paired, at those levels, with one hub.
     """
-    names = _shared_names(profiles).withColumnRenamed("customer_id", "named")
-    records = salted_join(
-        profiles.drop("name", "count"), _real_and_decoy(ids).join(names, "named"), "customer_id"
-    )
+    customers = ids.count()
+    names = _shared_names(profiles, customers).withColumnRenamed("customer_id", "named")
+    borne = salted_join(names, _real_and_decoy(ids, customers), "named")
+    records = salted_join(profiles.drop("name"), borne, "customer_id")
     blocks = []
     for choice in product(*[enumerate(levels) for levels in EVIDENCE.values()]):
         values = F.array(*[column for _, columns in choice for column in columns])
@@ -97,12 +119,14 @@ def _candidate_pairs(profiles: DataFrame, ids: DataFrame) -> DataFrame:
         levels = [F.lit(level).alias(kind) for kind, (level, _) in zip(EVIDENCE, choice)]
         blocks.append(F.struct(F.when(complete, values).alias("block"), *levels))
     members = materialize(
-        records.select("decoy", "customer_id", F.inline(F.array(*blocks))).dropna().distinct()
+        records.select("decoy", "customer_id", "rarity", F.inline(F.array(*blocks)))
+        .dropna()
+        .distinct()
     )
     return (
         link_to_least(members, "customer_id")
         .groupBy("decoy", "customer_id", "hub")
-        .agg(*[F.max(kind).alias(kind) for kind in EVIDENCE])
+        .agg(*[F.max(kind).alias(kind) for kind in PATTERN])
     )
 
 
@@ -112,12 +136,13 @@ def learn_match_probabilities(pairs: DataFrame) -> DataFrame:
     In the decoy every pair is a pair of namesakes. The share of real pairs that are is estimated
     from those with nothing but the name in common, and scales the decoy's counts.
     """
-    patterns = pairs.groupBy(*EVIDENCE).agg(
+    patterns = pairs.groupBy(*PATTERN).agg(
         F.count_if(~F.col("decoy")).alias("real"), F.count_if("decoy").alias("by_chance")
     )
     name_only = (F.col("address_level") == 0) & (F.col("segment_level") == 0)
+    alike_names = Window.partitionBy("name_level", "rarity")
     real_strangers, decoy_strangers = (
-        F.sum(F.when(name_only, F.col(count)).otherwise(0)).over(Window.partitionBy("name_level"))
+        F.sum(F.when(name_only, F.col(count)).otherwise(0)).over(alike_names)
         for count in ("real", "by_chance")
     )
     strangers_ratio = (real_strangers + PRIOR_PAIRS) / (decoy_strangers + PRIOR_PAIRS)
@@ -137,7 +162,7 @@ def fuzzy_customer_matching(model: SalesModel, min_probability: float = 0.6) ->
     ids = totals.select("customer_id")
     pairs = materialize(_candidate_pairs(profiles, ids))
     convincing = learn_match_probabilities(pairs).where(F.col("probability") >= min_probability)
-    learned = pairs.where("NOT decoy").join(F.broadcast(convincing), list(EVIDENCE))
+    learned = pairs.where("NOT decoy").join(F.broadcast(convincing), PATTERN)
     respelled = link_to_least(ids.withColumn("id", F.upper(F.trim("customer_id"))), "customer_id")
     links = materialize(
         learned.select("customer_id", "hub", "probability").union(
