@@ -357,6 +357,8 @@ class Table:
     def _update_catalog(self, manifest: _Manifest) -> None:
         """Point each published name at the table's folders. Sessions never cache a view's files."""
         names = [name for name in self.folder.names(CATALOG_NAMES) if not name.endswith(".draft")]
+        if not names:
+            return
         schema = StructType.fromJson(manifest.schema)
         folders = ",".join(part.folder for part in manifest.parts)
         source = f"parquet.`{self.folder.uri}/{{{folders}}}`"

@@ -95,8 +95,8 @@ class SalesModel:
 
         None if the lines are stored, or if one has so many copies that they must be merged first.
         """
-        rows = self.rounded_rows().select(*LINE_COLUMNS)
-        if "order_lines" in self.stored or find_hot_keys(rows, LINE_COLUMNS, self._raw_rows):
+        rows, shared = self.rounded_rows().select(*LINE_COLUMNS), ["order_id", "sales"]
+        if "order_lines" in self.stored or find_hot_keys(rows, shared, self._raw_rows):
             return None
         return rows
 
