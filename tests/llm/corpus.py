@@ -31,7 +31,8 @@ ODD_TEXTS = [
 
 
 def word(rng):
-    return "".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(rng.randint(1, 4)))
+    syllables = range(rng.randint(1, 4))
+    return "".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in syllables)
 
 
 def prose(seed, words=120):

@@ -91,6 +91,13 @@ def test_odd_rows_and_items_in_one_pass_or_several(spark, index_bytes):
     assert all(list(map(tuple, row.leaks)) == leaking.get(row.text, []) for row in found)
 
 
+def test_very_long_and_periodic_items():
+    long = prose(0, 30_000)
+    index = BenchmarkIndex([(0, long.encode()), (None, b"ha " * 40)], Matching())
+    found = index.leaks(as_texts([f"so {long}", long[:5000], "ha " * 50_000])).tolist()
+    assert found == [[{"item_id": 0, "distance": 0}], [], [{"item_id": None, "distance": 0}]]
+
+
 def test_clean_rows_pass_unchanged_and_empty_tables_work(spark):
     rows = documents(spark, [prose(0), ITEMS[0], None], clashing=True)
     assert bag(drop_contaminated(rows, benchmark(spark, ITEMS))) == bag(rows.where("doc_id != 1"))

@@ -21,7 +21,7 @@ def measured(text):
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
-    repeated = {at + step for at, each in enumerate(triples) if counts[each] > 1 for step in range(3)}
+    repeated = {at + n for at, each in enumerate(triples) if counts[each] > 1 for n in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 

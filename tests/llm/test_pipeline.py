@@ -38,9 +38,10 @@ def test_each_stage_acts_on_its_own_cases_only(spark, tmp_path, byte_bpe, monkey
         202: f"{prose(202)} {item}",
         203: f'{prose(203)} token = "{token}" {prose(204)}',
     }
+    texts = clean | junk | planted
     data_dir = write_corpus(
         tmp_path,
-        documents=[(n, t, None, None, t and len(t), "x") for n, t in (clean | junk | planted).items()],
+        documents=[(n, t, None, None, t and len(t), "x") for n, t in texts.items()],
         labels=[(number, int(number in clean)) for number in clean | junk],
         benchmark=[(0, item)],
     )
@@ -66,7 +67,8 @@ def test_each_stage_acts_on_its_own_cases_only(spark, tmp_path, byte_bpe, monkey
     }
     tokenizer = Tokenizer.from_file(byte_bpe)
     assert {piece.doc_id: piece.ids_crc32 for piece in pieces} == {
-        n: zlib.crc32(np.array([*tokenizer.encode(text).ids, 2], "<u4")) for n, text in final.items()
+        n: zlib.crc32(np.array([*tokenizer.encode(text).ids, 2], "<u4"))
+        for n, text in final.items()
     }
 
 

@@ -22,7 +22,7 @@ from tillbook.llm.texts import Texts
 def without_repeats(texts, length):
     """For each text, its removed spans and the bytes left, from a count of every window."""
     texts = list(map(as_bytes, texts))
-    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    counts = Counter(text[at : at + length] for text in texts for at in range(len(text)))
     for text in texts:
         removed = bytearray(len(text))
         for at in range(len(text) - length + 1):
@@ -35,9 +35,9 @@ def without_repeats(texts, length):
 def assert_exact(spark, texts, length, ids=None, **options):
     ids = range(len(texts)) if ids is None else ids
     found = remove_repeats(documents(spark, texts, ids, clashing=True), length, **options).collect()
-    assert Counter((row.doc_id, tuple(map(tuple, row.spans)), row.kept) for row in found) == Counter(
-        (doc_id, *result) for doc_id, result in zip(ids, without_repeats(texts, length))
-    )
+    expected = [(doc_id, *result) for doc_id, result in zip(ids, without_repeats(texts, length))]
+    found = [(row.doc_id, tuple(map(tuple, row.spans)), row.kept) for row in found]
+    assert Counter(found) == Counter(expected)
 
 
 @pytest.mark.parametrize("alphabet", [b"a", b"abc", bytes(range(256))])

@@ -25,6 +25,8 @@ from tillbook.llm.texts import owners_of, ranges
 
 BLOCKS_PER_STEP = 1 << 14
 CALIBRATION_TRIALS = 2000
+# A longer item has more blocks and is easier to find, so a stretch of it is a harder trial.
+TRIAL_BYTES = 512
 MAX_REPETITIONS = 1000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_SPARSITY = 16
@@ -104,9 +106,9 @@ class _Table:
 
 
 def _damaged(item: bytes, edits: int, rng: np.random.Generator) -> bytes:
-    """The item after random substitutions, insertions and deletions."""
-    text = bytearray(item)
-    for kind, place, source in rng.random((edits, 3)).tolist():
+    """A trial: the item after random substitutions, insertions and deletions."""
+    text = bytearray(item[:TRIAL_BYTES])
+    for kind, place, source in rng.random((edits * len(text) // len(item), 3)).tolist():
         at, symbol = int(place * len(text)), [item[int(source * len(item))]]
         text[at : at + (kind < 2 / 3)] = symbol if kind > 1 / 3 else []
     return bytes(text)

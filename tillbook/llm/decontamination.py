@@ -117,8 +117,9 @@ class BenchmarkIndex:
         found = [[] for _ in normalized]
         for (number, item), starts in collisions.items():
             edits = self._matching.edits(item)
-            windows = _windows_around(starts, len(item) + edits)
-            distance = min(closest_distance(item, normalized[number][around]) for around in windows)
+            windows = [normalized[number][at] for at in _windows_around(starts, len(item) + edits)]
+            fitting = [window for window in windows if len(window) >= len(item) - edits]
+            distance = min((closest_distance(item, window) for window in fitting), default=math.inf)
             if distance <= edits:
                 found[number] += [(item_id, distance) for item_id in self._ids[item]]
         return pa.array(found, _ARROW_LEAKS)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillbook.llm.collection_bwt import CollectionBwt
-from tillbook.llm.texts import SLICE_BYTES, Texts, dense_ids, offsets_of
+from tillbook.llm.texts import SLICE_BYTES, Texts, dense_ids, offsets_of, owners_of
 from tillbook.llm.workers import ship_library, shuffles_released, utf8
 from tillbook.operators.skew import salted_join
 from tillbook.sources.files import Folder
@@ -52,6 +52,10 @@ def _anchor_positions(data: np.ndarray, min_length: int) -> np.ndarray:
     return least & 0x7FFFFFFF
 
 
+def _stretches(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    return map(data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+
+
 def _segments(texts: Texts, min_length: int) -> dict[str, np.ndarray]:
     """Divide all windows of the texts into segments. Columns line segments up on their anchors."""
     changes, anchors, previous = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], -1
@@ -73,7 +77,7 @@ def _segments(texts: Texts, min_length: int) -> dict[str, np.ndarray]:
     data, width = texts.data.tobytes(), _anchor_width(min_length)
 
     def digests(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        parts = map(data.__getitem__, map(slice, begins.tolist(), ends.tolist()))
+        parts = _stretches(data, begins, ends)
         return np.fromiter(map(xxh3_64_intdigest, parts), np.uint64).view(np.int64)
 
     return {
@@ -130,12 +134,22 @@ def _per_document(segments: DataFrame, *columns: str) -> DataFrame:
 
 
 def _with_text(segments: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
-    columns = ("anchor", "rivals", "copies", "start", "windows", "column")
-    cut = F.substring("text", F.col("start") + 1, F.col("windows") + min_length - 1)
+    """Fetch each segment's bytes. A substring in SQL would copy the whole text for every one."""
+
+    @F.arrow_udf("array<binary>")
+    def cut(text: pa.Array, wanted: pa.Array) -> pa.Array:
+        whole, counts = Texts.of(text), wanted.value_lengths().to_numpy()
+        starts = whole.offsets[owners_of(counts)] + wanted.flatten().field("start").to_numpy()
+        ends = starts + wanted.flatten().field("windows").to_numpy() + min_length - 1
+        parts = pa.array(_stretches(whole.data.tobytes(), starts, ends), pa.binary())
+        return pa.ListArray.from_arrays(offsets_of(counts), parts)
+
+    wanted = _per_document(segments, "anchor", "rivals", "copies", "start", "windows", "column")
     return (
-        texts.join(_per_document(segments, *columns), "document")
-        .select("document.*", "text", F.inline("segments"))
-        .withColumn("text", cut)
+        texts.join(wanted, "document")
+        .withColumn("text", cut("text", "segments"))
+        .select("document.*", F.inline_outer(F.arrays_zip("segments", "text")))
+        .select("doc_id", "text_hash", "text", "segments.*")
     )
 
 
@@ -237,7 +251,7 @@ def _unique_windows(texts: DataFrame, min_length: int, collection_size: int) ->
 def _remove_all_but(texts: Texts, unique: pa.ListArray, min_length: int) -> pa.Array:
     """The ``spans`` that each text's other windows cover, and the bytes ``kept`` without them."""
     runs = unique.flatten()
-    run_owners = np.repeat(np.arange(len(texts)), unique.value_lengths().fill_null(0).to_numpy())
+    run_owners = owners_of(unique.value_lengths().fill_null(0).to_numpy())
     begins = texts.offsets[run_owners] + runs.field("start").to_numpy()
     # No window begins in a text's last bytes. The gaps between those and the runs are repeats.
     limits = np.maximum(texts.offsets[1:] - min_length + 1, texts.offsets[:-1])

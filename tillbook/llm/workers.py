@@ -1,6 +1,8 @@
 """Running array code on executors, next to the rows."""
 
 import io
+import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -15,26 +17,30 @@ from pyspark.sql import functions as F
 import tillbook
 from tillbook.llm.texts import SLICE_BYTES, Texts
 from tillbook.sources.files import Folder
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import shared_root
 
 _ARCHIVE = "tillbook-workers.zip"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_shipping = threading.Lock()
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it was submitted as an archive."""
     package = Path(tillbook.__file__).parent
-    if spark.sparkContext in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
-    _shipped_to.add(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        # Executors that start later need the archive too, so it lasts as long as the application.
+        root = Folder(spark, shared_root(spark))
+        folder = Folder(spark, root.make_temporary(f"tillbook-library-{uuid.uuid4().hex}"))
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+        _shipped_to.add(spark.sparkContext)
 
 
 @contextmanager
