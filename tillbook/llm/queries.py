@@ -54,17 +54,17 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a training sequence, each with a checksum of its ids."""
     tokenizer = tokenizer_path(TRAINING_TOKENIZER)
     pieces = packing.cut_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(summed, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens, one row per piece."""
-    return packing_manifest(read_table(spark, data_dir))
+    """Where each piece of each document goes in sequences of 1,024 tokens."""
+    pieces = training_pieces(read_table(spark, data_dir))
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
