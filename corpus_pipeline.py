@@ -6,17 +6,24 @@ blank texts are rejected by the first stage; given to a later one, they are trea
 says. An empty table stays empty, and extra columns are carried along until packing.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import queries
 from tillbook.llm.decontamination import drop_contaminated
+from tillbook.llm.packing import assemble_sequences, pack_pieces
 from tillbook.llm.quality_classifier import drop_low_quality, train_quality_model
 from tillbook.llm.secret_examples import starter_findings
 from tillbook.llm.secret_scan import scan_secrets, train_secret_model
 from tillbook.llm.simhash import drop_near_duplicates
+from tillbook.session import build_session
 from tillbook.sources.scratch import materialize
 
+# The pieces carry their ids, and a pool of this many holds at most 32 MB of them.
+PIECES_PER_POOL = 8192
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the line classifier on the labelled documents, and drop those that it rejects."""
@@ -45,8 +52,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a training sequence."""
-    return queries.packing_manifest(docs)
+    """Cut the documents into pieces of token ``ids``, each with its place in a sequence."""
+    return pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS, PIECES_PER_POOL)
 
 
 STAGES = [
@@ -64,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.data_dir)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
