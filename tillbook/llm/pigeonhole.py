@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.texts import offsets_of, ranges
 from tillbook.llm.workers import sum_over_batches
+from tillbook.operators.components import component_labels
 from tillbook.operators.skew import salted_join
 from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
@@ -275,3 +276,22 @@ def hamming_links(distinct: DataFrame, distance: int, tile_rows: int = 2048) ->
         .groupBy("cell", "probe_slice", "index_slice")
         .applyInArrow(link_tile, "fingerprint long, linked long")
     )
+
+
+def linked_components(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
+    """A ``component`` label for each linked ``fingerprint``.
+
+    The graph is contracted across the cluster until union-find in one task can finish it.
+    """
+
+    def label(edges: pa.Table) -> pa.Table:
+        ends = [edges[name].to_numpy() for name in ("node", "neighbour")]
+        nodes, numbers = np.unique(np.concatenate(ends), return_inverse=True)
+        roots = _unite(np.arange(len(nodes)), *numbers.reshape(2, -1))
+        return pa.table({"node": nodes, "label": nodes[roots]})
+
+    def finish(edges: DataFrame) -> DataFrame:
+        remainder = edges.withColumn("remainder", F.lit(True)).groupBy("remainder")
+        return remainder.applyInArrow(label, "node long, label long")
+
+    return component_labels(links, finish, links_per_task).toDF("fingerprint", "component")

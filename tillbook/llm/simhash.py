@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillbook.llm.pigeonhole import BITS, hamming_links
+from tillbook.llm.pigeonhole import BITS, hamming_links, linked_components
 from tillbook.llm.texts import Texts
 from tillbook.llm.workers import over_texts, utf8
-from tillbook.operators.components import connected_components
 from tillbook.operators.skew import salted_join
 from tillbook.sources.scratch import materialize
 
@@ -48,8 +47,7 @@ def _leaders(members: DataFrame, max_distance: int) -> DataFrame:
     """For each distinct ``fingerprint``, the ``leader``: the least ``member`` that it reaches."""
     distinct = materialize(members.groupBy("fingerprint").agg(F.min("member").alias("leader")))
     links = hamming_links(distinct.select("fingerprint"), max_distance)
-    components = connected_components(links).selectExpr("node AS fingerprint", "least AS component")
-    linked = materialize(distinct.join(components, "fingerprint"))
+    linked = materialize(distinct.join(linked_components(links), "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("leader").alias("first"))
     led = salted_join(linked.drop("leader"), firsts, "component")
     return distinct.join(led, "fingerprint", "left").select(
