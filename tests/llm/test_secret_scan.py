@@ -12,6 +12,7 @@ from tests.support import rows_of
 from tillbook.llm import queries
 from tillbook.llm.secret_examples import starter_findings
 from tillbook.llm.secret_scan import REDACTED, list_findings, scan_secrets, train_secret_model
+from tillbook.sources.scratch import materialize
 
 
 def hexadecimal(seed):
@@ -65,6 +66,16 @@ def test_secrets_are_redacted_and_look_alikes_left(spark, model):
         assert [text[f.start :][: f.length] for f in row.findings if f.is_secret] == [secret]
 
 
+def test_findings_that_were_not_learned_from_are_judged_right(spark, model):
+    unseen = starter_findings(spark, 1500, seed=1)
+    closing = F.regexp_extract("before", "[\"']?$", 0)
+    texts = unseen.withColumn("text", F.concat("before", "candidate", closing, "after"))
+    flagged = F.array_contains("findings.is_secret", True).cast("int")
+    rates = scan_secrets(materialize(texts), model, "path").groupBy("is_secret").agg(F.avg(flagged))
+    rates = dict(rates.collect())
+    assert rates[True] >= 0.97 and rates[False] <= 0.03
+
+
 def test_odd_rows_and_a_text_with_thousands_of_secrets(spark, model):
     lines = [f'é\U0001f600 secret = "{hexadecimal(number)}"\n' for number in range(3000)]
     texts = [*ODD_TEXTS, "=" * 10**5, ': "' + "a" * 10**5, "".join(lines)]

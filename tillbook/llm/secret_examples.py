@@ -61,7 +61,7 @@ class _Dice:
         return f"array_join(transform({places}, place -> {drawn}), {_literal(between)})"
 
 
-def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> DataFrame:
     """Made-up findings, labelled ``is_secret``, in the form that ``train_secret_model`` takes."""
     dice = _Dice()
     either, one_of, several = dice.either, dice.one_of, dice.several
@@ -135,7 +135,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         for number, (value, name, path, label) in enumerate(kinds)
     )
     return (
-        spark.range(rows, numPartitions=4)
+        spark.range(seed << 32, (seed << 32) + rows, numPartitions=4)
         .selectExpr("id", *[f"{sql} AS {name}" for name, sql in ingredients.items()])
         .selectExpr("prose", "login", f"inline(array(CASE id % {len(kinds)} {cases} END))")
         .selectExpr(
