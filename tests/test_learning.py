@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, row, rows_of, run_sql, write_data_dir
-from tillbook.learning import customers, forecast, profit, queries, recommendations, sql
+from tillbook.learning import customers, forecast, profit, queries, recommendations, segments, sql
 from tillbook.sources.inputs import read_input
 from tillbook.star.model import SalesModel, read_model
 from tillbook.star.sql import WITH_STAR
@@ -51,6 +51,12 @@ def test_segments_are_tight_and_settled(spark, medium_dir):
     assert (nearest == found.cluster).mean() >= 0.95
 
 
+def test_fewer_distinct_customers_than_segments(spark):
+    raw = frame(spark, [row(customer_id=f"C{n}", sales=10 ** (n % 3)) for n in range(9)])
+    found = segments.customer_segments(SalesModel(raw))
+    assert sorted(rows_of(found.groupBy("cluster").count())) == [(0, 3), (1, 3), (2, 3)]
+
+
 def test_returning_customers_outscore_the_others(spark, medium_dir):
     result = customers.repeat_purchase_model(read_model(spark, medium_dir))
     scored = result.predictions.toPandas()

@@ -5,8 +5,7 @@ gets the first products of that ranking which they do not have yet. No customer
 against every product: one who has bought n of them needs only the first n + k.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.ordering import Descending
 from tillbook.learning.evaluation import Evaluated
-from tillbook.learning.segments import in_stable_order
+from tillbook.learning.segments import in_stable_order, with_k_means
 from tillbook.operators.running import running_totals
 from tillbook.operators.skew import salted_join
 from tillbook.session import shuffle_partitions
@@ -22,7 +21,9 @@ from tillbook.sources.scratch import materialize
 from tillbook.star.model import SalesModel
 
 # Taste is the mix of sub-categories and of products bought, each hashed into this many slots.
-TASTE_SLOTS = {"sub_category": 128, "product_id": 512}
+TASTE_SLOTS = {"sub_category": 512, "product_id": 256}
+# The counts of a larger basket are scaled down to about this sum, which keeps their proportions.
+BASKET_SCALE = 2000
 TASTE_GROUPS = 16
 # In a group's ranking, overall popularity weighs as much as this many of its own purchases.
 PRIOR_PURCHASES = 200
@@ -37,23 +38,24 @@ def _slot(column: str) -> Column:
 def _taste_groups(purchases: DataFrame, seed: int) -> DataFrame:
     """Each customer's ``taste`` group, from all purchases, and count of products ``bought``.
 
-    A slot weighs by the logarithm of the customer's purchases in it, and by its rarity overall.
+    A slot weighs by the customer's purchases in it, and by its rarity overall.
     """
     slots = F.explode(F.array(*map(_slot, TASTE_SLOTS))).alias("slot")
     counted = materialize(
         purchases.select("customer_id", slots).groupBy("customer_id", "slot").count()
     )
-    repeated = F.array_repeat("slot", 1 + F.log2("count").cast("int"))
+    scale = F.least(BASKET_SCALE / F.sum("count"), F.lit(1.0))
+    repeated = F.transform(
+        F.collect_list(F.struct("slot", "count")),
+        lambda each: F.array_repeat(each["slot"], F.ceil(each["count"] * scale).cast("int")),
+    )
     customers = in_stable_order(
         counted.groupBy("customer_id").agg(
             (F.sum("count") / len(TASTE_SLOTS)).cast("long").alias("bought"),
-            F.sort_array(F.flatten(F.collect_list(repeated))).alias("basket"),
+            F.sort_array(F.flatten(repeated)).alias("basket"),
         )
     )
     totals = dict(counted.groupBy("slot").sum("count").collect())
-    if not totals:
-        return customers.select("customer_id", "bought", F.lit(0).alias("taste"))
-
     stages = []
     for column, size in TASTE_SLOTS.items():
         names = [f"{column}:{number}" for number in range(size)]
@@ -64,11 +66,9 @@ def _taste_groups(purchases: DataFrame, seed: int) -> DataFrame:
             ElementwiseProduct(inputCol=counts, outputCol=weighted, scalingVec=rarity),
             Normalizer(inputCol=weighted, outputCol=column),
         ]
-    stages += [
-        VectorAssembler(inputCols=list(TASTE_SLOTS), outputCol="features"),
-        KMeans(predictionCol="taste", k=TASTE_GROUPS, seed=seed, maxIter=10),
-    ]
-    grouped = Pipeline(stages=stages).fit(customers).transform(customers)
+    stages.append(VectorAssembler(inputCols=list(TASTE_SLOTS), outputCol="features"))
+    points = PipelineModel(stages).transform(customers)
+    grouped = with_k_means(points, TASTE_GROUPS, "taste", seed=seed, maxIter=10)
     return materialize(grouped.select("customer_id", "bought", "taste"))
 
 

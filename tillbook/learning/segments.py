@@ -16,6 +16,20 @@ def in_stable_order(customers: DataFrame) -> DataFrame:
     return materialize(customers.repartition("customer_id").sortWithinPartitions("customer_id"))
 
 
+def with_k_means(points: DataFrame, k: int, name: str, **options) -> DataFrame:
+    """Add as ``name`` the cluster of each row's ``features``. There may be fewer than ``k``.
+
+    MLlib fails unless its start finds ``k`` distinct points, so scarce ones are sought for longer.
+    """
+    plenty = 10 * k
+    distinct = len(points.select(F.xxhash64("features")).distinct().take(plenty))
+    if distinct < 2:
+        return points.withColumn(name, F.lit(0))
+    steps = 2 if distinct == plenty else k
+    k_means = KMeans(k=min(k, distinct), initSteps=steps, predictionCol=name, **options)
+    return k_means.fit(points).transform(points)
+
+
 def customer_segments(model: SalesModel, segments: int = 4, seed: int = 0) -> DataFrame:
     """Cluster the customers with positive sales by k-means; ``cluster`` numbers have no order.
 
@@ -23,11 +37,11 @@ def customer_segments(model: SalesModel, segments: int = 4, seed: int = 0) -> Da
     themselves, and all three measures are standardised to weigh the same.
     """
     customers = in_stable_order(recency_frequency_value(model).where(F.col("total_sales") > 0))
-    if len(customers.drop("customer_id").distinct().take(2)) < 2:
+    if customers.isEmpty():
         return customers.withColumn("cluster", F.lit(0))
     measures = F.array(F.col("recency_days").cast("double"), F.log1p("orders"), F.ln("total_sales"))
     points = customers.withColumn("measures", array_to_vector(measures))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
-    k_means = KMeans(k=segments, seed=seed, tol=0.002, maxIter=100, predictionCol="cluster")
-    return k_means.fit(points).transform(points).select(*customers.columns, "cluster")
+    clustered = with_k_means(points, segments, "cluster", seed=seed, tol=0.002, maxIter=100)
+    return clustered.select(*customers.columns, "cluster")
