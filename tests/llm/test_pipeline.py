@@ -6,10 +6,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tillbook.llm.secret_scan import REDACTED
 
 SCHEMAS = {
@@ -72,5 +73,19 @@ def test_each_stage_acts_on_its_own_cases_only(spark, tmp_path, byte_bpe, monkey
     }
 
 
+def test_every_stage_takes_odd_rows_by_itself(spark, tmp_path):
+    texts = [*ODD_TEXTS, prose(0), prose(0), prose(1, 20_000), prose(2).replace(" ", "### ")]
+    ids = [*[None] * len(ODD_TEXTS), 1, 1, 2, 3]
+    data_dir = write_corpus(tmp_path, labels=[(1, 1), (2, 1), (3, 0)], benchmark=[(None, prose(0))])
+    odd = documents(spark, texts, ids, clashing=True).withColumns(
+        {"n_chars": F.lit(None).cast("long"), "document": F.lit(0)}
+    )
+    *filtered, pieces = (stage(spark, odd, data_dir) for _, stage in corpus_pipeline.STAGES)
+    assert all(kept.dtypes == odd.dtypes for kept in filtered)
+    named = [sorted(row.doc_id for row in kept.collect() if row.doc_id) for kept in filtered]
+    assert named == [[1, 1, 2], [1, 2, 3], [2, 3], [1, 1, 2, 3]]
+    assert pieces.where("piece = 0").count() == len(texts)
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()

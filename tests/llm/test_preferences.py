@@ -75,6 +75,15 @@ def test_nulls_and_turns_that_share_a_number(spark, byte_bpe):
     assert row.rejected == rendered([("unknown", "")]) and not row.usable
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_pair_with_most_rows_is_cut_even_if_its_turn_numbers_repeat(spark, byte_bpe):
+    rows = [(None, side, 0, "user", f"{n:04d}", None) for side in SIDES for n in range(1000)]
+    parts = format_preferences(spark.createDataFrame(rows, SCHEMA), byte_bpe, turns_per_row=100)
+    prompts = [row.prompt for row in sorted(parts.collect(), key=lambda row: row.part)]
+    assert len(prompts) == 10
+    assert "".join(prompts) == rendered(("user", f"{n:04d}") for n in range(1000))
+
+
 def test_no_turns_give_no_rows_and_the_end_of_a_turn_must_be_a_token(spark, byte_bpe):
     nothing = spark.createDataFrame([], SCHEMA)
     assert not format_preferences(nothing, byte_bpe).collect()

@@ -1,5 +1,6 @@
 """Pairs of conversations as preference examples: one prompt and two masked completions."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,10 +12,13 @@ from tokenizers import Tokenizer
 from tillbook.llm.texts import Texts
 from tillbook.llm.tokenizing import Encoder, TokenizerFile, in_this_worker
 from tillbook.llm.workers import ship_library
-from tillbook.operators.skew import salted_join
+from tillbook.operators.running import running_totals
+from tillbook.operators.skew import find_hot_keys, salted_join
 from tillbook.sources.scratch import materialize
 
 SIDES = ("chosen", "rejected")
+# The order of one side's turns. It stands in for whole texts, which would make sort keys huge.
+_TURN_ORDER = ("unnumbered", "turn", "role", "opening", "digest")
 
 
 @dataclass(frozen=True)
@@ -39,43 +43,66 @@ class ChatTemplate:
         return F.array_join(written, "")
 
 
-def _gather(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
-    """Both sides of each ``part`` of each pair, as arrays of (``role``, ``text``) in order."""
-    message = F.struct(
+def _sortable(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The turns of both sides without null roles or texts, under a ``pair`` that is never null."""
+    text = F.coalesce("text", F.lit(""))
+    return turns.where(F.col("side").isin(*SIDES)).select(
+        F.struct("pair_id").alias("pair"),
+        "side",
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.left(text, F.lit(16)).alias("opening"),
+        F.xxhash64(text).alias("digest"),
+        text.alias("text"),
     )
-    numbered = F.struct(F.isnull("turn").alias("unnumbered"), "turn", message.alias("message"))
-    part = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0))
 
-    def messages(side: str) -> Column:
-        distinct = F.collect_set(F.when(F.col("side") == side, numbered))
-        return F.sort_array(distinct)["message"].alias(side)
 
-    return turns.groupBy("pair_id", part.alias("part")).agg(*map(messages, SIDES))
+def _gather(turns: DataFrame, part: Column) -> DataFrame:
+    """Both sides of each ``part`` of each pair in order, and how many first turns they share."""
+    ordered = F.struct(*_TURN_ORDER, F.struct("role", "text").alias("message"))
 
+    def messages(side: str) -> Column:
+        distinct = F.collect_set(F.when(F.col("side") == side, ordered))
+        return F.sort_array(distinct)["message"].alias(side)
 
-def _with_shared_turns(parts: DataFrame) -> DataFrame:
-    """Count the leading turns that both sides share; none in a part after they have diverged."""
     agreement = F.zip_with(*SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
     first_difference = F.array_position(F.array_append(agreement, False), False)
-    parts = materialize(
-        parts.withColumns(
-            {
-                "shared_turns": (first_difference - 1).cast("int"),
-                "diverges": F.col("chosen") != F.col("rejected"),
-                "pair": F.struct("pair_id"),
-            }
-        )
+    return (
+        turns.withColumn("part", part.cast("long"))
+        .groupBy("pair", "part")
+        .agg(*map(messages, SIDES))
+        .withColumn("shared_turns", (first_difference - 1).cast("int"))
     )
-    forks = parts.where("diverges").groupBy("pair").agg(F.min("part").alias("fork"))
+
+
+def _gather_in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """``_gather`` for pairs too long for one task. Nothing is shared after they have diverged."""
+    numbered = running_totals(materialize(turns.distinct()), ["pair", "side"], _TURN_ORDER)
+    parts = materialize(_gather(numbered, F.floor((F.col("position") - 1) / turns_per_row)))
+    forks = parts.where("chosen != rejected").groupBy("pair").agg(F.min("part").alias("fork"))
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("shared_turns"))
-    later = salted_join(parts.where("part > 0"), forks, "pair", "left", salt_by=["part"])
-    later = later.withColumn("shared_turns", shared).drop("fork")
-    return parts.where("part = 0").unionByName(later)
+    forked = salted_join(parts, forks, "pair", "left", salt_by=["part"])
+    return forked.withColumn("shared_turns", shared).drop("fork")
+
+
+def _compared_sides(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Count turns first, so that only the few long pairs pay for being numbered and cut."""
+    sizes = turns.groupBy("pair", "side").count()
+    long_pairs = materialize(sizes.where(F.col("count") > turns_per_row).select("pair"))
+    if long_pairs.isEmpty():
+        return _gather(turns, F.lit(0))
+    hot_pairs = find_hot_keys(turns, "pair")
+    short, long = (
+        salted_join(turns, long_pairs, "pair", how, hot_pairs, ["turn", "digest"])
+        for how in ("anti", "semi")
+    )
+    return _gather(short, F.lit(0)).unionByName(_gather_in_parts(long, turns_per_row))
 
 
-def _tokenizer_for_turns(spark: SparkSession, tokenizer: str, template: ChatTemplate):
+def _tokenizer_for_turns(
+    spark: SparkSession, tokenizer: str, template: ChatTemplate
+) -> Callable[[Column], Column]:
     """A function from an array of turns to their ``ids`` and loss ``mask``."""
     ship_library(spark)
     file = TokenizerFile.share(spark, tokenizer)
@@ -114,22 +141,22 @@ def format_preferences(
 ) -> DataFrame:
     """Split each pair at the end of the longest run of turns with which both sides begin.
 
-    ``turns`` has ``pair_id``, ``side`` (``chosen`` or ``rejected``), ``turn`` (from 0), ``role``
-    and ``text``. The result has ``pair_id``, ``part``, ``shared_turns``, the texts ``prompt``,
+    ``turns`` has ``pair_id``, ``side`` (``chosen`` or ``rejected``), ``turn``, ``role`` and
+    ``text``. The result has ``pair_id``, ``part``, ``shared_turns``, the texts ``prompt``,
     ``chosen`` and ``rejected``, the ``*_ids`` of each, and a ``*_mask`` for both completions, which
     is 1 on the text and end token of the trained role's turns. A pair is ``usable`` if both masks
     have a 1; equal sides, or a missing one, thus give a row that is not.
 
-    Repeated rows count once. Turns with one number go by role and text, and those without one come
-    last in the first part. A null role is ``unknown``, a null text is empty, other sides are
+    Repeated rows count once. Turns with one number go by role and opening letters, and those
+    without one come last. A null role is ``unknown``, a null text is empty, other sides are
     ignored, and null is a pair id like any other. Special tokens inside a text are ordinary text.
     A conversation beyond ``turns_per_row`` continues in further rows, so no group is unbounded;
     joining each column over the ``part`` numbers gives the whole example.
     """
-    parts = _with_shared_turns(_gather(turns, template, turns_per_row))
+    parts = _compared_sides(_sortable(turns, template), turns_per_row)
     shared = F.col("shared_turns")
     split = parts.select(
-        "pair_id",
+        "pair.pair_id",
         "part",
         shared,
         F.slice("chosen", 1, shared).alias("prompt"),

@@ -148,7 +148,7 @@ def train_quality_model(
 
     The sample is the first ``max_documents`` by a hash of the id, as far as they fit in
     ``max_lines``; the two bound the broadcast and what is collected. Null and contradictory labels
-    are ignored, and a repeated row counts once. Without any label, every line scores one half.
+    are ignored, and a repeated id counts once. Without any label, every line scores one half.
     """
     lottery = [F.xxhash64("doc_id"), "doc_id"]
     chosen = (
@@ -165,10 +165,11 @@ def train_quality_model(
         documents.select("doc_id", "text")
         .join(F.broadcast(materialize(chosen)), "doc_id")
         .select("doc_id", "label", features.alias("features"))
-        .distinct()
+        .groupBy("doc_id", "label")
+        .agg(F.max("features").alias("features"))
     )
     # At most max_documents rows are left, so one window over all of them is small.
-    in_order = Window.partitionBy(F.lit(0)).orderBy(*lottery, F.xxhash64("features"))
+    in_order = Window.partitionBy(F.lit(0)).orderBy(*lottery)
     line_count = F.size("features") / len(LINE_FEATURES)
     sample = (
         measured.where(line_count.between(1, max_lines))
