@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences: filter, de-duplicate, decontaminate, redact.
 
 Each stage takes a session, what the stage before it kept, and the data folder, which holds the
-``labels`` and the ``benchmark``. All but the last return the columns of the documents. Null and
-blank texts are rejected by the first stage; given to a later one, they are treated as its operator
-says. An empty table stays empty, and extra columns are carried along until packing.
+``labels`` and the ``benchmark``. All but the last return the columns that they are given, extra
+ones too, whatever their names. Texts of any length are read whole, and an empty table stays empty.
 """
 
 import argparse
@@ -26,23 +25,32 @@ PIECES_PER_POOL = 8192
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the line classifier on the labelled documents, and drop those that it rejects."""
+    """Train the line classifier on the labelled documents, and drop those that it rejects.
+
+    Null and blank texts go. Only the text decides, so repeated rows stay or go together.
+    """
     model = train_quality_model(docs, queries.training_labels(spark, sf_dir))
     return drop_low_quality(docs, model, queries.MIN_QUALITY)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group that SimHash links."""
+    """Keep the document with the least id of each group that SimHash links.
+
+    Null and blank texts form one group, null ids come last, and one copy of a repeated row stays.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop every row whose text contains a benchmark item. Null and blank texts stay."""
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts, and correct ``n_chars`` where a text has changed."""
+    """Replace credentials in the texts, and correct ``n_chars`` where a text has changed.
+
+    Every row stays, and nulls stay null.
+    """
     model = train_secret_model(starter_findings(spark))
     rows = docs.select("text", "source", F.struct("*").alias("document"))
     document, has_secret = F.col("document"), F.array_contains("findings.is_secret", True)
@@ -52,7 +60,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of token ``ids``, each with its place in a sequence."""
+    """Cut the documents into pieces of token ``ids``, each with its place in a sequence.
+
+    A null or empty text is the end token alone, and a repeated row is packed each time.
+    """
     return pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS, PIECES_PER_POOL)
 
 
