@@ -101,6 +101,12 @@ def test_upserts_count_by_key_before_and_after_compaction(spark, warehouse, tabl
         table.compact()
 
 
+def test_a_table_without_a_unique_key_refuses_upserts(spark, table):
+    table.replace(spark.range(3))
+    with pytest.raises(ValueError, match="one row per id"):
+        table.upsert(spark.range(1), "id")
+
+
 def test_a_published_name_follows_every_write_in_every_session(spark, warehouse, table):
     table.replace(spark.range(2))
     warehouse.publish("shop", "numbers")

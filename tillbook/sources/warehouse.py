@@ -202,9 +202,12 @@ class Table:
 
         Only these rows are written. Readers take each key's newest row until ``compact`` does.
         """
+        by_key = self.partitioning() if self.exists() else by_hash(self.spark, key, unique=True)
+        if not (by_key and by_key.unique and by_key.key == key):
+            raise ValueError(f"{self.folder.path} is not stored with one row per {key}")
         if not (label and self.holds(label)):
             rows = rows if deleted is None else rows.withColumn(_DELETED, deleted)
-            if not self.create_if_absent(rows, label, by_hash(self.spark, key, unique=True)):
+            if not self.create_if_absent(rows, label, by_key):
                 self.replace_partitions(rows, (), label)
 
     def merge(
