@@ -92,13 +92,15 @@ def test_odd_texts_get_their_fingerprints_and_components(spark):
     )
 
 
-def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, capsys, as_if_large):
     texts = [prose(0), prose(0), prose(0), prose(1), prose(2), prose(2), None, ""]
     rows = documents(spark, texts, [5, 5, None, 5, None, None, 9, 8], clashing=True)
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     expected = [(5, prose(0)), (5, prose(1)), (None, prose(2)), (8, "")]
     assert bag(kept.select("doc_id", "text")) == dict.fromkeys(expected, 1)
+    kept.select("*").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
 
 
 def test_no_documents_give_no_rows(spark):

@@ -86,6 +86,8 @@ def drop_near_duplicates(
     fingerprints = _fingerprint_column(documents.sparkSession, shingle_words)
     members = materialize(documents.select(member, fingerprints))
     leaders = materialize(_leaders(members, max_distance).selectExpr("leader AS member").distinct())
+    # With the stored type the join needs no cast, and so reuses the shuffle of the window.
+    member = member.cast(leaders.schema["member"].dataType).alias("member")
     copy = F.row_number().over(Window.partitionBy("member").orderBy(F.lit(0)))
     return (
         documents.select(member, F.struct("*").alias("row"))
