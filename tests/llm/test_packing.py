@@ -86,9 +86,11 @@ def test_rows_that_are_all_alike_are_spread_over_the_pools(spark):
     assert 300 <= assert_gapless(placed, 10) <= 303
 
 
-def test_the_packing_does_not_depend_on_the_partitioning(spark):
+def test_the_packing_does_not_depend_on_the_partitioning(spark, capsys):
     pieces = spark.range(300).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 37 AS length")
     first, second = (pack_pieces(pieces.repartition(n), 50, pool_size=100) for n in (1, 5))
+    first.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
     assert bag(first) == bag(second)
 
 

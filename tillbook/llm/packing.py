@@ -13,6 +13,7 @@ from tillbook.llm.texts import Texts, offsets_of, owners_of, ranges
 from tillbook.llm.tokenizing import TOKENIZER_SLICE_BYTES, Encoder, TokenizerFile, in_this_worker
 from tillbook.llm.workers import over_texts, ship_library
 from tillbook.operators.skew import find_hot_keys
+from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 ID_BYTES = 4
@@ -93,19 +94,22 @@ def pack_pieces(
     identity = F.xxhash64("doc_id", "piece")
     frequent = list(find_hot_keys(stored, ["doc_id", "piece"], rows))
     copy = F.when(identity.isin(frequent), F.monotonically_increasing_id())
-    pool = F.pmod(F.xxhash64(identity, copy), F.lit(max(math.ceil(rows / pool_size), 1)))
+    pools = max(math.ceil(rows / pool_size), 1)
+    pool = F.pmod(F.xxhash64(identity, copy), F.lit(pools)).cast("int")
 
     def pack_pool(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
         max_steps = MIN_SEARCH_STEPS + steps_per_piece * len(table)
         numbers, offsets = _place(table["length"].to_numpy(), capacity, max_steps)
-        sequence_ids = table["sequence_id"].to_numpy() + numbers
+        sequence_ids = (table["sequence_id"][0].as_py() << 32) + numbers
         table = table.drop_columns("sequence_id").append_column("sequence_id", [sequence_ids])
         return table.append_column("offset", [offsets])
 
     placed = StructType(list(stored.schema)).add("sequence_id", LongType())
+    # Pools go to the tasks in turn; hashing would give some tasks several and others none.
     return (
-        stored.withColumn("sequence_id", F.shiftleft(pool, 32))
+        stored.withColumn("sequence_id", pool)
+        .repartitionById(min(pools, shuffle_partitions(pieces.sparkSession)), "sequence_id")
         .groupBy("sequence_id")
         .applyInArrow(pack_pool, placed.add("offset", LongType()))
     )
