@@ -44,10 +44,10 @@ class ChatTemplate:
 
 
 def _sortable(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """The turns of both sides without null roles or texts, under a ``pair`` that is never null."""
+    """The turns of both sides without null roles or texts."""
     text = F.coalesce("text", F.lit(""))
     return turns.where(F.col("side").isin(*SIDES)).select(
-        F.struct("pair_id").alias("pair"),
+        "pair_id",
         "side",
         F.isnull("turn").alias("unnumbered"),
         "turn",
@@ -58,6 +58,11 @@ def _sortable(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     )
 
 
+def _joinable(rows: DataFrame) -> DataFrame:
+    """Add the id as a ``pair``, which matches in a join even if the id is null."""
+    return rows.withColumn("pair", F.struct("pair_id"))
+
+
 def _gather(turns: DataFrame, part: Column) -> DataFrame:
     """Both sides of each ``part`` of each pair in order, and how many first turns they share."""
     ordered = F.struct(*_TURN_ORDER, F.struct("role", "text").alias("message"))
@@ -70,7 +75,7 @@ def _gather(turns: DataFrame, part: Column) -> DataFrame:
     first_difference = F.array_position(F.array_append(agreement, False), False)
     return (
         turns.withColumn("part", part.cast("long"))
-        .groupBy("pair", "part")
+        .groupBy("pair_id", "part")
         .agg(*map(messages, SIDES))
         .withColumn("shared_turns", (first_difference - 1).cast("int"))
     )
@@ -78,20 +83,22 @@ def _gather(turns: DataFrame, part: Column) -> DataFrame:
 
 def _gather_in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
     """``_gather`` for pairs too long for one task. Nothing is shared after they have diverged."""
-    numbered = running_totals(materialize(turns.distinct()), ["pair", "side"], _TURN_ORDER)
-    parts = materialize(_gather(numbered, F.floor((F.col("position") - 1) / turns_per_row)))
+    numbered = running_totals(materialize(turns.distinct()), ["pair_id", "side"], _TURN_ORDER)
+    part = F.floor((F.col("position") - 1) / turns_per_row)
+    parts = _joinable(materialize(_gather(numbered, part)))
     forks = parts.where("chosen != rejected").groupBy("pair").agg(F.min("part").alias("fork"))
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("shared_turns"))
     forked = salted_join(parts, forks, "pair", "left", salt_by=["part"])
-    return forked.withColumn("shared_turns", shared).drop("fork")
+    return forked.withColumn("shared_turns", shared).drop("pair", "fork")
 
 
 def _compared_sides(turns: DataFrame, turns_per_row: int) -> DataFrame:
     """Count turns first, so that only the few long pairs pay for being numbered and cut."""
-    sizes = turns.groupBy("pair", "side").count()
-    long_pairs = materialize(sizes.where(F.col("count") > turns_per_row).select("pair"))
+    sizes = turns.groupBy("pair_id", "side").count()
+    long_pairs = materialize(_joinable(sizes.where(F.col("count") > turns_per_row)).select("pair"))
     if long_pairs.isEmpty():
         return _gather(turns, F.lit(0))
+    turns = _joinable(turns)
     hot_pairs = find_hot_keys(turns, "pair")
     short, long = (
         salted_join(turns, long_pairs, "pair", how, hot_pairs, ["turn", "digest"])
@@ -156,7 +163,7 @@ def format_preferences(
     parts = _compared_sides(_sortable(turns, template), turns_per_row)
     shared = F.col("shared_turns")
     split = parts.select(
-        "pair.pair_id",
+        "pair_id",
         "part",
         shared,
         F.slice("chosen", 1, shared).alias("prompt"),
