@@ -69,8 +69,10 @@ def over_texts(
     ship_library(spark)
 
     @F.arrow_udf(result_type)
-    def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in Texts.of(texts).slices(slice_bytes)])
+    def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(compute, Texts.of(texts).slices(slice_bytes))
+            pa.default_memory_pool().release_unused()
 
     return per_text(utf8())
 
