@@ -10,14 +10,8 @@ from tests.llm.corpus import ODD_TEXTS, as_bytes, as_texts, documents, prose
 from tests.support import bag
 from tillbook.llm import queries
 from tillbook.llm.cgk import Walk, cut_blocks
-from tillbook.llm.decontamination import (
-    BenchmarkIndex,
-    Matching,
-    closest_distance,
-    drop_contaminated,
-    find_leaks,
-    normalize,
-)
+from tillbook.llm.decontamination import BenchmarkIndex, drop_contaminated, find_leaks
+from tillbook.llm.leak_matching import Matching, closest_distance, normalize
 
 ITEMS = [normalize(prose(1000 + number, 15 + number).encode()).decode() for number in range(45)]
 
@@ -50,6 +44,15 @@ def test_the_bit_parallel_distance_equals_the_full_table():
         assert closest_distance(item, text) == table_distance(item, text)
 
 
+def test_refuting_windows_early_loses_no_leak():
+    rng, matching = random.Random(0), Matching()
+    for item in ITEMS * 10:
+        limit = len(item) // 10
+        window = edited(rng, item, rng.randint(0, 2 * limit)).encode()
+        exact = closest_distance(item.encode(), window)
+        assert matching.distance(item.encode(), window) == (exact if exact <= limit else None)
+
+
 def test_walks_fall_into_step_again_after_an_insertion():
     text, rng = ITEMS[-1].encode(), np.random.default_rng(0)
     blocks, _ = cut_blocks([text[:256], b"x" + text[:255], text[::-1][:256]], 256)
@@ -72,7 +75,7 @@ def test_leaks_at_the_greatest_distance_are_found_at_the_target_recall():
 
 
 @pytest.mark.parametrize("index_bytes", [10**6, 150])
-def test_odd_rows_and_items_in_one_pass_or_several(spark, index_bytes):
+def test_odd_rows_and_items_by_broadcast_or_by_join(spark, index_bytes):
     first, second = ITEMS[:2]
     limit = len(first) // 10
     items = benchmark(spark, [first, second, second, None, " ?! ", "Qx7"])
@@ -91,6 +94,24 @@ def test_odd_rows_and_items_in_one_pass_or_several(spark, index_bytes):
     assert all(list(map(tuple, row.leaks)) == leaking.get(row.text, []) for row in found)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_join_finds_what_the_broadcast_finds_among_many_copies(spark):
+    rng, matching = random.Random(0), Matching(calibration_items=10)
+    opening = "answer the following question in one word "
+    items = [opening + item for item in ITEMS]
+    damaged = [prose(n, 90) + edited(rng, item, len(item) // 12) for n, item in enumerate(items)]
+    texts = [*damaged, " ".join(items), opening + prose(0), *[damaged[0], None] * 40]
+    rows, searched = documents(spark, texts), benchmark(spark, items)
+    broadcast, joined = (
+        dict(find_leaks(rows, searched, matching, size).select("doc_id", "leaks").collect())
+        for size in (10**6, 0)
+    )
+    assert joined == broadcast
+    found = [[leak.item_id for leak in joined[number]] for number in range(len(texts))]
+    every_item = list(range(len(items)))
+    assert found == [*[[item] for item in every_item], every_item, [], *[[0], []] * 40]
+
+
 def test_very_long_and_periodic_items():
     long = prose(0, 30_000)
     index = BenchmarkIndex([(0, long.encode()), (None, b"ha " * 40)], Matching())
@@ -103,6 +124,7 @@ def test_clean_rows_pass_unchanged_and_empty_tables_work(spark):
     assert bag(drop_contaminated(rows, benchmark(spark, ITEMS))) == bag(rows.where("doc_id != 1"))
     assert bag(drop_contaminated(rows, benchmark(spark, []))) == bag(rows)
     assert not bag(drop_contaminated(documents(spark, []), benchmark(spark, ITEMS)))
+    assert not bag(find_leaks(documents(spark, []), benchmark(spark, ITEMS[:1]), index_bytes=0))
 
 
 def test_the_supplied_documents(spark, medium_dir, supplied_texts):

@@ -20,16 +20,19 @@ from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from xxhash import xxh3_64_intdigest
 
-from tillbook.llm.texts import owners_of, ranges
+from tillbook.llm.texts import offsets_of, owners_of, ranges
 
 BLOCKS_PER_STEP = 1 << 14
 CALIBRATION_TRIALS = 2000
 # A longer item has more blocks and is easier to find, so a stretch of it is a harder trial.
 TRIAL_BYTES = 512
 MAX_REPETITIONS = 1000
+# A screen takes 4 KB at least and 64 MB at most.
+MIN_SCREEN_BITS, MAX_SCREEN_BITS = 15, 29
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_SPARSITY = 16
+_SCREEN_SPARSITY = 16
 
 
 def cut_blocks(texts: Sequence[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,6 +42,17 @@ def cut_blocks(texts: Sequence[bytes], size: int) -> tuple[np.ndarray, np.ndarra
     return _padded(np.frombuffer(whole, np.uint8).reshape(-1, size)), counts
 
 
+def _shifted_blocks(items: Sequence[bytes], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The blocks at every offset of all items and whose they are, a bounded number at a time."""
+    data, offsets = np.frombuffer(b"".join(items), np.uint8), offsets_of(list(map(len, items)))
+    for first in range(0, len(data) - size + 1, BLOCKS_PER_STEP):
+        blocks = sliding_window_view(data, size)[first : first + BLOCKS_PER_STEP]
+        starts = first + np.arange(len(blocks))
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        inside = starts + size <= offsets[owners + 1]
+        yield _padded(blocks[inside]), owners[inside].astype(np.uint32)
+
+
 def _padded(blocks: np.ndarray) -> np.ndarray:
     """End each block with a zero, on which no coin ever moves a walk."""
     return np.pad(blocks, ((0, 0), (0, 1)))
@@ -69,40 +83,44 @@ class Walk:
         return embedded
 
     def signatures(self, blocks: np.ndarray) -> np.ndarray:
-        """A hash of the sampled steps of each block's embedding."""
+        """A hash of the sampled steps of each block's embedding, and of the walk itself."""
         sampled = np.zeros((len(blocks), 8 * math.ceil(len(self.sampled) / 8)), np.uint8)
         sampled[:, : len(self.sampled)] = self.embed(blocks)[self.sampled].T
-        signatures = np.zeros(len(blocks), np.uint64)
+        identity = xxh3_64_intdigest(self.coins.tobytes() + self.sampled.tobytes())
+        signatures = np.full(len(blocks), identity, np.uint64)
         for word in sampled.view(np.uint64).T:
             signatures = (signatures ^ signatures >> 32 ^ word) * _MIXER
         return signatures
 
 
-class _Table:
-    """The items under each signature of one walk, behind a filter that rules out most look-ups."""
+@dataclass(frozen=True)
+class Screen:
+    """A bitmap of the highest ``bits`` of the items' signatures. It stops most other signatures."""
+
+    bits: int
+    bitmap: np.ndarray
+
+    @classmethod
+    def blank(cls, signatures: int) -> "Screen":
+        """A screen with room for so many signatures, none of them marked yet."""
+        wanted = (_SCREEN_SPARSITY * signatures).bit_length()
+        bits = min(max(wanted, MIN_SCREEN_BITS), MAX_SCREEN_BITS)
+        return cls(bits, np.zeros(1 << bits - 3, np.uint8))
 
-    def __init__(self, walk: Walk, blocks: np.ndarray, items: np.ndarray):
-        signatures = walk.signatures(blocks)
-        order = np.argsort(signatures, kind="stable")
-        signatures, items = signatures[order], items[order].astype(np.int32)
-        is_first = np.append(True, (np.diff(signatures) != 0) | (np.diff(items) != 0))
-        self._walk, self._signatures, self._items = walk, signatures[is_first], items[is_first]
-        self._filter_bits = (_FILTER_SPARSITY * len(signatures)).bit_length()
-        occupied = np.zeros(1 << self._filter_bits, bool)
-        occupied[self._slots(signatures)] = True
-        self._filter = np.packbits(occupied, bitorder="little")
+    def mark(self, signatures: np.ndarray) -> None:
+        """Let these signatures pass from now on."""
+        places, shifts = self._slots(signatures)
+        np.bitwise_or.at(self.bitmap, places, 1 << shifts)
 
-    def collisions(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a block's row and an item with the same signature."""
-        signatures = self._walk.signatures(blocks)
-        slots = self._slots(signatures)
-        rows = np.flatnonzero(self._filter[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
-        starts = np.searchsorted(self._signatures, signatures[rows])
-        counts = np.searchsorted(self._signatures, signatures[rows], "right") - starts
-        return np.repeat(rows, counts), self._items[ranges(starts, counts)]
+    def passing(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the signatures that an item may have, and those signatures."""
+        places, shifts = self._slots(signatures)
+        rows = np.flatnonzero((self.bitmap[places] >> shifts & 1).view(bool))
+        return rows, signatures[rows]
 
-    def _slots(self, signatures: np.ndarray) -> np.ndarray:
-        return (signatures >> 64 - self._filter_bits).view(np.int64)
+    def _slots(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = (signatures >> 64 - self.bits).view(np.int64)
+        return slots >> 3, slots.astype(np.uint8) & 7
 
 
 def _damaged(item: bytes, edits: int, rng: np.random.Generator) -> bytes:
@@ -114,47 +132,60 @@ def _damaged(item: bytes, edits: int, rng: np.random.Generator) -> bytes:
     return bytes(text)
 
 
-class BlockIndex:
-    """Hash tables over items, with as many repetitions as ``target_recall`` needs.
+@dataclass(frozen=True)
+class BlockHasher:
+    """The repetitions for one size of block, and the ``recall`` that they reached in trials."""
 
-    Repetitions are added until that share of trials is found. A trial is an item with all its
-    allowed ``edits`` made at random places, at a random offset to the blocks. An unedited item is
-    always found, as is any that keeps one block intact.
-    """
+    block_size: int
+    walks: list[Walk]
+    recall: float
 
-    def __init__(
-        self,
+    @classmethod
+    def calibrate(
+        cls,
         items: Sequence[bytes],
         edits: Sequence[int],
         block_size: int,
         samples: int,
         target_recall: float,
         seed: int = 0,
-    ):
-        self.block_size = block_size
-        rng = np.random.default_rng(seed)
-        shifts = [sliding_window_view(np.frombuffer(item, np.uint8), block_size) for item in items]
-        blocks, owners = _padded(np.concatenate(shifts)), owners_of(list(map(len, shifts)))
+    ) -> "BlockHasher":
+        """Add repetitions until they find the share ``target_recall`` of the trials.
 
-        sources = rng.integers(len(items), size=CALIBRATION_TRIALS)
+        A trial is an item with all its allowed ``edits`` made at random places, at a random offset
+        to the blocks. An unedited item is always found, as is any that keeps one block intact.
+        """
+        rng = np.random.default_rng(seed)
+        blocks, owners = map(np.concatenate, zip(*_shifted_blocks(items, block_size)))
+        sources = rng.integers(len(items), size=CALIBRATION_TRIALS).astype(np.uint32)
         trials = [_damaged(items[i], edits[i], rng)[rng.integers(block_size) :] for i in sources]
         trial_blocks, counts = cut_blocks(trials, block_size)
         trial_of, found = owners_of(counts), np.zeros(len(trials), bool)
-        self._tables: list[_Table] = []
-        while not self._tables or found.mean() < target_recall:
-            if len(self._tables) == MAX_REPETITIONS:
+        walks: list[Walk] = []
+        while not walks or found.mean() < target_recall:
+            if len(walks) == MAX_REPETITIONS:
                 raise ValueError("the target recall is out of reach; allow fewer edits")
-            self._tables.append(_Table(Walk.draw(rng, block_size, samples), blocks, owners))
-            rows, hits = self._tables[-1].collisions(trial_blocks)
-            found[trial_of[rows][sources[trial_of[rows]] == hits]] = True
-        self.repetitions, self.recall = len(self._tables), float(found.mean())
-
-    def candidates(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
-        """(text, item, start of the block) for each block that collides with an item."""
+            walks.append(walk := Walk.draw(rng, block_size, samples))
+            # With the item's number added, a trial collides with its own item only.
+            probes = walk.signatures(trial_blocks) + sources[trial_of]
+            found[trial_of[np.isin(probes, walk.signatures(blocks) + owners)]] = True
+        return cls(block_size, walks, float(found.mean()))
+
+    def postings(self, items: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of signatures, each with the number of an item that has it."""
+        for blocks, owners in _shifted_blocks(items, self.block_size):
+            signatures = np.concatenate([walk.signatures(blocks) for walk in self.walks])
+            order = np.argsort(signatures, kind="stable")
+            signatures, owners = signatures[order], owners[order % len(blocks)]
+            is_first = np.append(True, (np.diff(signatures) != 0) | (np.diff(owners) != 0))
+            yield signatures[is_first], owners[is_first]
+
+    def probes(self, texts: Sequence[bytes], screen: Screen) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of the signatures that pass the screen, with their texts' numbers and places."""
         blocks, counts = cut_blocks(texts, self.block_size)
         owners, starts = owners_of(counts), self.block_size * ranges(0 * counts, counts)
         for first in range(0, len(blocks), BLOCKS_PER_STEP):
-            found = [table.collisions(blocks[first:][:BLOCKS_PER_STEP]) for table in self._tables]
-            rows, items = np.unique(np.hstack(found), axis=1)
-            rows += first
-            yield from zip(owners[rows].tolist(), items.tolist(), starts[rows].tolist())
+            some = blocks[first : first + BLOCKS_PER_STEP]
+            passed = [screen.passing(walk.signatures(some)) for walk in self.walks]
+            rows, signatures = map(np.concatenate, zip(*passed))
+            yield signatures, owners[first + rows], starts[first + rows]

@@ -1,137 +1,98 @@
 """Finding the documents that contain a benchmark item, verbatim or with a few edits."""
 
-import logging
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.cgk import BlockIndex
-from tillbook.llm.texts import Texts
+from tillbook.llm.cgk import TRIAL_BYTES, Screen
+from tillbook.llm.leak_join import join_leaks
+from tillbook.llm.leak_matching import Matching, Signer, normalize, window_around
+from tillbook.llm.texts import Texts, ranges
 from tillbook.llm.workers import over_texts, utf8
+from tillbook.operators.skew import find_hot_keys, salted_join
 from tillbook.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 LEAKS_TYPE = "array<struct<item_id: long, distance: int>>"
 _ARROW_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
-_SEPARATORS_TO_SPACE = bytes(
-    byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
-)
+_ARROW_ITEM = pa.struct([("item", pa.binary()), ("block_size", pa.int32())])
+_NO_POSTINGS = (np.zeros(0, np.uint64), np.zeros(0, np.int32))
 
 
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a leak, and how hard to look for it.
+class BenchmarkIndex:
+    """Finds candidate windows by hashing, and keeps those that exact edit distance confirms.
 
-    A window leaks an item if their edit distance, in normalised bytes, is at most ``max_edit_rate``
-    of the item's length. ``target_recall`` is the share of leaks at that very distance to be found.
-    A hash takes ``samples`` steps of a block's walk; more of them mean fewer false candidates, as a
-    large benchmark needs, and more repetitions.
+    It takes about 250 bytes of memory for each byte of its items. Without a ``signer``, one is
+    calibrated on all of them.
     """
 
-    max_edit_rate: float = 0.1
-    target_recall: float = 0.99
-    max_block_size: int = 32
-    samples: int = 12
-
-    def __post_init__(self):
-        if not 0 <= self.max_edit_rate < 1:
-            raise ValueError("max_edit_rate must be at least 0 and below 1")
-
-    def edits(self, item: bytes) -> int:
-        """The most edits that a leak of the item may have."""
-        return int(self.max_edit_rate * len(item))
-
-    def block_size(self, item: bytes) -> int:
-        """A size of which every leak of the item covers a whole block, wherever it lies."""
-        fitting = (len(item) - self.edits(item) + 1) // 2
-        return min(1 << fitting.bit_length() - 1, self.max_block_size)
-
-
-def normalize(text: bytes) -> bytes:
-    """Fold the case, and turn each run of ASCII punctuation and white space into one space."""
-    folded = text.decode(errors="replace").casefold().encode()
-    return b" ".join(folded.translate(_SEPARATORS_TO_SPACE).split())
-
-
-def closest_distance(item: bytes, text: bytes) -> int:
-    """The least edit distance between the item and any stretch of the text (Myers, 1999)."""
-    if item in text:
-        return 0
-    places = [0] * 256
-    for place, symbol in enumerate(item):
-        places[symbol] |= 1 << place
-    everything, last = (1 << len(item)) - 1, len(item) - 1
-    rises, falls = everything, 0
-    distance = least = len(item)
-    for symbol in text:
-        level = (((places[symbol] & rises) + rises) ^ rises | places[symbol] | falls) & everything
-        grows, shrinks = falls | everything ^ (level | rises), rises & level
-        distance += (grows >> last) - (shrinks >> last)
-        least = min(least, distance)
-        rises, falls = (shrinks << 1 | ~(level | grows << 1)) & everything, grows << 1 & level
-    return least
-
-
-def _windows_around(starts: list[int], reach: int) -> Iterator[slice]:
-    """Stretches that hold every window within ``reach`` of a start, with overlaps merged."""
-    first = last = starts[0]
-    for start in [*starts[1:], math.inf]:
-        if start - last > 2 * reach:
-            yield slice(max(first - reach, 0), last + reach)
-            first = start
-        last = start
-
-
-class BenchmarkIndex:
-    """Finds candidate windows by hashing, and keeps those that exact edit distance confirms."""
-
-    def __init__(self, items: Sequence[tuple[int | None, bytes]], matching: Matching):
-        self._matching = matching
+    def __init__(
+        self,
+        items: Sequence[tuple[int | None, bytes]],
+        matching: Matching,
+        signer: Signer | None = None,
+    ):
         self._ids: dict[bytes, list[int | None]] = defaultdict(list)
         for item_id, text in items:
             self._ids[normalize(text)].append(item_id)
-        by_block_size = defaultdict(list)
-        for item in sorted(filter(None, self._ids)):
-            by_block_size[matching.block_size(item)].append(item)
-        self._classes = []
-        for size, members in by_block_size.items():
-            edits = list(map(matching.edits, members))
-            index = BlockIndex(members, edits, size, matching.samples, matching.target_recall)
-            log.info("%d repetitions reach recall %.3f", index.repetitions, index.recall)
-            self._classes.append((members, index))
+        self._items = sorted(filter(None, self._ids))
+        self._spans = np.array(list(map(matching.span, self._items)), np.int64)
+        self._matching, self._signer = matching, signer or Signer.calibrate(self._items, matching)
+        postings = zip(_NO_POSTINGS, *self._signer.postings(self._items))
+        signatures, members = map(np.concatenate, postings)
+        order = np.argsort(signatures)
+        self._signatures, self._members = signatures[order], members[order]
+        self._screen = Screen.blank(len(signatures))
+        self._screen.mark(self._signatures)
 
     def leaks(self, texts: Texts) -> pa.Array:
         """For each text, the items that it contains and their distances."""
         normalized = list(map(normalize, texts))
-        collisions = defaultdict(list)
-        for members, index in self._classes:
-            for number, member, start in index.candidates(normalized):
-                collisions[number, members[member]].append(start)
-        found = [[] for _ in normalized]
-        for (number, item), starts in collisions.items():
-            edits = self._matching.edits(item)
-            windows = [normalized[number][at] for at in _windows_around(starts, len(item) + edits)]
-            fitting = [window for window in windows if len(window) >= len(item) - edits]
-            distance = min((closest_distance(item, window) for window in fitting), default=math.inf)
-            if distance <= edits:
-                found[number] += [(item_id, distance) for item_id in self._ids[item]]
-        return pa.array(found, _ARROW_LEAKS)
-
-
-def _share_index(items: DataFrame, matching: Matching) -> Broadcast:
-    index = BenchmarkIndex([(item_id, bytes(text)) for item_id, text in items.collect()], matching)
-    return items.sparkSession.sparkContext.broadcast(index)
-
-
-def _leaks(spark: SparkSession, index: Broadcast) -> Column:
-    return over_texts(spark, lambda texts: index.value.leaks(texts), LEAKS_TYPE)
+        closest: list[dict[bytes, int]] = [{} for _ in normalized]
+        for number, member, span, tile in self._candidates(normalized):
+            item, found = self._items[member], closest[number]
+            distance = self._matching.distance(item, window_around(normalized[number], span, tile))
+            if distance is not None:
+                found[item] = min(distance, found.get(item, distance))
+        named = [
+            [(item_id, distance) for item, distance in found.items() for item_id in self._ids[item]]
+            for found in closest
+        ]
+        return pa.array(named, _ARROW_LEAKS)
+
+    def _candidates(self, texts: Sequence[bytes]) -> Iterator[list[int]]:
+        """The text, item, span and tile of each tile in which a block collides with an item."""
+        for signatures, numbers, starts in self._signer.probes(texts, self._screen):
+            firsts = np.searchsorted(self._signatures, signatures)
+            counts = np.searchsorted(self._signatures, signatures, "right") - firsts
+            members = self._members[ranges(firsts, counts)]
+            spans = self._spans[members]
+            hits = [np.repeat(numbers, counts), members, spans, np.repeat(starts, counts) // spans]
+            yield from np.unique(np.column_stack(hits), axis=0).tolist()
+
+
+def _normalized_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each distinct ``item_id`` and normalised ``item`` with its ``block_size``, blanks aside."""
+
+    def describe(texts: Texts) -> pa.Array:
+        described = [(item, matching.block_size(item)) for item in map(normalize, texts)]
+        return pa.array(described, _ARROW_ITEM)
+
+    described = over_texts(benchmark.sparkSession, describe, "item binary, block_size int")
+    items = benchmark.select(F.col("item_id").cast("long"), described.alias("described"))
+    return materialize(items.select("item_id", "described.*").distinct()).where("block_size > 0")
+
+
+def _calibrated(items: DataFrame, matching: Matching) -> Signer:
+    """Calibrate on items drawn by hash, whose number and length bound what is collected."""
+    trials = items.select("block_size", F.substring("item", 1, TRIAL_BYTES).alias("trial"))
+    lottery = Window.partitionBy("block_size").orderBy(F.xxhash64("trial"))
+    numbered = trials.distinct().withColumn("draw", F.row_number().over(lottery))
+    drawn = numbered.where(F.col("draw") <= matching.calibration_items).collect()
+    return Signer.calibrate((bytes(row.trial) for row in drawn), matching)
 
 
 def find_leaks(
@@ -146,31 +107,27 @@ def find_leaks(
     blank items match nothing, and equal items are each listed. A very short item matches wherever
     its few letters occur, so such items are best left out of the benchmark.
 
-    The index of about ``index_bytes`` of benchmark text is broadcast, and the corpus is read once
-    without a shuffle. A larger benchmark is searched for in parts of that size, a pass for each.
+    The index of up to ``index_bytes`` of benchmark text is broadcast, and the corpus is read once
+    without a shuffle. A larger benchmark is joined on its signatures, with the same result.
     """
     spark = documents.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), utf8().alias("text")).distinct()
-    (total,) = items.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()
-    parts = math.ceil(total / index_bytes)
-    if parts <= 1:
-        leaks = _leaks(spark, _share_index(items, matching))
-        return documents.withColumn("leaks", F.sort_array(F.array_distinct(leaks)))
-
-    items, text_key = materialize(items), F.sha2(utf8(), 256).alias("text_key")
-    found = None
-    for part in range(parts):
-        in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part
-        index = _share_index(items.where(in_part), matching)
-        more = documents.select(F.explode_outer(_leaks(spark, index)).alias("leak"), "text")
-        more = materialize(more.where("leak IS NOT NULL").select(text_key, "leak"))
-        found = more if found is None else found.union(more)
-        index.destroy()
-    by_text = found.groupBy("text_key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
-    leaks = F.coalesce("leaks", F.array().cast(LEAKS_TYPE))
+    items = _normalized_items(benchmark, matching)
+    signer = _calibrated(items, matching)
+    (size,) = items.agg(F.zeroifnull(F.sum(F.length("item")))).first()
+    if size <= index_bytes:
+        listed = [(row.item_id, bytes(row.item)) for row in items.collect()]
+        index = spark.sparkContext.broadcast(BenchmarkIndex(listed, matching, signer))
+        leaks = over_texts(spark, lambda texts: index.value.leaks(texts), LEAKS_TYPE)
+        return documents.withColumn("leaks", F.sort_array(leaks))
+
+    text_key = F.xxhash64(utf8()).alias("text_key")
+    texts = documents.select(text_key, utf8().alias("text"))
+    hot_texts = find_hot_keys(texts, "text_key")
+    by_text = join_leaks(texts, items, signer, hot_texts)
+    rows = documents.select(text_key, F.struct("*").alias("row"))
+    leaks = F.sort_array(F.coalesce("leaks", F.array().cast(LEAKS_TYPE)))
     return (
-        documents.select(text_key, F.struct("*").alias("row"))
-        .join(by_text, "text_key", "left")
+        salted_join(rows, by_text, "text_key", "left", hot_texts, salt_by=["text_key"])
         .select(F.col("row").withField("leaks", leaks).alias("row"))
         .select("row.*")
     )
