@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, as_bytes, documents, prose
 from tests.support import rows_of
@@ -89,6 +90,15 @@ def test_odd_rows_and_the_exact_length(spark):
     assert_exact(spark, texts, 200, [None if n % 3 else n // 6 for n in range(len(texts))])
 
 
+def test_texts_without_ids_stay_apart_when_their_short_hashes_clash(spark):
+    many = spark.range(400_000).selectExpr("repeat('ab', id % 20) || md5(string(id)) AS text")
+    clashes = many.groupBy(F.hash(F.col("text").cast("binary"))).agg(F.collect_list("text"))
+    texts = clashes.toDF("hash", "texts").where("size(texts) > 1").select(F.explode("texts"))
+    texts = [text for (text,) in texts.collect()]
+    assert texts
+    assert_exact(spark, texts, 8, [None] * len(texts))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_passage_in_most_documents_is_split_over_collections(spark):
     rng, passage = random.Random(0), prose(0, 20)

@@ -31,7 +31,7 @@ _GOLDEN_RATIO = 0x9E3779B1
 # A segment's place: its document, its first window there, and that window's column in the index.
 _PLACE = ("doc_id", "text_hash", "start", "windows", "column")
 _SEGMENTS = (
-    "anchor long, digest long, doc_id long, text_hash int, start int, windows int, column int"
+    "anchor long, digest long, doc_id long, text_hash long, start int, windows int, column int"
 )
 
 
@@ -242,7 +242,7 @@ def _unique_windows(texts: DataFrame, min_length: int, collection_size: int) ->
     found = materialize(
         indexed.withColumn("collection", F.pmod("anchor", F.lit(collections)))
         .groupBy("collection")
-        .applyInArrow(index_collection, "doc_id long, text_hash int, start int, windows int")
+        .applyInArrow(index_collection, "doc_id long, text_hash long, start int, windows int")
     )
     alone = [level.where(rivals.isNull()).select(*found.columns) for level in levels]
     return reduce(DataFrame.union, alone, found)
@@ -295,7 +295,7 @@ def remove_repeats(
         raise ValueError("min_length must be at least 1")
     ship_library(documents.sparkSession)
     identity = F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.hash(utf8()).alias("text_hash")
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(utf8()).alias("text_hash")
     )
     texts = documents.select(identity.alias("document"), utf8().alias("text"))
     with shuffles_released(documents.sparkSession):
