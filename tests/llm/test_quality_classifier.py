@@ -86,6 +86,12 @@ def test_odd_labels_are_ignored_and_without_any_the_score_is_a_half(spark):
     assert not score_documents(rows.limit(0), model).collect()
 
 
+def test_a_model_that_saw_no_label_rejects_only_blank_texts(spark):
+    rows = documents(spark, [prose(0), junk(1), None, " "])
+    model = train_quality_model(rows, spark.createDataFrame([], "doc_id long, quality int"))
+    assert bag(drop_low_quality(rows, model, 0.7)) == bag(rows.where("doc_id < 2"))
+
+
 def test_held_out_labels_are_predicted_but_never_learned_from(spark, large_dir):
     scored = queries.quality_scores(spark, large_dir).toPandas()
     labelled = scored.merge(pq.read_table(f"{large_dir}/labels.parquet").to_pandas())

@@ -1,5 +1,7 @@
 """Document quality from its lines, which a conditional random field labels good or bad."""
 
+import logging
+import math
 import string
 from dataclasses import dataclass
 
@@ -13,6 +15,8 @@ from tillbook.llm.texts import Texts, dense_ids, is_space, owners_of, pair_ids,
 from tillbook.llm.workers import over_texts
 from tillbook.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _CHARACTER_CLASSES = {
     "capitals": string.ascii_uppercase,
     "digits": string.digits,
@@ -115,6 +119,11 @@ class QualityModel:
         labels = document_labels[lines.owners]
         return cls(ChainCrf.fit(spliced.with_neighbours(), labels, spliced.is_first))
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether any labelled line went into the model."""
+        return bool(self.field.weights.any())
+
     def line_marginals(self, lines: Lines) -> np.ndarray:
         """The probability that each line is good, given all lines of its text."""
         return self.field.marginals(lines.with_neighbours(), lines.is_first)
@@ -196,5 +205,11 @@ def score_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
-    """The rows, unchanged, whose text scores at least ``min_score``."""
+    """The rows, unchanged, whose text scores at least ``min_score``.
+
+    A model that saw no label has no ground to reject a text, so with it only blank ones go.
+    """
+    if not model.is_trained:
+        log.warning("no document has a usable quality label; only blank texts are dropped")
+        min_score = min(min_score, math.ulp(0))
     return documents.where(model.column(documents.sparkSession)["score"] >= min_score)
