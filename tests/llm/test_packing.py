@@ -94,6 +94,12 @@ def test_the_packing_does_not_depend_on_the_partitioning(spark, capsys):
     assert bag(first) == bag(second)
 
 
+def test_full_pieces_get_sequences_of_their_own_and_leave_the_pools_to_the_others(spark):
+    lengths = "if(id % 10 = 0, 5L, 10L) AS length"
+    pieces = spark.range(1000).selectExpr("id % 7 AS doc_id", "0 AS piece", lengths)
+    assert assert_gapless(pack_pieces(pieces, capacity=10, pool_size=100).collect(), 10) == 950
+
+
 def test_no_documents_give_no_pieces(spark, byte_bpe):
     assert not bag(pack_pieces(cut_into_pieces(documents(spark, []), byte_bpe)))
 

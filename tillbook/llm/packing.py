@@ -19,6 +19,7 @@ from tillbook.sources.scratch import materialize
 ID_BYTES = 4
 # Enough to prove most small pools optimal.
 MIN_SEARCH_STEPS = 50_000
+_IDS_PER_POOL = 1 << 32
 
 
 def _cut(ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.Array:
@@ -65,8 +66,7 @@ def _place(lengths: np.ndarray, capacity: int, max_steps: int) -> tuple[np.ndarr
     """The bin of each piece of a pool, and its offset there."""
     if not ((lengths >= 1) & (lengths <= capacity)).all():
         raise ValueError(f"pieces must be 1 to {capacity} tokens long")
-    short = lengths[lengths < capacity].tolist()
-    bins = complete_bins(short, capacity, max_steps) + [[capacity]] * (len(lengths) - len(short))
+    bins = complete_bins(lengths.tolist(), capacity, max_steps)
     sizes = np.array([size for filled in bins for size in filled])
     counts = np.array([len(filled) for filled in bins])
     numbers, before = owners_of(counts), offsets_of(sizes)
@@ -85,34 +85,38 @@ def pack_pieces(
     dealt by hash into pools of about ``pool_size``, each a fair mix of all lengths, and a task
     packs each pool by bin completion. ``steps_per_piece`` bounds the search for a better packing
     than best fit; every piece is placed regardless. Pieces of equal length take their places in
-    order of id, so a repeated task gives the same result.
+    order of id, so a repeated task gives the same result. A piece that fills a sequence leaves
+    nothing to complete, and is numbered where it is stored, without a shuffle.
     """
     ship_library(pieces.sparkSession)
     stored = materialize(pieces.drop("sequence_id", "offset"))
-    rows = stored.count()
+    is_full = F.col("length").eqNullSafe(capacity)
+    short = stored.where(~is_full)
+    rows = short.count()
     # Rows that cannot be told apart by a frequent id are dealt by their place in the stored table.
-    identity = F.xxhash64("doc_id", "piece")
-    frequent = list(find_hot_keys(stored, ["doc_id", "piece"], rows))
-    copy = F.when(identity.isin(frequent), F.monotonically_increasing_id())
+    identity, place = F.xxhash64("doc_id", "piece"), F.monotonically_increasing_id()
+    frequent = list(find_hot_keys(short, ["doc_id", "piece"], rows))
     pools = max(math.ceil(rows / pool_size), 1)
-    pool = F.pmod(F.xxhash64(identity, copy), F.lit(pools)).cast("int")
+    pool = F.pmod(F.xxhash64(identity, F.when(identity.isin(frequent), place)), F.lit(pools))
 
     def pack_pool(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
         max_steps = MIN_SEARCH_STEPS + steps_per_piece * len(table)
         numbers, offsets = _place(table["length"].to_numpy(), capacity, max_steps)
-        sequence_ids = (table["sequence_id"][0].as_py() << 32) + numbers
+        sequence_ids = table["sequence_id"][0].as_py() * _IDS_PER_POOL + numbers
         table = table.drop_columns("sequence_id").append_column("sequence_id", [sequence_ids])
         return table.append_column("offset", [offsets])
 
     placed = StructType(list(stored.schema)).add("sequence_id", LongType())
     # Pools go to the tasks in turn; hashing would give some tasks several and others none.
-    return (
-        stored.withColumn("sequence_id", pool)
+    completed = (
+        short.withColumn("sequence_id", pool.cast("int"))
         .repartitionById(min(pools, shuffle_partitions(pieces.sparkSession)), "sequence_id")
         .groupBy("sequence_id")
         .applyInArrow(pack_pool, placed.add("offset", LongType()))
     )
+    alone = {"sequence_id": pools * _IDS_PER_POOL + place, "offset": F.lit(0).cast("long")}
+    return completed.unionByName(stored.where(is_full).withColumns(alone))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
