@@ -27,6 +27,10 @@ def encoded(seed, length):
 KEY_BLOCK = "\n".join(
     ["-----BEGIN RSA PRIVATE KEY-----", encoded(1, 64), "QQ==", "-----END RSA PRIVATE KEY-----"]
 )
+ENCRYPTED_BLOCK = KEY_BLOCK.replace(
+    "\n", "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0F3A\n\n", 1
+)
+PGP_BLOCK = KEY_BLOCK.replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK").replace("==", "==\n=ab1D")
 SECRETS = [
     ('so then token = "{}" and on', hexadecimal(1)),
     ('LOUD!! TOKEN = "{}"!! TEXT', hexadecimal(2).upper()),
@@ -37,6 +41,13 @@ SECRETS = [
     ("mysql://root:{}@db.invalid/shop", "Wobblet482"),
     ("db_password: {}", "k3#Vq9!xT2mz"),
     ("key: {}\nthanks", KEY_BLOCK),
+    ('{{"private_key": "{}\\n"}}', KEY_BLOCK.replace("\n", "\\n")),
+    ("here it is\n{}\nthanks", ENCRYPTED_BLOCK),
+    ("{}", PGP_BLOCK),
+    ("PASSWORD={}\nUSER=me", "p@9xW2&kQ71z"),
+    ("password: {}", "Wobblet4@82x?z"),
+    ("mysql://root:{}@db.invalid/shop", "Wob@let482"),
+    ("https://api.invalid/find?token={}&page=2", encoded(10, 32)),
 ]
 HARMLESS = [
     f"fixed in commit {hexadecimal(7)} last week",
@@ -48,6 +59,12 @@ HARMLESS = [
     f'token = "{REDACTED}"',
     "the Donaudampfschifffahrtsgesellschaft was founded early",
     "Note: everything is fine",
+    "auth = base64.b64encode(pair)",
+    "client_secret = UTF8Reader().read(stream)",
+    "JOIN b ON t1.key = t2.key",
+    "SERVER_AUTH = '1.3.6.1.5.5.7.3.1'",
+    r"options\x1a:\n\x0cOptionsEntry\x12\x10\n\x03key",
+    "contact: wobblet482@mail.invalid",
 ]
 
 
@@ -87,6 +104,20 @@ def test_odd_rows_and_a_text_with_thousands_of_secrets(spark, model):
     assert not scan_secrets(documents(spark, []), model).collect()
 
 
+def test_very_long_key_blocks_and_logins_do_not_exhaust_the_matcher(spark, model):
+    opening = "-----BEGIN PRIVATE KEY-----"
+    texts = [
+        opening + f"\\n{encoded(1, 64)}" * 20_000,
+        opening + "\\n" * 10**5,
+        "://a:" * 10**4,
+        "://a:" + "b" * 10**5,
+        "x = " + "a." * 10**5,
+    ]
+    scanned = scan_secrets(documents(spark, texts), model).collect()
+    assert scanned[0].text == REDACTED
+    assert [len(row.findings) for row in scanned] == [1, 1, 0, 1, 1]
+
+
 def test_the_scan_is_one_pass_without_python(spark, small_dir, model, capsys):
     scan_secrets(queries.read_table(spark, small_dir), model, "source").explain()
     assert not re.search("Python|Arrow|Pandas|UDF|RDD|Exchange", capsys.readouterr().out)

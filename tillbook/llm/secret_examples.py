@@ -20,6 +20,7 @@ _KEY_NAMES = "token TOKEN api_key API_KEY secret client_secret accessToken auth
 _PASSWORD_NAMES = "password PASSWORD passwd db_password pwd passphrase".split()
 _DIGEST_NAMES = "commit sha256 sha1 md5 checksum ETag request_id id uuid integrity digest".split()
 _OTHER_NAMES = "name title Note class href src type version phone time author".split()
+_MAIL_NAMES = "email contact From mailto user auth_user key_owner".split()
 _ASSIGNMENTS = ("=", " = ", ' = "', '="', " = '", ": ", ': "', '": "', " => '")
 _SPOKEN = ("Authorization: Bearer ", "my token is ", "use the key ", "the secret ", "--token ")
 _URL_LOGINS = ("postgres://app:", "https://deploy:", "redis://:", "mongodb://admin:")
@@ -29,7 +30,7 @@ _TEST_PATHS = ("tests/test_login.py", "docs/start.md", "README.md", "examples/de
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("'", "\\'") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _joined(*parts: str) -> str:
@@ -70,6 +71,8 @@ def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
         return _joined(one_of(names), one_of(_ASSIGNMENTS))
 
     capitalised = [word.capitalize() for word in DICTIONARY]
+    term = either(several(DICTIONARY, 1, 1), several(_LETTERS, 1, 8))
+    numbered = _joined(several(_LETTERS, 1, 6), several(string.digits, 1, 3))
     uuid_parts = [several(_HEX, size, size) for size in (8, 4, 4, 4, 12)]
     ingredients = {
         "prose": _joined(several(_LETTERS, 2, 9), "' '", several(_LETTERS, 2, 9), "' '"),
@@ -89,7 +92,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
             _joined("'-----BEGIN PRIVATE KEY-----\\n'", several(_BASE62 + "+/", 64, 400)),
         ),
         "password": either(
-            several(_BASE62 + string.digits * 2 + "!#%*", 10, 20),
+            several(_BASE62 + string.digits * 2 + "!#%*@&?", 10, 20),
             _joined(f"initcap({several(_LETTERS, 4, 9)})", several(string.digits + "!", 2, 4)),
         ),
         "identifier": either(
@@ -99,6 +102,24 @@ def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
             several(DICTIONARY, 3, 6, "/"),
             several(capitalised, 2, 5),
         ),
+        "attribute": either(
+            _joined(numbered, "'.'", term),
+            _joined(term, "'.'", numbered),
+            _joined(numbered, "'_'", several(_LETTERS, 3, 12), "'.'", term),
+            _joined(numbered, "'.'", several(capitalised, 1, 3), several(string.digits, 1, 2)),
+            several(string.digits, 4, 9, "."),
+        ),
+        "function": either(
+            _joined(term, "'_'", numbered),
+            _joined(f"upper({numbered})", several(capitalised, 1, 2)),
+        ),
+        "escaped": _joined(
+            several(_HEX, 2, 6, "\\x0"), _literal("\\n"), several(capitalised, 1, 3)
+        ),
+        "after_escape": _joined("'x'", several(_HEX, 2, 2), several(capitalised, 3, 5)),
+        "mail_address": _joined(
+            either(term, numbered), "'@'", several(_LETTERS, 3, 9), one_of((".test", ".invalid"))
+        ),
         "placeholder": either(
             one_of(_PLACEHOLDERS),
             _joined(one_of(("", "ghp_", "sk-")), f"repeat({one_of('xX0')}, 12 + {dice.below(30)})"),
@@ -114,6 +135,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
     token = either("hexadecimal", "encoded")
     spelled = either("word", "upper(word)", "initcap(word)")
     credential_name = either("key_name", "password_name", "login")
+    any_name, mail_name = either("key_name", "password_name", "other_name"), assigned(_MAIL_NAMES)
     made_up = _joined(one_of(("dummy ", "fake ", "for example, ", "mock_")), "key_name")
     # What the candidate is, what stands before it, where it is found, and whether it is a secret.
     anywhere = one_of(_LIVE_PATHS + _TEST_PATHS)
@@ -128,20 +150,25 @@ def starter_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
         (either("identifier", "placeholder"), credential_name, anywhere, False),
         (either("identifier", spelled), either("other_name", "digest_name"), anywhere, False),
         (spelled, either("''", one_of(_SPOKEN)), anywhere, False),
+        (either("attribute", "function"), any_name, anywhere, False),
+        (either("escaped", "mail_address"), either(any_name, mail_name), anywhere, False),
+        ("after_escape", _literal("\\"), anywhere, False),
     ]
     cases = " ".join(
         f"WHEN {number} THEN struct({value} AS candidate, {name} AS name, {path} AS path, "
         f"{label} AS is_secret)"
         for number, (value, name, path, label) in enumerate(kinds)
     )
+    is_called = f"candidate = function OR candidate = attribute AND {dice.below(2)} = 0"
+    closing = f"CASE WHEN name = login THEN '@db.invalid/' WHEN {is_called} THEN '(' ELSE ' ' END"
     return (
         spark.range(seed << 32, (seed << 32) + rows, numPartitions=4)
         .selectExpr("id", *[f"{sql} AS {name}" for name, sql in ingredients.items()])
-        .selectExpr("prose", "login", f"inline(array(CASE id % {len(kinds)} {cases} END))")
+        .selectExpr("*", f"inline(array(CASE id % {len(kinds)} {cases} END))")
         .selectExpr(
             "candidate",
             f"right(prose || name, {CONTEXT_CHARACTERS}) AS before",
-            "if(name = login, '@db.invalid/', ' ') || prose AS after",
+            f"{closing} || prose AS after",
             "path",
             "is_secret",
         )

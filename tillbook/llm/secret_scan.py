@@ -18,19 +18,27 @@ REDACTED = "<SECRET>"
 CONTEXT_CHARACTERS = 48
 FINDING_COLUMNS = ("candidate", "before", "after", "path")
 
-# A candidate is a private key block, a value that is assigned to something, or any long token.
-# Quantifiers are possessive, so a text of any length is matched in linear time.
-_ASSIGNMENT = r"[=:]>?[ \t]{0,4}+"
+# A candidate is a private key block, the password in a URL, a value that is assigned to something,
+# or any long token. No quantifier backtracks twice, so a text is matched in linear time.
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+"
+# Inside JSON or a string literal, the line breaks of a key block are escaped.
+_BREAK = r"(?:\s|\\[rn])*+"
 _PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+[\w+/=]{16,}+)*+"
-    r"(?:\s*+[\w+/=]*+\s*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+    rf"-----BEGIN {_KEY_LABEL}(?:{_BREAK}(?:{_KEY_HEADER}|[\w+/=]{{16,}}+))*+"
+    rf"(?:(?:{_BREAK}[\w+/=]++){{0,2}}+{_BREAK}-----END {_KEY_LABEL})?"
 )
+_URL_PASSWORD = r""":(?<=://[^\s/:@]{0,64}:)[^\s/"']{6,}(?=@)"""
+_ASSIGNMENT = r"[=:]>?[ \t]{0,4}+"
 _QUOTED = r"""["'][^\s"']{6,}+(?=["'])"""
-_UNQUOTED = r"""(?!//)[^\s"'`,;:@&?=<>(){}\[\]]{6,}+"""
+# The characters @&? belong to a value that ends its word; elsewhere they divide a URL.
+_WHOLE_WORD = r"""[^\s"'`,;:=<>(){}\[\]]{6,}+(?![^\s,;])"""
+_URL_PART = r"""[^\s"'`,;:@&?=<>(){}\[\]]{6,}+"""
 _LONG_TOKEN = r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{10,}+){0,2}"
 _PADDING = r"""(?:={1,2}+(?![\w"'+/]))?"""
 CANDIDATE_PATTERN = (
-    f"{_PRIVATE_KEY}|{_ASSIGNMENT}(?!-----)(?:{_QUOTED}|{_UNQUOTED}{_PADDING})"
+    f"{_PRIVATE_KEY}|{_URL_PASSWORD}"
+    f"|{_ASSIGNMENT}(?!-----|//)(?:{_QUOTED}|{_WHOLE_WORD}|{_URL_PART}{_PADDING})"
     f"|{_LONG_TOKEN}{_PADDING}"
 )
 _LEAD = rf"""^(?:{_ASSIGNMENT}["']?)?"""
@@ -86,11 +94,16 @@ def _features(finding: Column, dictionary: Sequence[str]) -> Column:
         "capitals": share("[A-Z]"),
         "hexadecimal": share("[0-9a-fA-F]"),
         "separators": share(r"[_./\[\]<>{}-]"),
+        "escapes": share(r"\\"),
         "dictionary_coverage": share(f"(?i){words}"),
+        "dotted_name": candidate.rlike(r"^\w++(?:\.\w++)++$"),
+        "mail_address": candidate.rlike(r"^[\w.+-]++@[\w-]++(?:\.[A-Za-z-]++)++\.?$"),
         "issuer_prefix": candidate.rlike(_ISSUER_PREFIX),
         "test_path": _has(path, _TEST_PATHS),
         "config_path": _has(path, _CONFIG_PATHS),
         "assigned": before.rlike(rf"""{_ASSIGNMENT}["']?$"""),
+        "called": after.rlike(r"^[(\[]"),
+        "after_backslash": before.endswith("\\"),
         "url_password": before.rlike(r"://[^\s/:]*:$") & after.startswith("@"),
         "named_credential": names_it(_CREDENTIAL_WORDS),
         "named_digest": names_it(_DIGEST_WORDS),
