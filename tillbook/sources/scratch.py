@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -13,6 +13,7 @@ from tillbook.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ROWS = "rows"
 _made_in_scope: ContextVar[list[tuple[Folder, str]]] = ContextVar("scratch folders")
 
 
@@ -49,12 +50,35 @@ def scratch_scope() -> Iterator[None]:
             root.remove(name)
 
 
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{_ROWS}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and read that from now on.
 
     This cuts the lineage, and unlike a cache it survives the loss of executors. Later passes read
     only the columns they need, and the planner sees the table's real size.
     """
-    path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored(df, scratch_folder(df.sparkSession, "step"))
+
+
+def materialize_in_turn(
+    df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply each step to the stored result of the one before it.
+
+    Once a step's result is stored, its own scratch tables and the previous result are freed. A
+    chain of any length thus holds two results at most.
+    """
+    spark, previous = df.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark, "step")
+        with scratch_scope():
+            df = _stored(step(df), folder)
+        if previous:
+            Folder(spark, previous).remove(_ROWS)
+        previous = folder
+    return df
