@@ -18,7 +18,7 @@ from tillbook.llm.secret_examples import starter_findings
 from tillbook.llm.secret_scan import scan_secrets, train_secret_model
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.session import build_session
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize_in_turn
 
 # The pieces carry their ids, and a pool of this many holds at most 32 MB of them.
 PIECES_PER_POOL = 8192
@@ -77,11 +77,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet in between."""
-    docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's ``documents``, storing each result as Parquet in between.
+
+    A stage's result is freed as soon as the next one is stored.
+    """
+    steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+    return materialize_in_turn(queries.read_table(spark, sf_dir), steps)
 
 
 def main() -> None:
