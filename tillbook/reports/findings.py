@@ -30,7 +30,7 @@ def key_findings(model: SalesModel) -> DataFrame:
     """
     model = model.shared()
     totals, by_sales = model.sales_per_id(), Descending("total_sales")
-    whole_orders = orders.whole_orders(model.lines)
+    whole_orders = orders.whole_orders(model)
     categories = (
         summaries.top_orders_category_mix(model)
         .groupBy("category")

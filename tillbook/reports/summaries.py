@@ -87,7 +87,7 @@ def revenue_concentration(model: SalesModel) -> DataFrame:
 def top_orders_category_mix(model: SalesModel, n: int = 5) -> DataFrame:
     """Which sub-categories make up the ``n`` largest of the customers' best orders."""
     largest = (
-        best_orders(model.lines_by_order)
+        best_orders(model)
         .orderBy(*sort_columns(Descending("order_total"), "order_id", "customer_id"))
         .limit(n)
     )
