@@ -1,10 +1,13 @@
 """Work must be done once, and no task's share of it may grow with the table."""
 
+import re
+
 import pytest
 
-from tests.support import bag, frame, row
+from tests.support import assert_matches_sql, bag, frame, row, settings, write_data_dir
 from tillbook.plans import star_schema
-from tillbook.reports import markets, orders
+from tillbook.reports import markets, orders, queries, sql
+from tillbook.session import ROWS_PER_TASK_SETTING
 from tillbook.star.derive import DERIVATIONS, keyed_products
 from tillbook.star.model import SalesModel
 
@@ -48,3 +51,39 @@ def test_a_products_description_is_chosen_among_the_stored_ones(spark, warehouse
     star_schema.create_star(warehouse, raw, list(DERIVATIONS))
     assert sources == [set(warehouse.table("products").read().inputFiles())]
     assert bag(warehouse.table("keyed_products").read()) == bag(keyed_products(raw))
+
+
+@pytest.fixture
+def tasks_by_key(spark, as_if_large, tmp_path, capsys, monkeypatch):
+    """Check a query on 2,400 rows at 100 a task; give the widths of its shuffles, by their keys."""
+    data_dir = write_data_dir(tmp_path, sales_raw=sales_rows(2400))
+    frame_type = type(spark.range(0))
+    write = frame_type.write.fget
+
+    def explain_and_write(df):
+        df.explain("formatted")
+        return write(df)
+
+    monkeypatch.setattr(frame_type, "write", property(explain_and_write))
+
+    def run(query):
+        with settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+            result = query(spark, data_dir)
+            result.explain("formatted")
+            assert_matches_sql(result, getattr(sql, f"{query.__name__.upper()}_SQL"), data_dir)
+        plans, widths = re.sub(r"#\d+L?", "", capsys.readouterr().out), {}
+        for keys, tasks in re.findall(r"hashpartitioning\((.*?), (\d+)\)", plans):
+            widths.setdefault(keys, set()).add(int(tasks))
+        return widths
+
+    return run
+
+
+def of_orders(widths):
+    return {keys: tasks for keys, tasks in widths.items() if "order_id" in keys}
+
+
+def test_described_lines_are_joined_and_counted_in_tasks_of_bounded_size(tasks_by_key):
+    widths = tasks_by_key(queries.category_profitability_as_written)
+    assert of_orders(widths) == {"order_id, _orderless": {24}}
+    assert widths["product_id, _salt"] == {24}
