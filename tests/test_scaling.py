@@ -87,3 +87,9 @@ def test_described_lines_are_joined_and_counted_in_tasks_of_bounded_size(tasks_b
     widths = tasks_by_key(queries.category_profitability_as_written)
     assert of_orders(widths) == {"order_id, _orderless": {24}}
     assert widths["product_id, _salt"] == {24}
+
+
+def test_a_regions_orders_are_joined_and_counted_in_tasks_of_bounded_size(tasks_by_key):
+    widths = tasks_by_key(queries.regional_performance_as_written)
+    assert of_orders(widths) == {"order_id, _orderless": {24}}
+    assert widths["customer_id, _salt"] == {24}
