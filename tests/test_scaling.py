@@ -98,3 +98,8 @@ def test_a_regions_orders_are_joined_and_counted_in_tasks_of_bounded_size(tasks_
 def test_the_scorecard_sums_up_lines_in_tasks_of_bounded_size(tasks_by_key):
     widths = tasks_by_key(queries.customer_scorecard)
     assert of_orders(widths) == {"order_id, _orderless": {24}}
+
+
+def test_the_multiplied_scorecard_sums_up_lines_in_tasks_of_bounded_size(tasks_by_key):
+    widths = tasks_by_key(queries.customer_scorecard_as_written)
+    assert of_orders(widths) == {"order_id, _orderless": {24}}
