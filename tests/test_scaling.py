@@ -108,3 +108,8 @@ def test_the_multiplied_scorecard_sums_up_lines_in_tasks_of_bounded_size(tasks_b
 def test_the_top_list_sums_up_lines_in_tasks_of_bounded_size(tasks_by_key):
     widths = tasks_by_key(queries.top_customers)
     assert of_orders(widths) == {"order_id, _orderless": {24}}
+
+
+def test_the_multiplied_top_list_sums_up_lines_in_tasks_of_bounded_size(tasks_by_key):
+    widths = tasks_by_key(queries.top_customers_as_written)
+    assert of_orders(widths) == {"order_id, _orderless": {24}}
