@@ -113,3 +113,9 @@ def test_the_top_list_sums_up_lines_in_tasks_of_bounded_size(tasks_by_key):
 def test_the_multiplied_top_list_sums_up_lines_in_tasks_of_bounded_size(tasks_by_key):
     widths = tasks_by_key(queries.top_customers_as_written)
     assert of_orders(widths) == {"order_id, _orderless": {24}}
+
+
+def test_a_categorys_lines_are_joined_and_counted_in_tasks_of_bounded_size(tasks_by_key):
+    widths = tasks_by_key(queries.category_profitability)
+    assert of_orders(widths) == {"order_id, _orderless": {24}}
+    assert widths["product_id, _salt"] == {24}
