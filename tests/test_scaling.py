@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, bag, frame, row, settings, write_data_dir
 from tillbook.plans import star_schema
@@ -28,6 +29,13 @@ def sales_rows(count):
     return rows + rows[: count // 10]
 
 
+def rows_with_a_hot_order(count=2400):
+    """Made-up lines, a quarter of which carry one placeholder for an order id."""
+    rows = sales_rows(count)
+    rows[::4] = [line | {"order_id": "unknown"} for line in rows[::4]]
+    return rows
+
+
 @pytest.mark.parametrize(
     "report",
     [orders.top_line_per_customer, orders.top_order_per_customer, markets.regional_performance],
@@ -66,7 +74,9 @@ def tasks_by_key(spark, as_if_large, tmp_path, capsys, monkeypatch):
 
     monkeypatch.setattr(frame_type, "write", property(explain_and_write))
 
-    def run(query):
+    def run(query, rows=None):
+        if rows:
+            write_data_dir(data_dir, sales_raw=rows)
         with settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
             result = query(spark, data_dir)
             result.explain("formatted")
@@ -119,3 +129,27 @@ def test_a_categorys_lines_are_joined_and_counted_in_tasks_of_bounded_size(tasks
     widths = tasks_by_key(queries.category_profitability)
     assert of_orders(widths) == {"order_id, _orderless": {24}}
     assert widths["product_id, _salt"] == {24}
+
+
+IN_PIECES = {"order_id, _orderless, _piece": {24}}
+PIECES_ADDED_UP = IN_PIECES | {"customer_id, order_id, _orderless": {24}}
+
+
+def fullest_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_hot_order_leaves_the_scorecards_tasks_bounded(tasks_by_key):
+    widths = tasks_by_key(queries.customer_scorecard, rows_with_a_hot_order())
+    assert of_orders(widths) == PIECES_ADDED_UP
+
+
+def test_the_pieces_of_a_hot_order_add_up_to_the_whole(spark, as_if_large):
+    hot_copies = [row(order_id="unknown"), row(order_id=None)] * 200
+    raw = frame(spark, rows_with_a_hot_order(2000) + hot_copies)
+    whole = SalesModel(raw).order_sales.dropna(subset="order_id")
+    with settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        for model in (SalesModel(raw), SalesModel(raw).shared()):
+            added_up = model.order_sales.dropna(subset="order_id").select(whole.columns)
+            assert added_up.dtypes == whole.dtypes and bag(added_up) == bag(whole)
+            assert fullest_task(model.lines_by_order) < 150

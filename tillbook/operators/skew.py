@@ -48,6 +48,20 @@ def find_hot_keys(
     return {key_hash: math.ceil(count / rows_per_piece) for key_hash, count in hottest}
 
 
+def is_hot(key: str | Sequence[str], hot_keys: HotKeys) -> Column:
+    """Whether a row's ``key`` is one of those that ``find_hot_keys`` found."""
+    return F.xxhash64(*_as_list(key)).isin(list(hot_keys))
+
+
+def merge_hot_copies(df: DataFrame, rows: int, tasks: int) -> DataFrame:
+    """Reduce each hot group of equal rows to one row. All other rows stay where they lie."""
+    hot_rows = find_hot_keys(df, df.columns, rows, tasks)
+    if not hot_rows:
+        return df
+    hot = is_hot(df.columns, hot_rows)
+    return df.where(~hot).unionByName(df.where(hot).distinct())
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import round_to_cents
 from tillbook.operators.selection import first_per_group
-from tillbook.operators.skew import find_hot_keys
+from tillbook.operators.skew import find_hot_keys, is_hot, merge_hot_copies
 from tillbook.schema import AMOUNT_COLUMNS, CUSTOMER_ATTRIBUTES, LINE_COLUMNS, PRODUCT_ATTRIBUTES
 from tillbook.session import shuffle_partitions, tasks_for
 
 # Spreads the lines that have no order id over many tasks, and is zero for all others.
 _ORDERLESS = "_orderless"
+# Spreads the lines of a hot order over many tasks, and is zero for all others.
+PIECE = "_piece"
+PIECES_PER_TASK = 16
 
 
 def round_amounts(raw: DataFrame) -> DataFrame:
@@ -50,14 +53,24 @@ def build_lines_by_order(raw: DataFrame, rows: int | None = None) -> DataFrame:
 
 
 def with_order_key(lines: DataFrame, rows: int) -> DataFrame:
-    """Prepare about ``rows`` lines for ``by_order``, unless a sample shows that an order is hot.
+    """Prepare about ``rows`` lines for ``by_order``.
 
     That shuffle has no partial aggregate before it, so a hot order or group of copies would fill
-    one task. Such lines are returned as they are, and ``by_order`` then leaves them alone.
+    one task. If a sample shows one, lines few enough for the session's tasks are returned as they
+    are, and ``by_order`` leaves them alone. Otherwise hot copies are merged and hot orders are cut
+    into pieces by content, so that the copies of a line still meet.
     """
     orderless = F.when(F.col("order_id").isNull(), F.hash("sales")).otherwise(0)
     keyed = lines.withColumn(_ORDERLESS, orderless)
-    return lines if find_hot_keys(keyed, order_key(keyed), rows) else keyed
+    tasks = tasks_for(lines.sparkSession, rows)
+    hot_orders = find_hot_keys(keyed, order_key(keyed), rows)
+    if not hot_orders:
+        return keyed
+    if tasks == shuffle_partitions(lines.sparkSession):
+        return lines
+    by_content = F.pmod(F.xxhash64(*lines.columns), F.lit(PIECES_PER_TASK * tasks))
+    piece = F.when(is_hot(order_key(keyed), hot_orders), by_content).otherwise(0)
+    return merge_hot_copies(keyed, rows, tasks).withColumn(PIECE, piece)
 
 
 def by_order(lines: DataFrame, rows: int) -> DataFrame:
@@ -66,7 +79,7 @@ def by_order(lines: DataFrame, rows: int) -> DataFrame:
         return lines
     tasks = tasks_for(lines.sparkSession, rows)
     if tasks > shuffle_partitions(lines.sparkSession):
-        return lines.repartition(tasks, *order_key(lines))
+        return lines.repartition(tasks, *piece_key(lines))
     # Without a number, Spark is free to merge small partitions.
     return lines.repartition(*order_key(lines))
 
@@ -76,6 +89,11 @@ def order_key(lines: DataFrame) -> list[str]:
     return ["order_id", _ORDERLESS] if _ORDERLESS in lines.columns else ["order_id"]
 
 
+def piece_key(lines: DataFrame) -> list[str]:
+    """What ``by_order`` shuffles by: the ``order_key``, and the piece if hot orders are cut up."""
+    return [*order_key(lines), PIECE] if PIECE in lines.columns else order_key(lines)
+
+
 def keyed_customers(raw: DataFrame, attributes: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
     """One row per customer id, as given on the first order; ``region`` is the home region.
 

@@ -34,8 +34,8 @@ def count_orders(lines: DataFrame) -> Column:
 
 
 def sales_per_order(lines: DataFrame) -> DataFrame:
-    """The lines summed up by customer id and ``order_key``, those that lack an id included."""
-    return lines.groupBy("customer_id", *derive.order_key(lines)).agg(
+    """The lines summed up by customer id and ``piece_key``, those that lack an id included."""
+    return lines.groupBy("customer_id", *derive.piece_key(lines)).agg(
         F.sum("sales").alias("sales"),
         F.sum("profit").alias("profit"),
         F.count("*").alias("lines"),
@@ -46,16 +46,34 @@ def sales_per_order(lines: DataFrame) -> DataFrame:
     )
 
 
-def _add_up_orders(orders: DataFrame) -> DataFrame:
-    def total(amount: str) -> Column:
-        return F.sum(amount).cast(orders.schema[amount].dataType)
+def _total(parts: DataFrame, amount: str) -> Column:
+    return F.sum(amount).cast(parts.schema[amount].dataType)
+
 
+def _add_up_pieces(pieces: DataFrame, tasks: int) -> DataFrame:
+    """Whole orders. Each keeps a piece number, which spreads an id that many customers share."""
+    order = ["customer_id", *derive.order_key(pieces)]
+    summed = ("sales", "profit", "lines", "priced_lines")
+    return (
+        pieces.repartition(tasks, *order)
+        .groupBy(*order)
+        .agg(
+            *[_total(pieces, name).alias(name) for name in summed],
+            F.max("largest_line").alias("largest_line"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.min(derive.PIECE).alias(derive.PIECE),
+        )
+    )
+
+
+def _add_up_orders(orders: DataFrame) -> DataFrame:
     return (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            total("sales").alias("total_sales"),
-            total("profit").alias("total_profit"),
+            _total(orders, "sales").alias("total_sales"),
+            _total(orders, "profit").alias("total_profit"),
             F.count("order_id").alias("total_orders"),
             exact_ratio(F.sum("sales"), F.sum("priced_lines")).alias("avg_line_sales"),
             F.max("last_date").alias("last_order_date"),
@@ -139,10 +157,11 @@ class SalesModel:
 
     @cached_property
     def order_sales(self) -> DataFrame:
-        """``sales_per_order`` over the lines, each counted once."""
+        """``sales_per_order`` over the lines, each counted once, with every order in one piece."""
         if "order_sales" in self.stored:
             return self.stored["order_sales"]
-        return sales_per_order(self.lines_by_order)
+        sums = sales_per_order(self.lines_by_order)
+        return _add_up_pieces(sums, self._tasks) if derive.PIECE in sums.columns else sums
 
     @cached_property
     def customer_sales(self) -> DataFrame:
