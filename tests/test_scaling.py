@@ -153,3 +153,9 @@ def test_the_pieces_of_a_hot_order_add_up_to_the_whole(spark, as_if_large):
             added_up = model.order_sales.dropna(subset="order_id").select(whole.columns)
             assert added_up.dtypes == whole.dtypes and bag(added_up) == bag(whole)
             assert fullest_task(model.lines_by_order) < 150
+
+
+def test_the_multiplied_scorecard_joins_its_totals_in_tasks_of_bounded_size(tasks_by_key):
+    widths = tasks_by_key(queries.customer_scorecard_as_written, rows_with_a_hot_order())
+    assert widths["customer_id, _salt"] == {24}
+    assert of_orders(widths) == PIECES_ADDED_UP

@@ -295,9 +295,10 @@ class SalesModel:
         return known.groupBy(*dimension.columns).agg(F.count("*").alias("copies"))
 
     def _with_sales(self, groups: DataFrame) -> DataFrame:
-        hot_keys = {} if self.is_keyed else self.hot_customers
+        # Keyed sides have one row per id and already lie by it, so their join needs no shuffle.
+        hot_keys, tasks = ({}, None) if self.is_keyed else (self.hot_customers, self._tasks)
         return (
-            salted_join(groups, self.customer_sales, "customer_id", hot_keys=hot_keys)
+            salted_join(groups, self.customer_sales, "customer_id", hot_keys=hot_keys, tasks=tasks)
             .withColumns({name: times_copies(name) for name in ("total_sales", "total_profit")})
             .drop("copies")
         )
