@@ -159,3 +159,9 @@ def test_the_multiplied_scorecard_joins_its_totals_in_tasks_of_bounded_size(task
     widths = tasks_by_key(queries.customer_scorecard_as_written, rows_with_a_hot_order())
     assert widths["customer_id, _salt"] == {24}
     assert of_orders(widths) == PIECES_ADDED_UP
+
+
+def test_the_top_list_judges_an_order_hot_by_the_tasks_it_really_uses(tasks_by_key):
+    bulk_order = [row(order_id="bulk", sales=number) for number in range(40)]
+    widths = tasks_by_key(queries.top_customers, sales_rows(2360) + bulk_order)
+    assert of_orders(widths) == PIECES_ADDED_UP

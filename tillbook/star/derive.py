@@ -63,7 +63,7 @@ def with_order_key(lines: DataFrame, rows: int) -> DataFrame:
     orderless = F.when(F.col("order_id").isNull(), F.hash("sales")).otherwise(0)
     keyed = lines.withColumn(_ORDERLESS, orderless)
     tasks = tasks_for(lines.sparkSession, rows)
-    hot_orders = find_hot_keys(keyed, order_key(keyed), rows)
+    hot_orders = find_hot_keys(keyed, order_key(keyed), rows, tasks)
     if not hot_orders:
         return keyed
     if tasks == shuffle_partitions(lines.sparkSession):
