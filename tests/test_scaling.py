@@ -165,3 +165,9 @@ def test_the_top_list_judges_an_order_hot_by_the_tasks_it_really_uses(tasks_by_k
     bulk_order = [row(order_id="bulk", sales=number) for number in range(40)]
     widths = tasks_by_key(queries.top_customers, sales_rows(2360) + bulk_order)
     assert of_orders(widths) == PIECES_ADDED_UP
+
+
+def test_a_hot_order_leaves_the_multiplied_top_lists_tasks_bounded(tasks_by_key):
+    widths = tasks_by_key(queries.top_customers_as_written, rows_with_a_hot_order())
+    assert widths["customer_id, _salt"] == {24}
+    assert of_orders(widths) == PIECES_ADDED_UP
