@@ -171,3 +171,17 @@ def test_a_hot_order_leaves_the_multiplied_top_lists_tasks_bounded(tasks_by_key)
     widths = tasks_by_key(queries.top_customers_as_written, rows_with_a_hot_order())
     assert widths["customer_id, _salt"] == {24}
     assert of_orders(widths) == PIECES_ADDED_UP
+
+
+@pytest.mark.parametrize(
+    ("query", "group", "earlier"),
+    [
+        (queries.category_profitability, "category, sub_category", IN_PIECES),
+        (queries.category_profitability_as_written, "category, sub_category", IN_PIECES),
+        (queries.regional_performance_as_written, "region", PIECES_ADDED_UP),
+        (queries.yearly_sales, "year", IN_PIECES),
+    ],
+)
+def test_a_hot_order_is_counted_once_in_tasks_of_bounded_size(tasks_by_key, query, group, earlier):
+    widths = tasks_by_key(query, rows_with_a_hot_order())
+    assert of_orders(widths) == earlier | {f"{group}, order_id, _orderless": {24}}
