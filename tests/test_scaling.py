@@ -185,3 +185,19 @@ def test_a_hot_order_leaves_the_multiplied_top_lists_tasks_bounded(tasks_by_key)
 def test_a_hot_order_is_counted_once_in_tasks_of_bounded_size(tasks_by_key, query, group, earlier):
     widths = tasks_by_key(query, rows_with_a_hot_order())
     assert of_orders(widths) == earlier | {f"{group}, order_id, _orderless": {24}}
+
+
+@pytest.mark.parametrize("make_rows", [sales_rows, rows_with_a_hot_order])
+def test_ample_partitions_are_not_merged_into_large_tasks(spark, as_if_large, make_rows):
+    raw = frame(spark, make_rows(2400))
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {ROWS_PER_TASK_SETTING: "100", "spark.sql.shuffle.partitions": "200"}):
+        for model in (SalesModel(raw), SalesModel(raw).shared()):
+            assert fullest_task(model.lines_by_order) < 150
+            assert 24 <= model.lines_by_order.rdd.getNumPartitions() < 24 + cores
+
+
+def test_the_multiplied_top_list_cuts_up_a_hot_order_among_ample_partitions(spark, tasks_by_key):
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        widths = tasks_by_key(queries.top_customers_as_written, rows_with_a_hot_order())
+    assert of_orders(widths) == PIECES_ADDED_UP

@@ -41,8 +41,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About the most rows that one task should hold in this session."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def _enough_tasks(spark: SparkSession, rows: int, multiple_of: int) -> int:
+    return multiple_of * max(1, math.ceil(rows / (multiple_of * rows_per_task(spark))))
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks should share a shuffle of ``rows`` rows: the session's, or a multiple."""
-    tasks = shuffle_partitions(spark)
-    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    return tasks * max(1, math.ceil(rows / (tasks * rows_per_task)))
+    return _enough_tasks(spark, rows, shuffle_partitions(spark))
+
+
+def fixed_tasks_for(spark: SparkSession, rows: int) -> int:
+    """``tasks_for`` a shuffle whose partitions Spark must not merge.
+
+    Where fewer tasks stay small enough and still keep every core busy, it takes only those.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return min(tasks_for(spark, rows), _enough_tasks(spark, rows, cores))

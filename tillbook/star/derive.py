@@ -9,7 +9,7 @@ from tillbook.functions.money import round_to_cents
 from tillbook.operators.selection import first_per_group
 from tillbook.operators.skew import find_hot_keys, is_hot, merge_hot_copies
 from tillbook.schema import AMOUNT_COLUMNS, CUSTOMER_ATTRIBUTES, LINE_COLUMNS, PRODUCT_ATTRIBUTES
-from tillbook.session import shuffle_partitions, tasks_for
+from tillbook.session import fixed_tasks_for, rows_per_task, tasks_for
 
 # Spreads the lines that have no order id over many tasks, and is zero for all others.
 _ORDERLESS = "_orderless"
@@ -56,8 +56,8 @@ def with_order_key(lines: DataFrame, rows: int) -> DataFrame:
     """Prepare about ``rows`` lines for ``by_order``.
 
     That shuffle has no partial aggregate before it, so a hot order or group of copies would fill
-    one task. If a sample shows one, lines few enough for the session's tasks are returned as they
-    are, and ``by_order`` leaves them alone. Otherwise hot copies are merged and hot orders are cut
+    one task. If a sample shows one, lines few enough for a single task are returned as they are,
+    and ``by_order`` leaves them alone. Otherwise hot copies are merged and hot orders are cut
     into pieces by content, so that the copies of a line still meet.
     """
     orderless = F.when(F.col("order_id").isNull(), F.hash("sales")).otherwise(0)
@@ -66,7 +66,7 @@ def with_order_key(lines: DataFrame, rows: int) -> DataFrame:
     hot_orders = find_hot_keys(keyed, order_key(keyed), rows, tasks)
     if not hot_orders:
         return keyed
-    if tasks == shuffle_partitions(lines.sparkSession):
+    if rows <= rows_per_task(lines.sparkSession):
         return lines
     by_content = F.pmod(F.xxhash64(*lines.columns), F.lit(PIECES_PER_TASK * tasks))
     piece = F.when(is_hot(order_key(keyed), hot_orders), by_content).otherwise(0)
@@ -77,10 +77,10 @@ def by_order(lines: DataFrame, rows: int) -> DataFrame:
     """Shuffle about ``rows`` rows ``with_order_key`` over enough tasks to keep each one small."""
     if _ORDERLESS not in lines.columns:
         return lines
-    tasks = tasks_for(lines.sparkSession, rows)
-    if tasks > shuffle_partitions(lines.sparkSession):
-        return lines.repartition(tasks, *piece_key(lines))
-    # Without a number, Spark is free to merge small partitions.
+    if rows > rows_per_task(lines.sparkSession):
+        return lines.repartition(fixed_tasks_for(lines.sparkSession, rows), *piece_key(lines))
+    # Without a number, Spark merges partitions by their compressed size. Grouping takes many times
+    # that much memory, so only lines that would fit a single task are left to it.
     return lines.repartition(*order_key(lines))
 
 

@@ -12,7 +12,7 @@ from tillbook.functions.money import TOTAL, exact_ratio
 from tillbook.functions.ordering import sort_struct, unpack_sort_struct
 from tillbook.operators.skew import HotKeys, find_hot_keys, salted_join
 from tillbook.schema import LINE_COLUMNS, require_columns
-from tillbook.session import tasks_for
+from tillbook.session import fixed_tasks_for, tasks_for
 from tillbook.sources.inputs import read_input
 from tillbook.sources.scratch import materialize
 from tillbook.star import derive
@@ -142,7 +142,7 @@ class SalesModel:
         rows, sums = rows.withColumns(amounts), [F.sum(name).alias(name) for name in amounts]
         if derive.PIECE in rows.columns:
             pieces = rows.groupBy(*by, *derive.piece_key(rows)).agg(*sums)
-            rows = pieces.repartition(self._tasks, *by, *derive.order_key(rows))
+            rows = pieces.repartition(self._order_tasks, *by, *derive.order_key(rows))
             sums = [_total(pieces, name).alias(name) for name in amounts]
         return rows.groupBy(*by).agg(count_orders(rows).alias(count), *sums)
 
@@ -175,7 +175,7 @@ class SalesModel:
         if "order_sales" in self.stored:
             return self.stored["order_sales"]
         sums = sales_per_order(self.lines_by_order)
-        return _add_up_pieces(sums, self._tasks) if derive.PIECE in sums.columns else sums
+        return _add_up_pieces(sums, self._order_tasks) if derive.PIECE in sums.columns else sums
 
     @cached_property
     def customer_sales(self) -> DataFrame:
@@ -289,6 +289,10 @@ class SalesModel:
     def _tasks(self) -> int:
         return tasks_for(self.raw.sparkSession, self._raw_rows)
 
+    @cached_property
+    def _order_tasks(self) -> int:
+        return fixed_tasks_for(self.raw.sparkSession, self._raw_rows)
+
     @cached_property
     def _lines_to_shuffle(self) -> DataFrame:
         """The stored lines, or else the raw ones with their copies, prepared for ``by_order``."""
